@@ -69,10 +69,21 @@ def landed_files_as_raw(
     )
 
 
-def read_json_documents(spark: SparkSession, root: str) -> DataFrame:
+def read_json_documents(spark: SparkSession, root: str, staging: str) -> DataFrame:
     """All JSON documents under a folder with a schema inferred from the documents.
 
-    Each file is one document, possibly pretty-printed (multi-line mode); a file holding an
-    array gives one row per element, and unreadable files land in ``_corrupt_record``.
+    Each file is one document, possibly pretty-printed. Schema inference would turn a key
+    repeated inside one object into two columns of the same name, so documents are first
+    staged under ``staging`` as compact one-line JSON: documents that parse strictly are
+    re-serialised, text that is not JSON is kept (flattened to one line) and surfaces in
+    ``_corrupt_record``, and documents with repeated keys are left out. A file holding an array
+    gives one row per element.
     """
-    return spark.read.options(**LANDING_OPTIONS).json(root, multiLine=True)
+    text = spark.read.options(**LANDING_OPTIONS).text(root, wholetext=True)
+    doc = F.try_parse_json("value")
+    valid_json = F.json_object_keys("value").isNotNull() | F.json_array_length("value").isNotNull()
+    line = F.when(doc.isNotNull(), F.to_json(doc)).when(
+        ~valid_json, F.regexp_replace("value", r"[\r\n]+", " ")
+    )
+    text.select(line.alias("value")).where(F.col("value").isNotNull()).write.mode("overwrite").text(staging)
+    return spark.read.json(staging)
