@@ -1,37 +1,120 @@
 """JSON path extraction as column expressions.
 
-``get_json_object`` is the reference semantics for every booking field: strings come back
-unquoted, other scalars, objects and arrays as compact JSON text, a repeated key resolves to
-its first occurrence, and text that does not parse gives NULL. It runs inside whole-stage
-codegen, and Catalyst prunes the paths a query does not select, so a report that needs three
-fields parses three paths, not twenty-five.
+``get_json_object`` defines the semantics of every booking field: strings come back unquoted,
+other scalars, objects and arrays as compact JSON text, a repeated key resolves to its first
+occurrence, and text that does not parse gives NULL. It re-parses the document for every
+path, though, so reading the twenty-five booking fields that way parses each file 25 times.
+
+The fast path parses each document once with ``from_json`` into a struct whose leaves are
+strings (non-string values come back as the same compact JSON text). ``from_json`` resolves a
+repeated key to its *last* occurrence, so each document is also checked with the strict
+parser ``try_parse_json``, which rejects repeated keys and malformed text: only documents
+that pass read from the struct, the rare others fall back to ``get_json_object``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from callcost.schemas import WEBHOOK_PATH
 
+# Column holding the parse of a webhook document: struct(strict boolean, doc struct).
+PARSED = "_parsed"
+
+# Path of the first answer; read from the answers array, not the struct.
+_FIRST_ANSWER = "$.payload.questions_and_answers[0].answer"
+
+
+def _strings(*names: str) -> list[StructField]:
+    return [StructField(n, StringType()) for n in names]
+
+
+# The parts of a webhook document the booking fields read, with string leaves.
+WEBHOOK_DOCUMENT = StructType(
+    _strings("created_at", "created_by", "event")
+    + [
+        StructField(
+            "payload",
+            StructType(
+                _strings(
+                    "email", "first_name", "last_name", "name", "status", "timezone",
+                    "rescheduled", "uri", "cancel_url", "reschedule_url",
+                )
+                + [
+                    StructField("questions_and_answers", ArrayType(StringType())),
+                    StructField(
+                        "tracking",
+                        StructType(_strings("utm_campaign", "utm_source", "utm_medium", "utm_content", "utm_term")),
+                    ),
+                    StructField(
+                        "scheduled_event",
+                        StructType(_strings("uri", "name", "start_time", "end_time", "status", "event_type")),
+                    ),
+                ]
+            ),
+        )
+    ]
+)
+
+
+def _c(col: str | Column) -> Column:
+    return F.col(col) if isinstance(col, str) else col
+
 
 def json_path(col: str | Column, path: str) -> Column:
     """Value at ``path`` as text; NULL when absent, JSON null, or the text is not JSON."""
-    return F.get_json_object(F.col(col) if isinstance(col, str) else col, path)
+    return F.get_json_object(_c(col), path)
+
+
+def parse_webhook(col: str | Column = "raw_json") -> Column:
+    """One parse of a webhook document: ``struct(strict, doc)``."""
+    raw = _c(col)
+    return F.struct(
+        F.try_parse_json(raw).isNotNull().alias("strict"),
+        F.from_json(raw, WEBHOOK_DOCUMENT).alias("doc"),
+    )
+
+
+def with_parsed_webhook(df: DataFrame, col: str = "raw_json") -> DataFrame:
+    """``df`` with the parse of its documents in column ``PARSED``.
+
+    The parse is produced by a generator (``explode`` of a one-element array), which Catalyst
+    does not inline into filters above it, so a filter on a booking field does not parse the
+    document a second time.
+    """
+    return df.select("*", F.explode(F.array(parse_webhook(col))).alias(PARSED))
+
+
+def _from_struct(path: str, parsed: str) -> Column:
+    if path == _FIRST_ANSWER:
+        first = F.try_element_at(F.col(f"{parsed}.doc.payload.questions_and_answers"), F.lit(1))
+        return json_path(first, "$.answer")
+    return F.col(f"{parsed}.doc." + path.removeprefix("$."))
+
 
+def webhook_field(name: str, col: str | Column = "raw_json", parsed: str | None = None) -> Column:
+    """One booking field of a webhook document, named as in webhook_flat.
 
-def webhook_field(name: str, col: str | Column = "raw_json") -> Column:
-    """One booking field of a webhook document, named as in webhook_flat."""
-    return json_path(col, WEBHOOK_PATH[name]).alias(name)
+    With ``parsed`` (the column added by ``with_parsed_webhook``) the field is read from the
+    single parse; otherwise from the text.
+    """
+    path = WEBHOOK_PATH[name]
+    if parsed is None:
+        return json_path(col, path).alias(name)
+    fast = _from_struct(path, parsed)
+    return F.when(F.col(f"{parsed}.strict"), fast).otherwise(json_path(col, path)).alias(name)
 
 
-def webhook_fields(names: Iterable[str], col: str | Column = "raw_json") -> list[Column]:
-    return [webhook_field(n, col) for n in names]
+def webhook_fields(
+    names: Iterable[str], col: str | Column = "raw_json", parsed: str | None = None
+) -> list[Column]:
+    return [webhook_field(n, col, parsed) for n in names]
 
 
 def is_json_object(col: str | Column) -> Column:
     """True when the text is a JSON object (its keys can be listed), False otherwise."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.json_object_keys(c).isNotNull()
+    return F.json_object_keys(_c(col)).isNotNull()

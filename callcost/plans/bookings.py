@@ -190,18 +190,18 @@ def distinct_invitees_approx(bookings: DataFrame) -> DataFrame:
 def first_deliveries(bookings: DataFrame, landed_col: str = "landed_at") -> DataFrame:
     """One booking row per invitee: the earliest landed delivery (ties by smaller file).
 
-    Rows without an invitee are all kept, each counting one delivery. The choice is a
-    ``min_by`` aggregate, which combines map-side, so an invitee with very many redeliveries
-    never gathers its rows in one task.
+    Rows without an invitee are all kept, each counting one delivery: they are grouped by
+    their own file. The choice is a ``min_by`` aggregate in a single pass, which combines
+    map-side, so an invitee with very many redeliveries never gathers its rows in one task.
     """
-    keyed = bookings.where(F.col("invitee_uri").isNotNull())
     cols = [c for c in bookings.columns if c != "invitee_uri"]
+    loose = F.when(F.col("invitee_uri").isNull(), F.col("source_file")).alias("_loose")
     order = F.struct(F.col(landed_col), F.col("source_file"))
-    kept = keyed.groupBy("invitee_uri").agg(
-        F.min_by(F.struct(*cols), order).alias("_row"), F.count(F.lit(1)).alias("deliveries")
-    ).select("invitee_uri", "_row.*", "deliveries")
-    loose = bookings.where(F.col("invitee_uri").isNull()).withColumn("deliveries", F.lit(1).cast("bigint"))
-    return kept.unionByName(loose)
+    return (
+        bookings.groupBy("invitee_uri", loose)
+        .agg(F.min_by(F.struct(*cols), order).alias("_row"), F.count(F.lit(1)).alias("deliveries"))
+        .select("invitee_uri", "_row.*", "deliveries")
+    )
 
 
 def booking_dedup(bookings: DataFrame, landed_col: str = "landed_at") -> DataFrame:

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callcost.functions import json_path, parse_instant
-from callcost.functions.json_paths import webhook_field
+from callcost.functions import parse_instant
+from callcost.functions.json_paths import PARSED, webhook_field, with_parsed_webhook
 from callcost.operators import append_table, broadcast_if_bounded, merge_into, table_exists
 from callcost.schemas import BOOKING_CANCELED, BOOKING_CREATED, OTHER_CHANNEL
 
@@ -38,15 +38,16 @@ def invitee_events(webhook_files: DataFrame, event_types: DataFrame) -> DataFram
     ``webhook_files`` needs ``file_path`` and ``raw_json``. The channel comes from the meeting
     type catalog ('other' when the type has no paid channel).
     """
-    events = webhook_files.select(
+    parsed = with_parsed_webhook(webhook_files.select("file_path", "raw_json"))
+    events = parsed.select(
         "file_path",
-        webhook_field("webhook_event_type"),
-        webhook_field("invitee_uri"),
-        webhook_field("event_uri"),
-        webhook_field("event_start_time"),
-        webhook_field("invitee_email"),
-        webhook_field("event_type_uri"),
-        json_path("raw_json", "$.created_at").alias("last_event_at"),
+        webhook_field("webhook_event_type", parsed=PARSED),
+        webhook_field("invitee_uri", parsed=PARSED),
+        webhook_field("event_uri", parsed=PARSED),
+        webhook_field("event_start_time", parsed=PARSED),
+        webhook_field("invitee_email", parsed=PARSED),
+        webhook_field("event_type_uri", parsed=PARSED),
+        webhook_field("webhook_received_at", parsed=PARSED).alias("last_event_at"),
     ).where(
         F.col("webhook_event_type").isin(BOOKING_CREATED, BOOKING_CANCELED)
         & F.col("invitee_uri").isNotNull()

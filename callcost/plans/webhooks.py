@@ -1,9 +1,10 @@
 """Webhook documents into the booking table, plus audits of the landed files.
 
 The booking table (``webhook_flat``) keeps one row per landed ``invitee.created`` delivery
-whose meeting type belongs to a paid channel. Field values are read with first-occurrence
-JSON path semantics. Only the two fields that decide membership are read before the channel
-join; the other twenty-three are read after it, so rejected files are never parsed for them.
+whose meeting type belongs to a paid channel. Field values follow first-occurrence JSON path
+semantics. Each document is parsed once and every field is read from that parse (see
+``functions.json_paths``); the two fields that decide membership are read before the channel
+join and the other twenty-three after it.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callcost.functions import is_blank, json_path, parse_instant, seconds_between, sha256_hex, utc_date
-from callcost.functions.json_paths import webhook_field
+from callcost.functions.json_paths import PARSED, webhook_field, with_parsed_webhook
 from callcost.operators import broadcast_if_bounded
 from callcost.schemas import (
     BOOKING_CANCELED,
@@ -35,12 +36,16 @@ def paid_channels(event_types: DataFrame) -> DataFrame:
 
 
 def _paid_deliveries(raw: DataFrame, event_types: DataFrame, event: str, carry: Sequence[str]) -> DataFrame:
-    keyed = raw.select(
-        "raw_json",
-        *LINEAGE,
-        *carry,
-        webhook_field("webhook_event_type"),
-        webhook_field("event_type_uri"),
+    """Deliveries of ``event`` on a paid-channel meeting type, with the parsed document.
+
+    Each document is parsed once (``PARSED``); the two membership fields are read before the
+    broadcast join with the channel catalog, everything else after it.
+    """
+    parsed = with_parsed_webhook(raw.select("raw_json", *LINEAGE, *carry))
+    keyed = parsed.select(
+        "*",
+        webhook_field("webhook_event_type", parsed=PARSED),
+        webhook_field("event_type_uri", parsed=PARSED),
     ).where(F.col("webhook_event_type") == F.lit(event))
     channels = broadcast_if_bounded(paid_channels(event_types))
     return keyed.join(channels, keyed["event_type_uri"] == channels["_channel_uri"], "inner")
@@ -60,7 +65,7 @@ def webhook_flat(raw: DataFrame, event_types: DataFrame, carry: Sequence[str] =
         elif name == "marketing_campaign":
             cols.append(F.col("_channel").alias(name))
         else:
-            cols.append(webhook_field(name))
+            cols.append(webhook_field(name, parsed=PARSED))
     return joined.select(*cols, *carry)
 
 
@@ -71,9 +76,9 @@ def cancellation_files(raw: DataFrame, event_types: DataFrame) -> DataFrame:
     """
     joined = _paid_deliveries(raw, event_types, BOOKING_CANCELED, ())
     return joined.select(
-        webhook_field("webhook_received_at"),
+        webhook_field("webhook_received_at", parsed=PARSED),
         F.col("_channel").alias("marketing_channel"),
-        webhook_field("invitee_uri"),
+        webhook_field("invitee_uri", parsed=PARSED),
         "source_file",
     )
 
@@ -182,9 +187,8 @@ def event_type_coverage(webhook_files: DataFrame, event_types: DataFrame) -> Dat
     Files are aggregated per URI first; only the per-URI counts meet the catalog.
     """
     per_uri = (
-        webhook_files.select(
-            webhook_field("event_type_uri"), webhook_field("webhook_event_type")
-        )
+        with_parsed_webhook(webhook_files.select("raw_json"))
+        .select(webhook_field("event_type_uri", parsed=PARSED), webhook_field("webhook_event_type", parsed=PARSED))
         .groupBy("event_type_uri")
         .agg(
             F.count(F.lit(1)).alias("files"),
@@ -228,7 +232,10 @@ def _non_null_counts(df: DataFrame, fields: Sequence[str], prefix: str) -> DataF
 
 def webhook_field_completeness(raw: DataFrame, bookings: DataFrame) -> DataFrame:
     """How often each of the 25 extracted fields is present in all files and in bookings."""
-    files = _non_null_counts(raw.select(*[webhook_field(n) for n in PROFILED_FIELDS]), PROFILED_FIELDS, "files")
+    parsed = with_parsed_webhook(raw.select("raw_json"))
+    files = _non_null_counts(
+        parsed.select(*[webhook_field(n, parsed=PARSED) for n in PROFILED_FIELDS]), PROFILED_FIELDS, "files"
+    )
     booked = _non_null_counts(bookings, PROFILED_FIELDS, "bookings")
     return files.join(booked, "field").select(
         "field", "files_total", "files_non_null", "bookings_total", "bookings_non_null"
