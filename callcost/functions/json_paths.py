@@ -109,6 +109,11 @@ def webhook_field(name: str, col: str | Column = "raw_json", parsed: str | None
     return F.when(F.col(f"{parsed}.strict"), fast).otherwise(json_path(col, path)).alias(name)
 
 
+def flatten_json(df: DataFrame, col: str, paths: dict[str, str], keep: Iterable[str] = ()) -> DataFrame:
+    """Extract ``{name: JSON path}`` from a text column as string columns (path semantics)."""
+    return df.select(*keep, *[json_path(col, path).alias(name) for name, path in paths.items()])
+
+
 def webhook_fields(
     names: Iterable[str], col: str | Column = "raw_json", parsed: str | None = None
 ) -> list[Column]:

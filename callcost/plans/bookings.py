@@ -225,11 +225,19 @@ def invitee_identity_clusters(bookings: DataFrame, max_invitees_per_key: int = 2
     Keys held by more than ``max_invitees_per_key`` invitees are placeholders and never link.
     Clusters are connected components; the id is the smallest invitee URI in the cluster.
     """
-    people = bookings.where(F.col("invitee_uri").isNotNull())
-    email = normalized_email("invitee_email")
-    phone = normalized_phone("phone_number")
-    membership = people.select("invitee_uri", F.concat(F.lit("e:"), email).alias("key")).unionByName(
-        people.select("invitee_uri", F.concat(F.lit("p:"), phone).alias("key"))
+    # The normalised keys are computed once and checkpointed: the loop below reads them
+    # every round, and the booking table may itself be an expensive parse of raw files.
+    people = (
+        bookings.where(F.col("invitee_uri").isNotNull())
+        .select(
+            "invitee_uri",
+            F.concat(F.lit("e:"), normalized_email("invitee_email")).alias("_email"),
+            F.concat(F.lit("p:"), normalized_phone("phone_number")).alias("_phone"),
+        )
+        .checkpoint(eager=True)
+    )
+    membership = people.select("invitee_uri", F.col("_email").alias("key")).unionByName(
+        people.select("invitee_uri", F.col("_phone").alias("key"))
     )
     links = drop_hub_keys(membership, "invitee_uri", "key", max_invitees_per_key)
     comps = connected_components(people.select("invitee_uri"), links, "invitee_uri", "key")

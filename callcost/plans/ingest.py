@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callcost.operators import append_table, ingest_audit
+from callcost.operators import append_table, ingest_audit, preview
 from callcost.sources.spend import (
     classify_fetches,
     fallback_manifest,
@@ -66,6 +66,7 @@ class IngestResult:
     appended: DataFrame
     failures: DataFrame
     audit: DataFrame | None
+    sample: DataFrame | None
     wrote: bool
 
 
@@ -89,8 +90,20 @@ def ingest_spend(
     if wrote:
         append_table(rows, raw_table, fmt)
         spark.catalog.refreshTable(raw_table)
-    audit = ingest_audit(spark.table(raw_table)) if spark.catalog.tableExists(raw_table) else None
-    return IngestResult(appended=rows, failures=failures, audit=audit, wrote=wrote)
+    audit = sample = None
+    if spark.catalog.tableExists(raw_table):
+        table = spark.table(raw_table)
+        audit = ingest_audit(table)
+        sample = preview(
+            table.select(
+                "source_file",
+                "file_size_bytes",
+                F.length("raw_json").cast("int").alias("json_length"),
+                "is_fallback_generated",
+            ),
+            5,
+        )
+    return IngestResult(appended=rows, failures=failures, audit=audit, sample=sample, wrote=wrote)
 
 
 def spend_fetch_failures_from(fetched: DataFrame) -> DataFrame:

@@ -35,6 +35,23 @@ def paid_channels(event_types: DataFrame) -> DataFrame:
     )
 
 
+def label_channel(df: DataFrame, col: str, event_types: DataFrame, default: str = OTHER_CHANNEL) -> DataFrame:
+    """Add ``marketing_channel`` and ``in_catalog`` for the meeting-type URI in ``col``.
+
+    The catalog is joined by exact URI (broadcast behind a size check); a URI outside it, or
+    one whose type has no paid channel, is labelled ``default``.
+    """
+    catalog = broadcast_if_bounded(
+        event_types.select(F.col("event_type_uri").alias("_uri"), F.col("marketing_channel").alias("_ch"))
+    )
+    joined = df.join(catalog, df[col] == catalog["_uri"], "left")
+    return joined.select(
+        *[df[c] for c in df.columns],
+        F.coalesce("_ch", F.lit(default)).alias("marketing_channel"),
+        F.col("_uri").isNotNull().alias("in_catalog"),
+    )
+
+
 def _paid_deliveries(raw: DataFrame, event_types: DataFrame, event: str, carry: Sequence[str]) -> DataFrame:
     """Deliveries of ``event`` on a paid-channel meeting type, with the parsed document.
 
@@ -197,20 +214,8 @@ def event_type_coverage(webhook_files: DataFrame, event_types: DataFrame) -> Dat
             .alias("created_files"),
         )
     )
-    catalog = broadcast_if_bounded(
-        event_types.select(
-            F.col("event_type_uri").alias("_uri"),
-            F.col("marketing_channel").alias("_channel"),
-        )
-    )
-    joined = per_uri.join(catalog, per_uri["event_type_uri"] == catalog["_uri"], "left")
-    return joined.select(
-        "event_type_uri",
-        F.coalesce("_channel", F.lit(OTHER_CHANNEL)).alias("marketing_channel"),
-        F.col("_uri").isNotNull().alias("in_catalog"),
-        "files",
-        "created_files",
-    )
+    labelled = label_channel(per_uri, "event_type_uri", event_types)
+    return labelled.select("event_type_uri", "marketing_channel", "in_catalog", "files", "created_files")
 
 
 PROFILED_FIELDS = [name for name, _ in WEBHOOK_PATHS]

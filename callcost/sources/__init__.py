@@ -10,6 +10,7 @@ from callcost.sources.spend import (
 from callcost.sources.tables import InputTables, read_input
 from callcost.sources.webhooks import (
     landed_files_as_raw,
+    read_json,
     read_json_documents,
     read_raw_files,
     stream_raw_files,
@@ -24,6 +25,7 @@ __all__ = [
     "index_manifest",
     "landed_files_as_raw",
     "read_input",
+    "read_json",
     "read_json_documents",
     "read_raw_files",
     "run_manifest",

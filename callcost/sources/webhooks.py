@@ -69,6 +69,18 @@ def landed_files_as_raw(
     )
 
 
+def read_json(spark: SparkSession, root: str, schema=None, cache: bool = False) -> DataFrame:
+    """JSON documents under a folder read with a declared schema, one (pretty-printed) file each.
+
+    With ``cache`` the result is kept in executor memory for repeated inspection.
+    """
+    reader = spark.read.options(**LANDING_OPTIONS)
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.json(root, multiLine=True)
+    return df.cache() if cache else df
+
+
 def read_json_documents(spark: SparkSession, root: str, staging: str) -> DataFrame:
     """All JSON documents under a folder with a schema inferred from the documents.
 

@@ -10,7 +10,7 @@ triggers every ``interval``.
 from callcost.streaming.aggregates import daily_calls_stream, hourly_bookings_stream
 from callcost.streaming.dedup import redelivery_dedup_stream
 from callcost.streaming.flatten import spend_flat_stream, webhook_flat_stream
-from callcost.streaming.landing import land_webhooks, trigger_options
+from callcost.streaming.landing import land_webhooks, stream_to_table, trigger_options
 
 __all__ = [
     "daily_calls_stream",
@@ -18,6 +18,7 @@ __all__ = [
     "land_webhooks",
     "redelivery_dedup_stream",
     "spend_flat_stream",
+    "stream_to_table",
     "trigger_options",
     "webhook_flat_stream",
 ]

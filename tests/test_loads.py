@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from callcost.config import Layers
 from callcost.operators import append_table, ingest_audit
 from callcost.plans import ingest as ig
+from callcost.sources import fetch_urls
 from callcost.plans import spend as sp
 from callcost.plans import state as st
 from callcost.schemas import RAW_CAMPAIGN_DATA, SPEND_OBJECTS
@@ -132,3 +133,16 @@ def test_latest_spend_keeps_the_newest_download(spark):
     sp.merge_latest_spend(spark, table, sp.campaign_spend_flat(old))
     rows = sp.spend_latest_view(spark.table(table)).collect()
     assert [(r.daily_spend, r.source_file, r.versions) for r in rows] == [(12.0, "d2.json", 2)]
+
+
+def test_url_fetch_downloads_on_executors_and_reports_failures(spark, tmp_path):
+    good = tmp_path / "spend_data_2024-03-01.json"
+    good.write_text('[{"date": "2024-03-01", "channel": "x", "spend": 1.5}]', encoding="utf-8")
+    rows = [(1, 7, good.name, good.as_uri(), False), (1, 7, "missing.json", (tmp_path / "missing.json").as_uri(), False),
+            (1, 7, None, good.as_uri(), False)]
+    manifest = spark.createDataFrame(rows, "fetch_id bigint, account_id bigint, name string, url string, "
+                                           "is_fallback_generated boolean")
+    got = {(r.name, r.error is None, r.body) for r in fetch_urls(manifest, partitions=2).collect()}
+    assert (good.name, True, good.read_text(encoding="utf-8")) in got
+    assert ("missing.json", False, None) in got
+    assert (None, False, None) in got
