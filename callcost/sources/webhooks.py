@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# File-source options for landing folders: every file at any depth, however old its
-# modification time (backfills keep the original times).
-LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+# File-source options for landing folders: every file at any depth.
+LANDING_OPTIONS = {"recursiveFileLookup": "true"}
 
 
 def with_file_lineage(df: DataFrame, path_col: str | None = None) -> DataFrame:
@@ -31,16 +30,26 @@ def read_raw_files(spark: SparkSession, root: str) -> DataFrame:
     return with_file_lineage(df.withColumnRenamed("value", "raw_json"))
 
 
-def stream_raw_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_raw_files(
+    spark: SparkSession,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
+) -> DataFrame:
     """Streaming read of a landing folder: each new file becomes one ``raw_json`` row.
 
     The file source remembers the files it has seen in the query checkpoint, so a restarted
-    query picks up only files that are new. ``wholetext`` is passed to ``text`` itself: set as
-    an option, the method's default would split files into lines.
+    query picks up only files that are new. The first batch takes every file present; later
+    batches ignore files older than ``max_file_age`` (Spark's default, 7 days, when None)
+    relative to the newest file seen, which is what lets the source forget old entries and
+    keep its memory bounded. ``wholetext`` is passed to ``text`` itself: set as an option, the
+    method's default would split files into lines.
     """
     reader = spark.readStream.options(**LANDING_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     df = reader.text(root, wholetext=True)
     return df.select(
         F.col("value").alias("raw_json"),
