@@ -16,10 +16,12 @@ from callcost.functions.text import (
     email_domain,
     folder_of,
     is_blank,
+    lower_stripped,
     normalized_email,
     normalized_label,
     normalized_phone,
     sha256_hex,
+    strip_white_space,
 )
 
 __all__ = [
@@ -32,12 +34,14 @@ __all__ = [
     "iso_date",
     "iso_weekday",
     "json_path",
+    "lower_stripped",
     "normalized_email",
     "normalized_label",
     "normalized_phone",
     "parse_instant",
     "seconds_between",
     "sha256_hex",
+    "strip_white_space",
     "utc_date",
     "utc_hour",
     "webhook_field",

@@ -10,9 +10,19 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def strip_white_space(col: str | Column) -> Column:
+    """The text without leading and trailing white space (tabs and line breaks included)."""
+    return F.regexp_replace(_c(col), r"^\s+|\s+$", "")
+
+
+def lower_stripped(col: str | Column) -> Column:
+    """Lower-cased text without surrounding white space; an empty result stays empty."""
+    return F.lower(strip_white_space(col))
+
+
 def normalized_email(col: str | Column) -> Column:
-    """Email trimmed of surrounding white space and lower-cased; NULL when empty."""
-    e = F.lower(F.trim(_c(col)))
+    """Email without surrounding white space, lower-cased; NULL when empty."""
+    e = lower_stripped(col)
     return F.when(e != F.lit(""), e)
 
 
@@ -30,8 +40,8 @@ def normalized_phone(col: str | Column, min_digits: int = 7, max_digits: int = 1
 
 
 def normalized_label(col: str | Column) -> Column:
-    """Label trimmed of white space and lower-cased; NULL stays NULL."""
-    return F.lower(F.trim(_c(col)))
+    """Label without surrounding white space, lower-cased; NULL stays NULL."""
+    return lower_stripped(col)
 
 
 def folder_of(url: str | Column) -> Column:

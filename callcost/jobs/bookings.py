@@ -147,7 +147,7 @@ def event_type_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def webhook_field_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wh.webhook_field_completeness(raw_webhooks(spark, tables_dir), bookings(spark, tables_dir))
+    return wh.webhook_field_completeness(raw_webhooks(spark, tables_dir), inputs(spark, tables_dir).event_types)
 
 
 def webhook_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from callcost.functions import (
     email_domain,
     hours_between,
     iso_weekday,
+    lower_stripped,
     normalized_email,
     normalized_phone,
     parse_instant,
@@ -34,8 +35,10 @@ def bookings_by_utm(bookings: DataFrame) -> DataFrame:
     """Bookings per channel and UTM source, medium and campaign, with the share of the channel."""
     keys = ["marketing_campaign", "utm_source", "utm_medium", "utm_campaign"]
     per_key = bookings.groupBy(*keys).agg(F.count(F.lit(1)).alias("bookings"))
+    # Channel totals are re-aggregated from the per-key counts, so both branches share one
+    # scan of the bookings (the per-key exchange is reused) instead of reading them twice.
     totals = broadcast_if_bounded(
-        bookings.groupBy(F.col("marketing_campaign").alias("_ch")).agg(F.count(F.lit(1)).alias("_total"))
+        per_key.groupBy(F.col("marketing_campaign").alias("_ch")).agg(F.sum("bookings").alias("_total"))
     )
     joined = per_key.join(totals, per_key["marketing_campaign"].eqNullSafe(totals["_ch"]), "left")
     return joined.select(*keys, "bookings", (F.col("bookings") / F.col("_total")).alias("share_of_channel"))
@@ -148,7 +151,7 @@ def top_meetings_by_bookings(bookings: DataFrame, k: int = 10) -> DataFrame:
 
 def bookings_by_email_domain(bookings: DataFrame) -> DataFrame:
     """Bookings and distinct emails per email domain (case and spaces ignored) and channel."""
-    email = F.lower(F.trim("invitee_email"))
+    email = lower_stripped("invitee_email")
     return (
         bookings.select("marketing_campaign", email.alias("_email"))
         .groupBy(email_domain("_email").alias("domain"), "marketing_campaign")
@@ -176,7 +179,7 @@ def rolling_7day_bookings(daily_calls: DataFrame, days: int = 7) -> DataFrame:
 
 def distinct_invitees_approx(bookings: DataFrame) -> DataFrame:
     """Approximate distinct invitee emails per meeting day and channel (HyperLogLog++)."""
-    email = F.lower(F.trim("invitee_email"))
+    email = lower_stripped("invitee_email")
     return (
         bookings.where(F.col("event_start_time").isNotNull())
         .select(date_prefix("event_start_time").alias("booking_date"), "marketing_campaign", email.alias("_e"))

@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callcost.functions import hours_between, iso_weekday, parse_instant, utc_date, utc_hour
+from callcost.functions import hours_between, iso_weekday, lower_stripped, parse_instant, utc_date, utc_hour
 
 TRAIN_CUTOFF = dt.datetime(2024, 5, 1)
 CATEGORICAL = ["marketing_campaign", "utm_source_n", "utm_medium_n", "invitee_timezone", "weekday", "hour"]
@@ -41,8 +41,8 @@ def booking_features(bookings: DataFrame, canceled_uris: DataFrame) -> DataFrame
         F.col("marketing_campaign"),
         F.when(F.col("_c").isNotNull(), 1).otherwise(0).cast("int").alias("label"),
         created.alias("_created"),
-        F.coalesce(F.lower(F.trim("utm_source")), F.lit("(none)")).alias("utm_source_n"),
-        F.coalesce(F.lower(F.trim("utm_medium")), F.lit("(none)")).alias("utm_medium_n"),
+        F.coalesce(lower_stripped("utm_source"), F.lit("(none)")).alias("utm_source_n"),
+        F.coalesce(lower_stripped("utm_medium"), F.lit("(none)")).alias("utm_medium_n"),
         F.coalesce("invitee_timezone", F.lit("(none)")).alias("_tz"),
         F.coalesce(iso_weekday(utc_date(start)).cast("string"), F.lit("(none)")).alias("weekday"),
         F.coalesce(utc_hour(start).cast("string"), F.lit("(none)")).alias("hour"),

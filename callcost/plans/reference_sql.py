@@ -245,7 +245,7 @@ FROM m ORDER BY bookings DESC, event_uri LIMIT 10
 """
 
 BOOKINGS_BY_EMAIL_DOMAIN_SQL = WEBHOOK_CTES + """
-, e AS (SELECT marketing_campaign, lower(trim(invitee_email)) AS email FROM flat)
+, e AS (SELECT marketing_campaign, lower(regexp_replace(invitee_email, '^\s+|\s+$', '', 'g')) AS email FROM flat)
 SELECT CASE WHEN strpos(email, '@') > 0 THEN regexp_extract(email, '@([^@]*)$', 1) END AS domain,
   marketing_campaign, COUNT(*) AS bookings, COUNT(DISTINCT email) AS distinct_emails
 FROM e GROUP BY ALL
@@ -432,7 +432,102 @@ FROM spend_objects o, latest l
 WHERE o.object_url NOT IN (SELECT file_url FROM spend_downloads WHERE file_url IS NOT NULL)
 """
 
+def _field_completeness_sql() -> str:
+    from callcost.schemas import WEBHOOK_PATHS
+
+    extracted = ",\n    ".join(f"json_extract_string(j, '{p}') AS {n}" for n, p in WEBHOOK_PATHS)
+    counts = "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS field, COUNT(*) AS files_total, COUNT({n}) AS files_non_null, "
+        f"COUNT(*) FILTER (WHERE is_booking) AS bookings_total, "
+        f"COUNT({n}) FILTER (WHERE is_booking) AS bookings_non_null FROM b"
+        for n, _ in WEBHOOK_PATHS
+    )
+    return f"""
+WITH docs AS (SELECT CASE WHEN json_valid(raw_json) THEN raw_json END AS j FROM webhook_files),
+f AS (SELECT
+    {extracted}
+  FROM docs),
+b AS (
+  SELECT f.*, COALESCE(f.webhook_event_type = 'invitee.created' AND e.marketing_channel IS NOT NULL, false)
+    AS is_booking
+  FROM f LEFT JOIN event_types e ON f.event_type_uri = e.event_type_uri
+)
+{counts}
+"""
+
+
+WEBHOOK_FIELD_COMPLETENESS_SQL = _field_completeness_sql()
+
+SPEND_CHANNEL_VARIANTS_SQL = SPEND_CTES + """
+, known AS (SELECT DISTINCT marketing_channel AS k FROM event_types WHERE marketing_channel IS NOT NULL),
+per AS (SELECT marketing_channel, COUNT(*) AS entries, SUM(daily_spend) AS total_spend FROM distinct_spend GROUP BY ALL),
+norm AS (SELECT *, lower(regexp_replace(marketing_channel, '^\\s+|\\s+$', '', 'g')) AS normalized FROM per)
+SELECT marketing_channel, normalized,
+  COALESCE(normalized IN (SELECT k FROM known), false) AS matches_known_after_normalizing, entries, total_spend
+FROM norm
+WHERE marketing_channel IS NULL OR marketing_channel NOT IN (SELECT k FROM known)
+"""
+
+_LATEST_CTE = """
+, eligible AS (
+  SELECT * FROM entries
+  WHERE download_timestamp IS NOT NULL AND marketing_channel IS NOT NULL AND daily_spend IS NOT NULL
+),
+latest AS (
+  SELECT spend_date, marketing_channel,
+    arg_max({'daily_spend': daily_spend, 'download_timestamp': download_timestamp, 'source_file': source_file},
+            (download_timestamp, source_file, daily_spend)) AS w,
+    COUNT(DISTINCT daily_spend) AS versions
+  FROM eligible GROUP BY ALL
+)
+"""
+
+SPEND_LATEST_BY_DAY_SQL = SPEND_CTES + _LATEST_CTE + """
+SELECT spend_date, marketing_channel, w.daily_spend AS daily_spend, w.download_timestamp AS download_timestamp,
+  w.source_file AS source_file, versions
+FROM latest
+"""
+
+COST_PER_BOOKING_LATEST_SPEND_SQL = _both(_LATEST_CTE + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY invitee_uri ORDER BY modified_at, file_path) AS rn FROM flat
+),
+kept AS (SELECT marketing_campaign FROM ranked WHERE invitee_uri IS NULL OR rn = 1),
+booked AS (SELECT marketing_campaign, COUNT(*) AS bookings FROM kept GROUP BY ALL),
+spend AS (SELECT marketing_channel, SUM(w.daily_spend) AS total_spend FROM latest GROUP BY ALL)
+SELECT COALESCE(s.marketing_channel, b.marketing_campaign) AS marketing_channel,
+  CAST(b.bookings AS BIGINT) AS bookings, s.total_spend,
+  CASE WHEN b.bookings > 0 THEN s.total_spend / b.bookings END AS cost_per_booking
+FROM spend s FULL OUTER JOIN booked b ON s.marketing_channel = b.marketing_campaign
+""")
+
+INVITEE_CURRENT_STATE_SQL = WEBHOOK_CTES + """
+, ev AS (
+  SELECT f.*, CASE WHEN webhook_event_type = 'invitee.canceled' THEN 1 ELSE 0 END AS is_cancel,
+    COALESCE(epoch_us({created}), -9223372036854775807) AS t
+  FROM fields f
+  WHERE webhook_event_type IN ('invitee.created', 'invitee.canceled') AND invitee_uri IS NOT NULL
+),
+won AS (
+  SELECT invitee_uri, COUNT(*) AS deliveries,
+    arg_max({{'state': CASE WHEN is_cancel = 1 THEN 'canceled' ELSE 'booked' END, 'event_uri': event_uri,
+              'event_start_time': event_start_time, 'invitee_email': invitee_email,
+              'event_type_uri': event_type_uri, 'last_event_at': webhook_received_at}},
+            (t, is_cancel, file_path)) AS w
+  FROM ev GROUP BY invitee_uri
+)
+SELECT invitee_uri, w.state AS state, w.event_uri AS event_uri, w.event_start_time AS event_start_time,
+  w.invitee_email AS invitee_email, w.event_type_uri AS event_type_uri,
+  COALESCE(e.marketing_channel, 'other') AS marketing_channel, deliveries, w.last_event_at AS last_event_at
+FROM won LEFT JOIN event_types e ON won.w.event_type_uri = e.event_type_uri
+""".format(created=_instant("webhook_received_at"))
+
 REFERENCE_SQL: dict[str, str] = {
+    "spend_channel_variants": SPEND_CHANNEL_VARIANTS_SQL,
+    "spend_latest_by_day": SPEND_LATEST_BY_DAY_SQL,
+    "cost_per_booking_latest_spend": COST_PER_BOOKING_LATEST_SPEND_SQL,
+    "invitee_current_state": INVITEE_CURRENT_STATE_SQL,
+    "webhook_field_completeness": WEBHOOK_FIELD_COMPLETENESS_SQL,
     "bookings_by_channel": BOOKINGS_BY_CHANNEL_SQL,
     "daily_calls_by_source": DAILY_CALLS_BY_SOURCE_SQL,
     "campaign_spend_flat": CAMPAIGN_SPEND_FLAT_SQL,

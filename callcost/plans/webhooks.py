@@ -221,29 +221,39 @@ def event_type_coverage(webhook_files: DataFrame, event_types: DataFrame) -> Dat
 PROFILED_FIELDS = [name for name, _ in WEBHOOK_PATHS]
 
 
-def _non_null_counts(df: DataFrame, fields: Sequence[str], prefix: str) -> DataFrame:
-    """One pass over ``df``: total rows and non-NULL counts per field, unpivoted to rows."""
-    wide = df.agg(
-        F.count(F.lit(1)).alias("_total"),
-        *[F.count(F.col(f)).alias(f) for f in fields],
-    )
-    long = wide.unpivot("_total", list(fields), "field", f"{prefix}_non_null")
-    return long.select(
-        "field",
-        F.col("_total").cast("bigint").alias(f"{prefix}_total"),
-        F.col(f"{prefix}_non_null").cast("bigint"),
-    )
+def webhook_field_completeness(raw: DataFrame, event_types: DataFrame) -> DataFrame:
+    """How often each of the 25 extracted fields is present in all files and in bookings.
 
-
-def webhook_field_completeness(raw: DataFrame, bookings: DataFrame) -> DataFrame:
-    """How often each of the 25 extracted fields is present in all files and in bookings."""
+    One pass over the files: each document is parsed once, flagged as a booking when it is a
+    paid-channel creation (broadcast catalog join), and a single aggregate counts every field
+    twice, over all files and over bookings.
+    """
     parsed = with_parsed_webhook(raw.select("raw_json"))
-    files = _non_null_counts(
-        parsed.select(*[webhook_field(n, parsed=PARSED) for n in PROFILED_FIELDS]), PROFILED_FIELDS, "files"
+    fields = parsed.select(*[webhook_field(n, parsed=PARSED) for n in PROFILED_FIELDS])
+    channels = broadcast_if_bounded(paid_channels(event_types))
+    flagged = fields.join(channels, fields["event_type_uri"] == channels["_channel_uri"], "left").select(
+        *PROFILED_FIELDS,
+        ((F.col("webhook_event_type") == F.lit(BOOKING_CREATED)) & F.col("_channel").isNotNull()).alias("_booking"),
+    )
+    booking = F.coalesce(F.col("_booking"), F.lit(False))
+    wide = flagged.agg(
+        F.count(F.lit(1)).alias("_files_total"),
+        F.count(F.when(booking, F.lit(1))).alias("_bookings_total"),
+        *[F.count(F.col(f)).alias(f"f_{f}") for f in PROFILED_FIELDS],
+        *[F.count(F.when(booking, F.col(f))).alias(f"b_{f}") for f in PROFILED_FIELDS],
     )
-    booked = _non_null_counts(bookings, PROFILED_FIELDS, "bookings")
-    return files.join(booked, "field").select(
-        "field", "files_total", "files_non_null", "bookings_total", "bookings_non_null"
+    pairs = F.array(
+        *[
+            F.struct(F.lit(f).alias("field"), F.col(f"f_{f}").alias("files"), F.col(f"b_{f}").alias("bookings"))
+            for f in PROFILED_FIELDS
+        ]
+    )
+    return wide.select("_files_total", "_bookings_total", F.inline(pairs)).select(
+        "field",
+        F.col("_files_total").cast("bigint").alias("files_total"),
+        F.col("files").cast("bigint").alias("files_non_null"),
+        F.col("_bookings_total").cast("bigint").alias("bookings_total"),
+        F.col("bookings").cast("bigint").alias("bookings_non_null"),
     )
 
 

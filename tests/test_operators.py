@@ -90,7 +90,7 @@ def test_distinct_invitee_sketch_is_close_to_exact(spark, sf_small):
               for r in distinct_invitees_approx(flat).collect()}
     exact_df = (flat.where(F.col("event_start_time").isNotNull())
                 .groupBy(date_prefix("event_start_time").alias("d"), "marketing_campaign")
-                .agg(F.countDistinct(F.lower(F.trim("invitee_email"))).alias("n")))
+                .agg(F.countDistinct(F.lower(F.regexp_replace("invitee_email", r"^\s+|\s+$", ""))).alias("n")))
     exact = {(r.d, r.marketing_campaign): r.n for r in exact_df.collect()}
     assert approx.keys() == exact.keys()
     for key, n in exact.items():
