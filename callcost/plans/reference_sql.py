@@ -245,7 +245,7 @@ FROM m ORDER BY bookings DESC, event_uri LIMIT 10
 """
 
 BOOKINGS_BY_EMAIL_DOMAIN_SQL = WEBHOOK_CTES + """
-, e AS (SELECT marketing_campaign, lower(regexp_replace(invitee_email, '^\s+|\s+$', '', 'g')) AS email FROM flat)
+, e AS (SELECT marketing_campaign, lower(regexp_replace(invitee_email, '^[[:space:]]+|[[:space:]]+$', '', 'g')) AS email FROM flat)
 SELECT CASE WHEN strpos(email, '@') > 0 THEN regexp_extract(email, '@([^@]*)$', 1) END AS domain,
   marketing_campaign, COUNT(*) AS bookings, COUNT(DISTINCT email) AS distinct_emails
 FROM e GROUP BY ALL
@@ -461,7 +461,7 @@ WEBHOOK_FIELD_COMPLETENESS_SQL = _field_completeness_sql()
 SPEND_CHANNEL_VARIANTS_SQL = SPEND_CTES + """
 , known AS (SELECT DISTINCT marketing_channel AS k FROM event_types WHERE marketing_channel IS NOT NULL),
 per AS (SELECT marketing_channel, COUNT(*) AS entries, SUM(daily_spend) AS total_spend FROM distinct_spend GROUP BY ALL),
-norm AS (SELECT *, lower(regexp_replace(marketing_channel, '^\\s+|\\s+$', '', 'g')) AS normalized FROM per)
+norm AS (SELECT *, lower(regexp_replace(marketing_channel, '^[[:space:]]+|[[:space:]]+$', '', 'g')) AS normalized FROM per)
 SELECT marketing_channel, normalized,
   COALESCE(normalized IN (SELECT k FROM known), false) AS matches_known_after_normalizing, entries, total_spend
 FROM norm
