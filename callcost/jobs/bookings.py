@@ -49,6 +49,10 @@ def net_bookings_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bk.net_bookings_by_channel(bookings(spark, tables_dir), _cancellations(spark, tables_dir))
 
 
+def cancellation_rate_by_channel_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bk.cancellation_rate_by_channel_week(bookings(spark, tables_dir), _cancellations(spark, tables_dir))
+
+
 def booking_lead_time_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bk.booking_lead_time_by_channel(bookings(spark, tables_dir))
 

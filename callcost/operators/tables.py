@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Stand-in for the mark of an empty or missing target.
-FLOOR_MARK = dt.datetime(1900, 1, 1)
+# Stand-in for the mark of an empty or missing target: 1900-01-01 00:00:00 UTC, in epoch
+# microseconds. Marks travel as integers so that no local time zone can shift them.
+FLOOR_MARK_MICROS = -2208988800 * 1_000_000
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
@@ -44,8 +44,9 @@ def high_water_mark(df: DataFrame, col: str) -> DataFrame:
     return df.agg(F.max(col).alias("mark"))
 
 
-def read_mark(spark: SparkSession, table: str, col: str) -> dt.datetime | None:
-    """Current mark of a target table, evaluated now; None when the table is missing or empty.
+def read_mark(spark: SparkSession, table: str, col: str) -> int | None:
+    """Current mark of a target table in epoch microseconds, evaluated now; None when the
+    table is missing or empty.
 
     Evaluating the scalar before the load matters: a lazy subquery over the target would see
     the rows the load itself appends.
@@ -53,20 +54,26 @@ def read_mark(spark: SparkSession, table: str, col: str) -> dt.datetime | None:
     if not table_exists(spark, table):
         return None
     spark.catalog.refreshTable(table)
-    return high_water_mark(spark.table(table), col).first()["mark"]
+    return spark.table(table).agg(F.unix_micros(F.max(col)).alias("mark")).first()["mark"]
 
 
-def newer_than_mark(df: DataFrame, col: str, mark: dt.datetime | Column | None) -> DataFrame:
-    """Rows strictly newer than the mark; a NULL time never qualifies.
+def mark_literal(micros: int) -> Column:
+    """A timestamp literal from epoch microseconds (constant-folded by Catalyst)."""
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
+def newer_than_mark(df: DataFrame, col: str, mark: int | Column | None) -> DataFrame:
+    """Rows strictly newer than the mark (epoch microseconds or a timestamp column); a NULL
+    time never qualifies.
 
     With a literal mark the comparison reaches the Parquet reader as a pushed filter, and a
     table partitioned on a coarser time can prune whole folders.
     """
-    floor = F.lit(FLOOR_MARK).cast("timestamp")
+    floor = mark_literal(FLOOR_MARK_MICROS)
     if mark is None:
         bound = floor
     elif isinstance(mark, Column):
         bound = F.coalesce(mark, floor)
     else:
-        bound = F.lit(mark).cast("timestamp")
+        bound = mark_literal(mark)
     return df.where(F.col(col) > bound)

@@ -22,6 +22,7 @@ from callcost.functions import (
     parse_instant,
     utc_date,
     utc_hour,
+    week_start,
 )
 from callcost.operators import broadcast_if_bounded, connected_components, drop_hub_keys
 
@@ -67,6 +68,33 @@ def net_bookings_by_channel(bookings: DataFrame, cancellations: DataFrame) -> Da
     return out.withColumn("net_invitees", F.col("distinct_invitees") - F.col("canceled_invitees"))
 
 
+def cancellation_rate_by_channel_week(bookings: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Per ISO week of the meeting date and channel: invitees booked, and how many canceled.
+
+    An invitee counts once per week and channel however often the booking was delivered; it
+    counts as canceled when its URI appears in any cancellation file. Bookings without a
+    readable meeting date or an invitee URI are left out. Both sides are made distinct before
+    the join, so no key repeats on either side.
+    """
+    booked = (
+        bookings.select(
+            week_start(date_prefix("event_start_time")).alias("week_start"), "marketing_campaign", "invitee_uri"
+        )
+        .where(F.col("week_start").isNotNull() & F.col("invitee_uri").isNotNull())
+        .distinct()
+    )
+    canceled = (
+        cancellations.where(F.col("invitee_uri").isNotNull())
+        .select(F.col("invitee_uri").alias("_canceled_uri"))
+        .distinct()
+    )
+    flagged = booked.join(canceled, booked["invitee_uri"] == canceled["_canceled_uri"], "left")
+    out = flagged.groupBy("week_start", "marketing_campaign").agg(
+        F.count(F.lit(1)).alias("booked_invitees"), F.count("_canceled_uri").alias("canceled_invitees")
+    )
+    return out.withColumn("cancellation_rate", F.col("canceled_invitees") / F.col("booked_invitees"))
+
+
 def with_lead_time(bookings: DataFrame) -> DataFrame:
     """Bookings with ``lead_hours``: hours from creation to meeting start, when both are instants."""
     return bookings.select(

@@ -8,8 +8,6 @@ with no per-row Python.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -19,7 +17,8 @@ from pyspark.sql import functions as F
 
 from callcost.functions import hours_between, iso_weekday, lower_stripped, parse_instant, utc_date, utc_hour
 
-TRAIN_CUTOFF = dt.datetime(2024, 5, 1)
+# Bookings created before this instant train the model; later ones are scored.
+TRAIN_CUTOFF = "2024-05-01T00:00:00Z"
 CATEGORICAL = ["marketing_campaign", "utm_source_n", "utm_medium_n", "invitee_timezone", "weekday", "hour"]
 
 
@@ -51,14 +50,14 @@ def booking_features(bookings: DataFrame, canceled_uris: DataFrame) -> DataFrame
     ).withColumnRenamed("_tz", "invitee_timezone")
 
 
-def cancellation_propensity(bookings: DataFrame, canceled_uris: DataFrame, cutoff: dt.datetime = TRAIN_CUTOFF) -> DataFrame:
+def cancellation_propensity(bookings: DataFrame, canceled_uris: DataFrame, cutoff: str = TRAIN_CUTOFF) -> DataFrame:
     """Score bookings created on or after ``cutoff`` with a model trained on earlier ones.
 
     Bookings whose creation time cannot be read are scored, not trained on. Returns
     ``invitee_uri, marketing_campaign, label, score`` with the score in [0, 1].
     """
     features = booking_features(bookings, canceled_uris)
-    is_train = F.col("_created") < F.lit(cutoff).cast("timestamp")
+    is_train = F.col("_created") < parse_instant(F.lit(cutoff))
     train = features.where(is_train)
     score = features.where(~F.coalesce(is_train, F.lit(False)))
 

@@ -522,7 +522,20 @@ SELECT invitee_uri, w.state AS state, w.event_uri AS event_uri, w.event_start_ti
 FROM won LEFT JOIN event_types e ON won.w.event_type_uri = e.event_type_uri
 """.format(created=_instant("webhook_received_at"))
 
+CANCELLATION_RATE_BY_CHANNEL_WEEK_SQL = WEBHOOK_CTES + """
+, booked AS (
+  SELECT DISTINCT CAST(date_trunc('week', {d}) AS DATE) AS week_start, marketing_campaign, invitee_uri
+  FROM flat WHERE {d} IS NOT NULL AND invitee_uri IS NOT NULL
+),
+c AS (SELECT DISTINCT invitee_uri FROM cancels WHERE invitee_uri IS NOT NULL)
+SELECT week_start, marketing_campaign, COUNT(*) AS booked_invitees,
+  COUNT(c.invitee_uri) AS canceled_invitees, COUNT(c.invitee_uri) / COUNT(*) AS cancellation_rate
+FROM booked LEFT JOIN c ON booked.invitee_uri = c.invitee_uri
+GROUP BY ALL
+""".format(d=_date_prefix("event_start_time"))
+
 REFERENCE_SQL: dict[str, str] = {
+    "cancellation_rate_by_channel_week": CANCELLATION_RATE_BY_CHANNEL_WEEK_SQL,
     "spend_channel_variants": SPEND_CHANNEL_VARIANTS_SQL,
     "spend_latest_by_day": SPEND_LATEST_BY_DAY_SQL,
     "cost_per_booking_latest_spend": COST_PER_BOOKING_LATEST_SPEND_SQL,

@@ -7,8 +7,6 @@ reports undo that with a distinct on (day, channel, amount).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +40,9 @@ def spend_entries(raw_spend: DataFrame, keep: list[str] | None = None) -> DataFr
     return exploded.withColumn("daily_spend", finite_or_null("daily_spend").cast("double"))
 
 
-def campaign_spend_flat(raw_spend: DataFrame, mark: dt.datetime | None = None) -> DataFrame:
-    """Silver spend rows for raw rows strictly newer than ``mark`` (1900-01-01 when None)."""
+def campaign_spend_flat(raw_spend: DataFrame, mark: int | None = None) -> DataFrame:
+    """Silver spend rows for raw rows strictly newer than ``mark`` (epoch microseconds;
+    1900-01-01 when None)."""
     return spend_entries(newer_than_mark(raw_spend, "download_timestamp", mark))
 
 

@@ -51,6 +51,7 @@ JOBS = {
     "spend_latest_by_day": js.spend_latest_by_day,
     "cost_per_booking_latest_spend": jg.cost_per_booking_latest_spend,
     "invitee_current_state": jb.invitee_current_state,
+    "cancellation_rate_by_channel_week": jb.cancellation_rate_by_channel_week,
 }
 
 
