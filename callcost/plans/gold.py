@@ -15,11 +15,14 @@ from callcost.plans.spend import daily_spend, distinct_daily_spend, spend_by_cha
 from callcost.schemas import OTHER_CHANNEL
 
 
+def count_bookings(bookings: DataFrame, keys: list, name: str) -> DataFrame:
+    """Row count per key (a partial count before the shuffle, so hot keys combine map-side)."""
+    return bookings.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
 def bookings_by_channel(bookings: DataFrame) -> DataFrame:
     """All-time booking deliveries per channel; redeliveries count, cancellations are ignored."""
-    return bookings.groupBy("marketing_campaign").agg(
-        F.count(F.lit(1)).alias("total_booked_calls")
-    )
+    return count_bookings(bookings, ["marketing_campaign"], "total_booked_calls")
 
 
 def dated_bookings(bookings: DataFrame) -> DataFrame:
@@ -32,12 +35,10 @@ def dated_bookings(bookings: DataFrame) -> DataFrame:
 
 def daily_calls_by_source(bookings: DataFrame) -> DataFrame:
     """Booked calls per meeting day and channel, newest day first, then channel."""
-    return (
-        dated_bookings(bookings)
-        .groupBy("booking_date", F.col("marketing_campaign").alias("source"))
-        .agg(F.count(F.lit(1)).alias("bookings_count"))
-        .orderBy(F.col("booking_date").desc(), F.col("source").asc())
+    counts = count_bookings(
+        dated_bookings(bookings), ["booking_date", F.col("marketing_campaign").alias("source")], "bookings_count"
     )
+    return counts.orderBy(F.col("booking_date").desc(), F.col("source").asc())
 
 
 def cost_per_booking(bookings_per_channel: DataFrame, spend_per_channel: DataFrame) -> DataFrame:

@@ -2,15 +2,17 @@
 
 Features come only from the booking's own fields: channel, UTM source and medium, invitee
 time zone, lead time, and the meeting's weekday and hour in UTC. Bookings created before the
-cutoff train the model; the others are scored. Training and scoring are distributed (MLlib),
-with no per-row Python.
+cutoff train the model; the others are scored. Categorical values are hashed into a fixed
+feature space (``FeatureHasher``), so no vocabulary of free-text values such as UTM sources is
+ever collected to the driver. Training and scoring are distributed (MLlib), with no per-row
+Python.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,9 @@ from callcost.functions import hours_between, iso_weekday, lower_stripped, parse
 # Bookings created before this instant train the model; later ones are scored.
 TRAIN_CUTOFF = "2024-05-01T00:00:00Z"
 CATEGORICAL = ["marketing_campaign", "utm_source_n", "utm_medium_n", "invitee_timezone", "weekday", "hour"]
+NUMERIC = ["log_lead_hours", "lead_missing"]
+# Size of the hashed feature space; collisions are rare for the few thousand values expected.
+HASHED_FEATURES = 1 << 16
 
 
 def booking_features(bookings: DataFrame, canceled_uris: DataFrame) -> DataFrame:
@@ -56,25 +61,20 @@ def cancellation_propensity(bookings: DataFrame, canceled_uris: DataFrame, cutof
     Bookings whose creation time cannot be read are scored, not trained on. Returns
     ``invitee_uri, marketing_campaign, label, score`` with the score in [0, 1].
     """
-    features = booking_features(bookings, canceled_uris)
+    # Checkpointed once: training iterates over it many times and scoring reads it again.
+    features = booking_features(bookings, canceled_uris).checkpoint(eager=True)
     is_train = F.col("_created") < parse_instant(F.lit(cutoff))
     train = features.where(is_train)
     score = features.where(~F.coalesce(is_train, F.lit(False)))
 
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in CATEGORICAL],
-        outputCols=[f"{c}_oh" for c in CATEGORICAL],
-        handleInvalid="keep",
-    )
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["log_lead_hours", "lead_missing"],
+    hasher = FeatureHasher(
+        inputCols=CATEGORICAL + NUMERIC,
+        categoricalCols=CATEGORICAL,
         outputCol="features",
+        numFeatures=HASHED_FEATURES,
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01)
+    model = Pipeline(stages=[hasher, lr]).fit(train)
     scored = model.transform(score)
     return scored.select(
         "invitee_uri",

@@ -52,7 +52,7 @@ def label_channel(df: DataFrame, col: str, event_types: DataFrame, default: str
     )
 
 
-def _paid_deliveries(raw: DataFrame, event_types: DataFrame, event: str, carry: Sequence[str]) -> DataFrame:
+def select_deliveries(raw: DataFrame, event_types: DataFrame, event: str, carry: Sequence[str] = ()) -> DataFrame:
     """Deliveries of ``event`` on a paid-channel meeting type, with the parsed document.
 
     Each document is parsed once (``PARSED``); the two membership fields are read before the
@@ -74,7 +74,7 @@ def webhook_flat(raw: DataFrame, event_types: DataFrame, carry: Sequence[str] =
     ``raw`` has ``raw_json`` and the lineage columns of the raw webhook table; ``carry`` names
     extra raw columns (such as a landing time) to keep after the 29.
     """
-    joined = _paid_deliveries(raw, event_types, BOOKING_CREATED, carry)
+    joined = select_deliveries(raw, event_types, BOOKING_CREATED, carry)
     cols: list[Column] = []
     for name in WEBHOOK_FLAT_COLUMNS:
         if name in ("webhook_event_type", "event_type_uri", *LINEAGE):
@@ -91,7 +91,7 @@ def cancellation_files(raw: DataFrame, event_types: DataFrame) -> DataFrame:
 
     Columns: created_at text, marketing_channel, invitee_uri, source_file.
     """
-    joined = _paid_deliveries(raw, event_types, BOOKING_CANCELED, ())
+    joined = select_deliveries(raw, event_types, BOOKING_CANCELED, ())
     return joined.select(
         webhook_field("webhook_received_at", parsed=PARSED),
         F.col("_channel").alias("marketing_channel"),

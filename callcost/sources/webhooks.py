@@ -90,7 +90,9 @@ def read_json(spark: SparkSession, root: str, schema=None, cache: bool = False)
     return df.cache() if cache else df
 
 
-def read_json_documents(spark: SparkSession, root: str, staging: str) -> DataFrame:
+def read_json_documents(
+    spark: SparkSession, root: str, staging: str, sampling_ratio: float = 1.0
+) -> DataFrame:
     """All JSON documents under a folder with a schema inferred from the documents.
 
     Each file is one document, possibly pretty-printed. Schema inference would turn a key
@@ -98,7 +100,8 @@ def read_json_documents(spark: SparkSession, root: str, staging: str) -> DataFra
     staged under ``staging`` as compact one-line JSON: documents that parse strictly are
     re-serialised, text that is not JSON is kept (flattened to one line) and surfaces in
     ``_corrupt_record``, and documents with repeated keys are left out. A file holding an array
-    gives one row per element.
+    gives one row per element. ``sampling_ratio`` below 1 infers the schema from a sample of
+    the documents, for very large folders.
     """
     text = spark.read.options(**LANDING_OPTIONS).text(root, wholetext=True)
     doc = F.try_parse_json("value")
@@ -107,4 +110,4 @@ def read_json_documents(spark: SparkSession, root: str, staging: str) -> DataFra
         ~valid_json, F.regexp_replace("value", r"[\r\n]+", " ")
     )
     text.select(line.alias("value")).where(F.col("value").isNotNull()).write.mode("overwrite").text(staging)
-    return spark.read.json(staging)
+    return spark.read.option("samplingRatio", str(sampling_ratio)).json(staging)
