@@ -1,9 +1,10 @@
 """Upserts into plain file tables.
 
 Without a transactional table format, an upsert reads the current state, combines it with the
-new rows, and replaces the table. The combined result is first checkpointed to the shared
-checkpoint folder, which cuts its lineage to the files it is about to overwrite and gives a
-durable copy should the job die half-way through the replace.
+new rows, and replaces the table (or, for a partitioned table, only the touched partitions).
+The combined result is first checkpointed to the shared checkpoint folder, which cuts its
+lineage to the files it is about to overwrite and gives a durable copy should the job die
+half-way through the replace.
 """
 
 from __future__ import annotations
@@ -11,32 +12,59 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from callcost.config import scratch_root
 from callcost.operators.tables import append_table, replace_table, table_exists
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """Storage location of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"]
+
+
 def merge_into(
     spark: SparkSession,
     table: str,
     updates: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
     fmt: str = "parquet",
+    partition_by: str | None = None,
 ) -> DataFrame:
     """Upsert ``updates`` into ``table``.
 
     ``combine`` receives the union of the current rows and the updates (same columns) and
     returns the new state, one row per key. It must be associative and commutative for merges
     in any batches and order to agree, and idempotent for reruns to change nothing.
+
+    With ``partition_by`` (a column that is a function of the key) the table is partitioned on
+    it and a merge reads and rewrites only the partitions the updates touch: the current rows
+    are semi-joined to the touched values (dynamic partition pruning) and the result replaces
+    just those partitions (dynamic partition overwrite), so a merge costs what it touches, not
+    the size of the table.
     """
     scratch_root(spark)
-    if table_exists(spark, table):
+    if not table_exists(spark, table):
+        append_table(combine(updates), table, fmt, partition_by=[partition_by] if partition_by else ())
+    else:
         spark.catalog.refreshTable(table)
         current = spark.table(table).select(*updates.columns)
+        if partition_by:
+            # Null-safe: a NULL partition value is a partition too and must be read back.
+            touched = updates.select(F.col(partition_by).alias("_touched")).distinct()
+            current = current.join(touched, current[partition_by].eqNullSafe(touched["_touched"]), "left_semi")
         state = combine(current.unionByName(updates)).checkpoint(eager=True)
-        replace_table(state, table, fmt)
-    else:
-        state = combine(updates)
-        append_table(state, table, fmt)
+        if partition_by:
+            (
+                state.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(partition_by)
+                .format(fmt)
+                .save(table_location(spark, table))
+            )
+            spark.catalog.recoverPartitions(table)
+        else:
+            replace_table(state, table, fmt)
     spark.catalog.refreshTable(table)
     return spark.table(table)

@@ -210,6 +210,9 @@ def spend_by_account_channel(spend_rows_with_url: DataFrame) -> DataFrame:
 # --- latest restated spend, kept by upsert -----------------------------------------------
 
 LATEST_KEY = ["spend_date", "marketing_channel"]
+# Partition of the latest-spend table: the first seven characters of the spend date (the
+# month for ISO dates). Restatements touch recent days, so a merge rewrites few partitions.
+LATEST_PARTITION = "spend_month"
 
 
 def latest_spend_updates(spend_rows: DataFrame) -> DataFrame:
@@ -224,33 +227,37 @@ def latest_spend_updates(spend_rows: DataFrame) -> DataFrame:
         "download_timestamp",
         "source_file",
         F.array("daily_spend").alias("amounts"),
+        F.substring("spend_date", 1, 7).alias(LATEST_PARTITION),
     )
 
 
 def combine_latest_spend(rows: DataFrame) -> DataFrame:
     """Per day and channel: the entry of the latest download (then latest file name, then
-    largest amount) and the set of distinct amounts seen. Associative and idempotent."""
+    largest amount) and the set of distinct amounts seen. Associative and idempotent.
+
+    One aggregation computes both, so NULL keys group like any other value; the amount sets
+    are small (one entry per restatement of a day).
+    """
     order = F.struct("download_timestamp", "source_file", "daily_spend")
-    winners = rows.groupBy(*LATEST_KEY).agg(
-        F.max_by(F.struct("daily_spend", "download_timestamp", "source_file"), order).alias("_w")
+    merged = rows.groupBy(*LATEST_KEY, LATEST_PARTITION).agg(
+        F.max_by(F.struct("daily_spend", "download_timestamp", "source_file"), order).alias("_w"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("amounts")))).alias("amounts"),
     )
-    amounts = (
-        rows.select(*LATEST_KEY, F.explode("amounts").alias("_a"))
-        .groupBy(*LATEST_KEY)
-        .agg(F.array_sort(F.collect_set("_a")).alias("amounts"))
-    )
-    return winners.join(amounts, LATEST_KEY).select(
+    return merged.select(
         *LATEST_KEY,
         F.col("_w.daily_spend").alias("daily_spend"),
         F.col("_w.download_timestamp").alias("download_timestamp"),
         F.col("_w.source_file").alias("source_file"),
         "amounts",
+        LATEST_PARTITION,
     )
 
 
 def merge_latest_spend(spark: SparkSession, table: str, spend_rows: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Upsert a load into the latest-spend table; older downloads never overwrite newer ones."""
-    return merge_into(spark, table, latest_spend_updates(spend_rows), combine_latest_spend, fmt)
+    return merge_into(
+        spark, table, latest_spend_updates(spend_rows), combine_latest_spend, fmt, partition_by=LATEST_PARTITION
+    )
 
 
 def spend_latest_view(latest: DataFrame) -> DataFrame:

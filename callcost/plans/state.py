@@ -31,8 +31,13 @@ STATE_COLUMNS = [
 # Sort key for an unreadable creation time: before every real instant.
 _EARLIEST = -(2**63)
 
+# The state table is partitioned by a hash bucket of the invitee URI, so a merge rewrites only
+# the buckets its files touch. Size it to the state: a few hundred MB per bucket.
+STATE_BUCKETS = 64
+BUCKET = "_bucket"
 
-def invitee_events(webhook_files: DataFrame, event_types: DataFrame) -> DataFrame:
+
+def invitee_events(webhook_files: DataFrame, event_types: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
     """Booking and cancellation files with an invitee, as one-file states.
 
     ``webhook_files`` needs ``file_path`` and ``raw_json``. The channel comes from the meeting
@@ -71,6 +76,7 @@ def invitee_events(webhook_files: DataFrame, event_types: DataFrame) -> DataFram
         F.coalesce(F.unix_micros(parse_instant("last_event_at")), F.lit(_EARLIEST)).alias("_order_time"),
         F.when(F.col("webhook_event_type") == F.lit(BOOKING_CANCELED), 1).otherwise(0).alias("_order_cancel"),
         F.col("file_path").alias("_order_path"),
+        F.pmod(F.xxhash64("invitee_uri"), F.lit(buckets)).cast("int").alias(BUCKET),
     )
 
 
@@ -79,14 +85,15 @@ def combine_states(rows: DataFrame) -> DataFrame:
     payload = [c for c in STATE_COLUMNS if c not in ("invitee_uri", "deliveries")]
     order = F.struct("_order_time", "_order_cancel", "_order_path")
     winner = F.max_by(F.struct(*payload, "_order_time", "_order_cancel", "_order_path"), order)
-    return rows.groupBy("invitee_uri").agg(
+    return rows.groupBy("invitee_uri", BUCKET).agg(
         winner.alias("_w"), F.sum("deliveries").cast("bigint").alias("deliveries")
     ).select(
         "invitee_uri",
         *[F.col(f"_w.{c}").alias(c) for c in payload],
         "deliveries",
         *[F.col(f"_w.{c}").alias(c) for c in ("_order_time", "_order_cancel", "_order_path")],
-    ).select(*STATE_COLUMNS, "_order_time", "_order_cancel", "_order_path")
+        BUCKET,
+    ).select(*STATE_COLUMNS, "_order_time", "_order_cancel", "_order_path", BUCKET)
 
 
 def merge_invitee_state(
@@ -108,7 +115,7 @@ def merge_invitee_state(
         batch = batch.join(spark.table(ledger), "file_path", "left_anti")
     batch = batch.checkpoint(eager=True)
     updates = invitee_events(batch, event_types)
-    state = merge_into(spark, table, updates, combine_states, fmt)
+    state = merge_into(spark, table, updates, combine_states, fmt, partition_by=BUCKET)
     append_table(batch.select("file_path"), ledger, fmt)
     return state
 

@@ -135,6 +135,22 @@ def test_latest_spend_keeps_the_newest_download(spark):
     assert [(r.daily_spend, r.source_file, r.versions) for r in rows] == [(12.0, "d2.json", 2)]
 
 
+def test_latest_spend_merges_touch_only_their_partitions_and_keep_null_dates(spark):
+    fb = "facebook_paid_ads"
+    undated = json.dumps([{"date": None, "channel": fb, "spend": 5.0}, b.entry(1, fb, 10.0)])
+    april = json.dumps([{"date": "2024-04-02", "channel": fb, "spend": 7.0}])
+    first = b.raw_spend(spark, [("d1.json", undated)], ts=dt.datetime(2024, 3, 2))
+    second = b.raw_spend(spark, [("d2.json", april)], ts=dt.datetime(2024, 4, 3))
+    third = b.raw_spend(spark, [("d3.json", json.dumps([{"date": None, "channel": fb, "spend": 6.0}]))],
+                        ts=dt.datetime(2024, 4, 4))
+    layers = Layers.isolated(spark, "t_parts")
+    table = f"{layers.silver}.latest"
+    for batch in (first, second, third):
+        sp.merge_latest_spend(spark, table, sp.campaign_spend_flat(batch))
+    rows = {r.spend_date: (r.daily_spend, r.versions) for r in sp.spend_latest_view(spark.table(table)).collect()}
+    assert rows == {None: (6.0, 2), "2024-03-01": (10.0, 1), "2024-04-02": (7.0, 1)}
+
+
 def test_url_fetch_downloads_on_executors_and_reports_failures(spark, tmp_path):
     good = tmp_path / "spend_data_2024-03-01.json"
     good.write_text('[{"date": "2024-03-01", "channel": "x", "spend": 1.5}]', encoding="utf-8")
