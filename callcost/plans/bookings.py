@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from callcost.functions import (
     date_prefix,
     email_domain,
-    hours_between,
     iso_weekday,
     lower_stripped,
     normalized_email,
@@ -95,25 +94,33 @@ def cancellation_rate_by_channel_week(bookings: DataFrame, cancellations: DataFr
     return out.withColumn("cancellation_rate", F.col("canceled_invitees") / F.col("booked_invitees"))
 
 
+MICROS_PER_HOUR = 3_600_000_000.0
+
+
 def with_lead_time(bookings: DataFrame) -> DataFrame:
-    """Bookings with ``lead_hours``: hours from creation to meeting start, when both are instants."""
-    return bookings.select(
-        "*",
-        hours_between(parse_instant("webhook_received_at"), parse_instant("event_start_time")).alias("lead_hours"),
+    """Bookings with ``lead_us`` and ``lead_hours``: time from creation to meeting start, when
+    both are instants."""
+    lead_us = F.unix_micros(parse_instant("event_start_time")) - F.unix_micros(parse_instant("webhook_received_at"))
+    return bookings.select("*", lead_us.alias("lead_us")).withColumn(
+        "lead_hours", F.col("lead_us") / F.lit(MICROS_PER_HOUR)
     )
 
 
 def booking_lead_time_by_channel(bookings: DataFrame) -> DataFrame:
-    """Per channel: bookings, usable rows, and mean, least and greatest lead time in hours."""
+    """Per channel: bookings, usable rows, and mean, least and greatest lead time in hours.
+
+    Lead times are summed as integer microseconds, so the mean does not depend on how rows are
+    partitioned.
+    """
     return (
         with_lead_time(bookings)
         .groupBy("marketing_campaign")
         .agg(
             F.count(F.lit(1)).alias("bookings"),
-            F.count("lead_hours").alias("usable"),
-            F.avg("lead_hours").alias("avg_lead_hours"),
-            F.min("lead_hours").alias("min_lead_hours"),
-            F.max("lead_hours").alias("max_lead_hours"),
+            F.count("lead_us").alias("usable"),
+            (F.sum("lead_us") / F.count("lead_us") / F.lit(MICROS_PER_HOUR)).alias("avg_lead_hours"),
+            (F.min("lead_us") / F.lit(MICROS_PER_HOUR)).alias("min_lead_hours"),
+            (F.max("lead_us") / F.lit(MICROS_PER_HOUR)).alias("max_lead_hours"),
         )
         .where(F.col("usable") > 0)
     )

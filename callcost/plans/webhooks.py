@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callcost.functions import is_blank, json_path, parse_instant, seconds_between, sha256_hex, utc_date
+from callcost.functions import is_blank, json_path, parse_instant, sha256_hex, utc_date
 from callcost.functions.json_paths import PARSED, webhook_field, with_parsed_webhook
 from callcost.operators import broadcast_if_bounded
 from callcost.schemas import (
@@ -258,16 +258,22 @@ def webhook_field_completeness(raw: DataFrame, event_types: DataFrame) -> DataFr
 
 
 def webhook_arrival_lag(webhook_files: DataFrame) -> DataFrame:
-    """Per UTC landing day: files, late and early counts, largest and mean lag in seconds."""
+    """Per UTC landing day: files, late and early counts, largest and mean lag in seconds.
+
+    Lags are summed as integer microseconds, so the mean does not depend on how rows are
+    partitioned.
+    """
+    created = parse_instant(json_path("raw_json", "$.created_at"))
     lagged = webhook_files.select(
         utc_date("modified_at").alias("landing_date"),
-        seconds_between(parse_instant(json_path("raw_json", "$.created_at")), F.col("modified_at")).alias("lag"),
-    ).where(F.col("lag").isNotNull())
+        (F.unix_micros("modified_at") - F.unix_micros(created)).alias("lag_us"),
+    ).where(F.col("lag_us").isNotNull())
+    second = 1_000_000
     return lagged.groupBy("landing_date").agg(
         F.count(F.lit(1)).alias("files"),
-        F.sum(F.when(F.col("lag") > 3600, 1).otherwise(0)).cast("bigint").alias("late_1h"),
-        F.sum(F.when(F.col("lag") > 86400, 1).otherwise(0)).cast("bigint").alias("late_1d"),
-        F.sum(F.when(F.col("lag") < 0, 1).otherwise(0)).cast("bigint").alias("early"),
-        F.max("lag").cast("double").alias("max_lag_seconds"),
-        F.avg("lag").cast("double").alias("avg_lag_seconds"),
+        F.count(F.when(F.col("lag_us") > 3600 * second, F.lit(1))).alias("late_1h"),
+        F.count(F.when(F.col("lag_us") > 86400 * second, F.lit(1))).alias("late_1d"),
+        F.count(F.when(F.col("lag_us") < 0, F.lit(1))).alias("early"),
+        (F.max("lag_us") / F.lit(float(second))).alias("max_lag_seconds"),
+        (F.sum("lag_us") / F.count(F.lit(1)) / F.lit(float(second))).alias("avg_lag_seconds"),
     )

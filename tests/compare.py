@@ -25,11 +25,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return float(f"{v:.9g}")
+        return None if math.isnan(v) else v
     if isinstance(v, Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -41,12 +39,27 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+def _sort_key(row):
+    """Order rows by their exact parts first, floats (coarsely rounded) last."""
+    exact = tuple((x is None, str(type(x)), str(x)) for x in row if not isinstance(x, float))
+    approx = tuple(float(f"{x:.6g}") for x in row if isinstance(x, float))
+    return exact, approx
 
 
 def normalise(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, bool) or isinstance(b, bool):
+        return a == b
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -54,17 +67,13 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def diff(spark_result, duck_result, limit: int = 5) -> str | None:
-    """None when equal; otherwise a short description of the first differences."""
+    """None when equal (floats within a relative 1e-9); otherwise the first differences."""
     s_cols, s_rows = spark_result
     d_cols, d_rows = duck_result
     if [c.lower() for c in s_cols] != [c.lower() for c in d_cols]:
         return f"columns differ: {s_cols} vs {d_cols}"
     a, b = normalise(s_rows), normalise(d_rows)
-    if a == b:
+    if len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)):
         return None
-    from collections import Counter
-
-    ca, cb = Counter(a), Counter(b)
-    only_s = list((ca - cb).elements())[:limit]
-    only_d = list((cb - ca).elements())[:limit]
-    return f"rows {len(a)} vs {len(b)}; only spark: {only_s}; only duckdb: {only_d}"
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y)][:limit]
+    return f"rows {len(a)} vs {len(b)}; first differing pairs (spark, duckdb): {bad}"
