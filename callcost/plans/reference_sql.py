@@ -534,7 +534,55 @@ FROM booked LEFT JOIN c ON booked.invitee_uri = c.invitee_uri
 GROUP BY ALL
 """.format(d=_date_prefix("event_start_time"))
 
+SPEND_FILE_QUARANTINE_SQL = """
+WITH raw AS (
+  SELECT *, CASE WHEN json_valid(raw_json) THEN raw_json END AS j FROM spend_downloads
+),
+typed AS (
+  SELECT *, json_type(j) AS kind,
+    CASE json_type(j) WHEN 'ARRAY' THEN json_extract(j, '$[*]') END AS elems
+  FROM raw
+)
+SELECT source_file, file_url, download_timestamp, is_fallback_generated,
+  CASE WHEN regexp_full_match(raw_json, '[[:space:]]*') THEN 'empty'
+       WHEN j IS NULL THEN 'not_json'
+       WHEN kind = 'ARRAY' AND len(elems) = 0 THEN 'empty_array'
+       WHEN kind = 'ARRAY' THEN 'bad_element'
+       ELSE 'not_array' END AS reason
+FROM typed
+WHERE j IS NULL
+   OR kind NOT IN ('ARRAY', 'OBJECT')
+   OR (kind = 'ARRAY' AND (len(elems) = 0
+       OR NOT list_bool_and(list_transform(elems, lambda x: json_type(x) IN ('OBJECT', 'NULL')))))
+"""
+
+SPEND_FETCH_FAILURES_SQL = INDEX_CTES + """
+SELECT fetch_id, account_id, bool_or(is_fallback_generated) AS is_fallback,
+  COUNT(*) AS listed, COUNT(*) FILTER (WHERE error IS NULL) AS fetched,
+  COUNT(*) FILTER (WHERE error IS NOT NULL) AS failed,
+  COALESCE(list(name ORDER BY name NULLS FIRST) FILTER (WHERE error IS NOT NULL), []) AS failed_names
+FROM fetched GROUP BY fetch_id, account_id
+"""
+
+WEBHOOK_QUARANTINE_SQL = """
+WITH f AS (
+  SELECT *, CASE WHEN json_valid(raw_json) THEN json_type(raw_json) END AS kind FROM webhook_files
+)
+SELECT file_path,
+  CASE WHEN regexp_full_match(raw_json, '[[:space:]]*') THEN 'empty'
+       WHEN kind IS NULL THEN 'not_json'
+       WHEN kind <> 'OBJECT' THEN 'not_object'
+       ELSE 'no_event' END AS reason,
+  file_size_bytes, modified_at
+FROM f
+WHERE regexp_full_match(raw_json, '[[:space:]]*') OR kind IS NULL OR kind <> 'OBJECT'
+   OR COALESCE(json_type(raw_json, '$.event'), 'NULL') <> 'VARCHAR'
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "spend_file_quarantine": SPEND_FILE_QUARANTINE_SQL,
+    "spend_fetch_failures": SPEND_FETCH_FAILURES_SQL,
+    "webhook_quarantine": WEBHOOK_QUARANTINE_SQL,
     "cancellation_rate_by_channel_week": CANCELLATION_RATE_BY_CHANNEL_WEEK_SQL,
     "spend_channel_variants": SPEND_CHANNEL_VARIANTS_SQL,
     "spend_latest_by_day": SPEND_LATEST_BY_DAY_SQL,
