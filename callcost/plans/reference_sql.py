@@ -579,7 +579,37 @@ WHERE regexp_full_match(raw_json, '[[:space:]]*') OR kind IS NULL OR kind <> 'OB
    OR COALESCE(json_type(raw_json, '$.event'), 'NULL') <> 'VARCHAR'
 """
 
+INVITEE_IDENTITY_CLUSTERS_SQL = "WITH RECURSIVE" + WEBHOOK_CTES.strip()[len("WITH"):] + """,
+people AS (
+  SELECT DISTINCT invitee_uri,
+    NULLIF(lower(regexp_replace(invitee_email, '^[[:space:]]+|[[:space:]]+$', '', 'g')), '') AS email,
+    regexp_replace(phone_number, '[^0-9]', '', 'g') AS digits
+  FROM flat WHERE invitee_uri IS NOT NULL
+),
+keyed AS (
+  SELECT invitee_uri, 'e:' || email AS k FROM people WHERE email IS NOT NULL
+  UNION
+  SELECT invitee_uri, 'p:' || digits AS k FROM people WHERE length(digits) BETWEEN 7 AND 15
+),
+usable AS (SELECT k FROM keyed GROUP BY k HAVING COUNT(DISTINCT invitee_uri) <= 20),
+links AS (
+  SELECT DISTINCT a.invitee_uri AS src, b.invitee_uri AS dst
+  FROM keyed a JOIN keyed b ON a.k = b.k
+  WHERE a.k IN (SELECT k FROM usable)
+),
+nodes AS (SELECT DISTINCT invitee_uri FROM people),
+reach(node, root) AS (
+  SELECT invitee_uri, invitee_uri FROM nodes
+  UNION
+  SELECT l.dst, reach.root FROM reach JOIN links l ON reach.node = l.src
+),
+labelled AS (SELECT node, MIN(root) AS cluster_id FROM reach GROUP BY node)
+SELECT node AS invitee_uri, cluster_id, COUNT(*) OVER (PARTITION BY cluster_id) AS cluster_size
+FROM labelled
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "invitee_identity_clusters": INVITEE_IDENTITY_CLUSTERS_SQL,
     "spend_file_quarantine": SPEND_FILE_QUARANTINE_SQL,
     "spend_fetch_failures": SPEND_FETCH_FAILURES_SQL,
     "webhook_quarantine": WEBHOOK_QUARANTINE_SQL,

@@ -95,3 +95,25 @@ def test_distinct_invitee_sketch_is_close_to_exact(spark, sf_small):
     assert approx.keys() == exact.keys()
     for key, n in exact.items():
         assert abs(approx[key] - n) <= (1 if n < 20 else 0.05 * n)
+
+
+def test_lead_time_quantiles_are_within_one_percent_of_rank(spark, data_root):
+    import math
+
+    from callcost.jobs.common import bookings
+    from callcost.plans.bookings import lead_time_quantiles_approx, with_lead_time
+
+    flat = bookings(spark, f"{data_root}/sf0.01")
+    got = {r.marketing_campaign: r for r in lead_time_quantiles_approx(flat).collect()}
+    values = {}
+    for r in with_lead_time(flat).where(F.col("lead_hours").isNotNull()).select("marketing_campaign", "lead_hours").collect():
+        values.setdefault(r.marketing_campaign, []).append(r.lead_hours)
+    assert got.keys() == values.keys()
+    for channel, xs in values.items():
+        xs.sort()
+        n = len(xs)
+        assert got[channel].n == n
+        for q, value in ((0.5, got[channel].p50_lead_hours), (0.9, got[channel].p90_lead_hours)):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, x in enumerate(xs) if x == value]
+            assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
