@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callcost.plans.spend import campaign_spend_flat
 from callcost.plans.webhooks import webhook_flat
