@@ -12,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Safety stop for the propagation loop; real graphs converge in their diameter.
-MAX_ROUNDS = 100
-
 
 def drop_hub_keys(membership: DataFrame, node: str, key: str, max_nodes: int) -> DataFrame:
     """Remove keys held by more than ``max_nodes`` distinct nodes (shared placeholders).
@@ -36,7 +33,9 @@ def connected_components(nodes: DataFrame, membership: DataFrame, node: str, key
     edges = membership.select(node, key).distinct().checkpoint(eager=True)
     labels = vertices.select(node, F.col(node).alias("label")).checkpoint(eager=True)
 
-    for _ in range(MAX_ROUNDS):
+    # Labels only ever decrease, so the loop ends; it takes as many rounds as the longest
+    # shortest path in the node-key graph (small once hub keys are gone).
+    while True:
         key_label = (
             edges.join(labels, node).groupBy(key).agg(F.min("label").alias("key_label"))
         )
