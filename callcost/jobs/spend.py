@@ -11,6 +11,7 @@ from callcost.operators import append_table, ingest_audit, preview
 from callcost.plans import ingest as ig
 from callcost.plans import spend as sp
 from callcost.plans.spend import load_campaign_spend_flat
+from callcost.sources import read_input
 
 
 def campaign_spend_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,12 +95,13 @@ def daily_spend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def spend_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest_audit(inputs(spark, tables_dir).spend_downloads)
+    return ingest_audit(read_input(spark, tables_dir, "spend_downloads"))
 
 
 def spend_download_sample(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """A few raw downloads with name, stored size, text length and fallback flag."""
-    raw = inputs(spark, tables_dir).spend_downloads.select(
+    # Read as stored: a sample needs no spreading of the table over the cores.
+    raw = read_input(spark, tables_dir, "spend_downloads").select(
         "source_file",
         "file_size_bytes",
         F.length("raw_json").cast("int").alias("json_length"),
@@ -109,5 +111,6 @@ def spend_download_sample(spark: SparkSession, tables_dir: str, n: int = 5) -> D
 
 
 def spend_objects_never_downloaded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = inputs(spark, tables_dir)
-    return ig.spend_objects_never_downloaded(t.spend_objects, t.spend_downloads)
+    return ig.spend_objects_never_downloaded(
+        read_input(spark, tables_dir, "spend_objects"), read_input(spark, tables_dir, "spend_downloads")
+    )
