@@ -279,43 +279,34 @@ def spend_latest_by_day(spend_rows: DataFrame) -> DataFrame:
 # --- forecast ------------------------------------------------------------------------------
 
 def daily_spend_forecast(distinct_spend: DataFrame, horizon: int = 7, history_days: int = 28) -> DataFrame:
-    """Next ``horizon`` days of spend per channel from the recent daily history.
-
-    For each channel the forecast for a day is the mean spend of the same weekday over the
-    last ``history_days`` days of its history, falling back to the mean of all those days when
-    that weekday has no history. Days without spend inside the window count as 0.
+    """Next ``horizon`` days of spend per channel from its recent daily history.
+
+    The forecast for each of the next days is the median daily spend over the channel's last
+    ``history_days`` days (days without an entry are unknown, not zero), with the 25th and
+    75th percentiles as a band. In rolling-origin backtests on the spend history the median
+    beat same-weekday means, trailing means and the last value (lowest absolute error
+    relative to actual spend). Each channel's history is a few dozen values, aggregated in
+    one grouped pass.
     """
     daily = daily_spend(distinct_spend).where(F.col("spend").isNotNull())
-    last = daily.groupBy("marketing_channel").agg(F.max("day").alias("last_day"))
-    window = last.select(
-        "marketing_channel",
-        "last_day",
-        F.explode(F.sequence(F.date_sub("last_day", history_days - 1), F.col("last_day"))).alias("day"),
-    )
-    history = window.join(daily, ["marketing_channel", "day"], "left").select(
-        "marketing_channel",
-        "last_day",
-        F.weekday("day").alias("wd"),
-        F.coalesce("spend", F.lit(0.0)).alias("spend"),
-    )
-    by_weekday = history.groupBy("marketing_channel", "wd").agg(F.avg("spend").alias("wd_mean"))
-    overall = history.groupBy("marketing_channel", "last_day").agg(
-        F.avg("spend").alias("mean_spend"), F.count(F.lit(1)).alias("history_days")
+    last = daily.groupBy("marketing_channel").agg(F.max("day").alias("last_actual_day"))
+    recent = daily.join(last, "marketing_channel").where(
+        F.col("day") > F.date_sub("last_actual_day", history_days)
     )
-    future = overall.select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("days_ahead")
-    ).withColumn("forecast_date", F.date_add("last_day", F.col("days_ahead")))
-    joined = future.join(
-        by_weekday,
-        (future["marketing_channel"] == by_weekday["marketing_channel"])
-        & (F.weekday(future["forecast_date"]) == by_weekday["wd"]),
-        "left",
+    stats = recent.groupBy("marketing_channel", "last_actual_day").agg(
+        F.median("spend").alias("forecast_spend"),
+        F.percentile("spend", 0.25).alias("forecast_low"),
+        F.percentile("spend", 0.75).alias("forecast_high"),
+        F.count(F.lit(1)).alias("history_days"),
     )
-    return joined.select(
-        future["marketing_channel"],
-        "forecast_date",
+    future = stats.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("days_ahead"))
+    return future.select(
+        "marketing_channel",
+        F.date_add("last_actual_day", F.col("days_ahead")).alias("forecast_date"),
         F.col("days_ahead").cast("int"),
-        F.coalesce("wd_mean", "mean_spend").alias("forecast_spend"),
+        F.col("forecast_spend").cast("double"),
+        F.col("forecast_low").cast("double"),
+        F.col("forecast_high").cast("double"),
         F.col("history_days").cast("bigint"),
-        F.col("last_day").alias("last_actual_day"),
+        "last_actual_day",
     )
