@@ -353,14 +353,18 @@ FROM spend_downloads
 
 # Index fetches: success, account base URL, and the listed entries.
 INDEX_CTES = """
-WITH fetches AS (
+WITH valid AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body END AS jb FROM spend_index
+),
+fetches AS (
   SELECT *, regexp_extract(index_url, '^(.*/)', 1) AS base,
-    http_status = 200 AND COALESCE(json_valid(body) AND json_type(body) = 'OBJECT', false) AS ok
-  FROM spend_index
+    http_status = 200 AND COALESCE(json_type(jb) = 'OBJECT', false) AS ok
+  FROM valid
 ),
 listed AS (
-  SELECT fetch_id, account_id, fetched_at, base, unnest(json_extract(body, '$.files[*]')) AS e
-  FROM fetches WHERE ok AND json_type(body, '$.files') = 'ARRAY'
+  SELECT fetch_id, account_id, fetched_at, base,
+    unnest(CASE WHEN ok AND json_type(jb, '$.files') = 'ARRAY' THEN json_extract(jb, '$.files[*]') END) AS e
+  FROM fetches
 ),
 index_manifest AS (
   SELECT fetch_id, account_id,
@@ -411,13 +415,18 @@ FROM fetched WHERE error IS NULL
 """
 
 SPEND_INDEX_HEALTH_SQL = """
-WITH f AS (
-  SELECT *, http_status = 200 AND COALESCE(json_valid(body) AND json_type(body) = 'OBJECT', false) AS ok
-  FROM spend_index
+WITH valid AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body END AS jb FROM spend_index
+),
+f AS (
+  SELECT *, http_status = 200 AND COALESCE(json_type(jb) = 'OBJECT', false) AS ok,
+    CASE WHEN json_type(jb) = 'OBJECT' AND json_type(jb, '$.files') = 'ARRAY'
+         THEN json_array_length(jb, '$.files') END AS n_files
+  FROM valid
 )
 SELECT account_id, COUNT(*) AS fetches,
   COUNT(*) FILTER (WHERE NOT ok) AS failed,
-  COUNT(*) FILTER (WHERE ok AND COALESCE(json_array_length(body, '$.files'), 0) = 0) AS empty_listings,
+  COUNT(*) FILTER (WHERE ok AND COALESCE(n_files, 0) = 0) AS empty_listings,
   MAX(fetched_at) FILTER (WHERE ok) AS last_success_at,
   CAST(arg_max(http_status, (fetched_at, fetch_id)) AS INTEGER) AS last_status
 FROM f GROUP BY ALL
@@ -565,8 +574,11 @@ FROM fetched GROUP BY fetch_id, account_id
 """
 
 WEBHOOK_QUARANTINE_SQL = """
-WITH f AS (
-  SELECT *, CASE WHEN json_valid(raw_json) THEN json_type(raw_json) END AS kind FROM webhook_files
+WITH v AS (
+  SELECT *, CASE WHEN json_valid(raw_json) THEN raw_json END AS j FROM webhook_files
+),
+f AS (
+  SELECT *, json_type(j) AS kind FROM v
 )
 SELECT file_path,
   CASE WHEN regexp_full_match(raw_json, '[[:space:]]*') THEN 'empty'
@@ -576,7 +588,7 @@ SELECT file_path,
   file_size_bytes, modified_at
 FROM f
 WHERE regexp_full_match(raw_json, '[[:space:]]*') OR kind IS NULL OR kind <> 'OBJECT'
-   OR COALESCE(json_type(raw_json, '$.event'), 'NULL') <> 'VARCHAR'
+   OR COALESCE(json_type(j, '$.event'), 'NULL') <> 'VARCHAR'
 """
 
 INVITEE_IDENTITY_CLUSTERS_SQL = "WITH RECURSIVE" + WEBHOOK_CTES.strip()[len("WITH"):] + """,
