@@ -23,7 +23,7 @@ from callcost.functions import (
     utc_hour,
     week_start,
 )
-from callcost.operators import broadcast_if_bounded, connected_components, drop_hub_keys
+from callcost.operators import connected_components, drop_hub_keys
 
 # Exact percentile for dashboards is not needed: 1 / accuracy bounds the rank error.
 PERCENTILE_ACCURACY = 10_000
@@ -37,9 +37,9 @@ def bookings_by_utm(bookings: DataFrame) -> DataFrame:
     per_key = bookings.groupBy(*keys).agg(F.count(F.lit(1)).alias("bookings"))
     # Channel totals are re-aggregated from the per-key counts, so both branches share one
     # scan of the bookings (the per-key exchange is reused) instead of reading them twice.
-    totals = broadcast_if_bounded(
-        per_key.groupBy(F.col("marketing_campaign").alias("_ch")).agg(F.sum("bookings").alias("_total"))
-    )
+    # There is one total per channel; adaptive execution sees that from the shuffle size at
+    # run time and broadcasts it, without an extra pass to count it beforehand.
+    totals = per_key.groupBy(F.col("marketing_campaign").alias("_ch")).agg(F.sum("bookings").alias("_total"))
     joined = per_key.join(totals, per_key["marketing_campaign"].eqNullSafe(totals["_ch"]), "left")
     return joined.select(*keys, "bookings", (F.col("bookings") / F.col("_total")).alias("share_of_channel"))
 

@@ -46,3 +46,19 @@ def test_spend_load_pushes_the_mark_into_the_scan(spark, sf_small):
         spark.conf.set("spark.sql.maxMetadataStringLength", before)
     assert "GreaterThan(download_timestamp" in plan
     assert "ReadSchema: struct<raw_json:string,source_file:string,file_url:string,file_size_bytes:bigint,download_timestamp:timestamp>" in plan
+
+
+def test_broadcast_needs_a_bound(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from callcost.operators.joins import broadcast_if_bounded
+
+    small = spark.read.parquet(f"{sf_small}/event_types.parquet")
+    big = spark.range(0, 1000).withColumn("pad", F.lit("x" * 100))
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    assert hinted(broadcast_if_bounded(small))
+    assert hinted(broadcast_if_bounded(big, max_rows=5000, max_estimate_bytes=10))
+    assert not hinted(broadcast_if_bounded(big, max_rows=10, max_estimate_bytes=10))
