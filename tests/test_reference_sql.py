@@ -65,3 +65,25 @@ def test_query_matches_reference_sql(spark, data_root, name, folder):
     tables = f"{data_root}/{folder}"
     problem = diff(spark_rows(JOBS[name](spark, tables)), duckdb_rows(REFERENCE_SQL[name], tables))
     assert problem is None, problem
+
+
+ZONE_SENSITIVE = [
+    "daily_calls_by_source", "cancellations_by_channel_day", "webhook_arrival_lag", "bookings_by_weekday_hour",
+    "spend_fallback_manifest", "spend_index_health", "booking_lead_time_by_channel", "weekly_cost_per_booking",
+    "spend_objects_never_downloaded", "campaign_spend_flat",
+]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_session_zone_or_ansi(spark, data_root, name):
+    tables = f"{data_root}/sf0.001"
+    zone, ansi = spark.conf.get("spark.sql.session.timeZone"), spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        got = spark_rows(JOBS[name](spark, tables))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+    problem = diff(got, duckdb_rows(REFERENCE_SQL[name], tables))
+    assert problem is None, problem
