@@ -45,8 +45,13 @@ def merge_into(
     the size of the table.
     """
     scratch_root(spark)
+
+    def by_partition(df: DataFrame) -> DataFrame:
+        # One writer task per partition value: one file per partition instead of one per task.
+        return df.repartition(partition_by) if partition_by else df
+
     if not table_exists(spark, table):
-        append_table(combine(updates), table, fmt, partition_by=[partition_by] if partition_by else ())
+        append_table(by_partition(combine(updates)), table, fmt, partition_by=[partition_by] if partition_by else ())
     else:
         spark.catalog.refreshTable(table)
         current = spark.table(table).select(*updates.columns)
@@ -57,7 +62,7 @@ def merge_into(
         state = combine(current.unionByName(updates)).checkpoint(eager=True)
         if partition_by:
             (
-                state.write.mode("overwrite")
+                by_partition(state).write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(partition_by)
                 .format(fmt)

@@ -113,10 +113,11 @@ def merge_invitee_state(
     if table_exists(spark, ledger):
         spark.catalog.refreshTable(ledger)
         batch = batch.join(spark.table(ledger), "file_path", "left_anti")
-    batch = batch.checkpoint(eager=True)
-    updates = invitee_events(batch, event_types)
+    # Only the extracted events are frozen (not the documents): files that yield no event
+    # cannot change the state, so the ledger records just the files that did.
+    updates = invitee_events(batch, event_types).checkpoint(eager=True)
     state = merge_into(spark, table, updates, combine_states, fmt, partition_by=BUCKET)
-    append_table(batch.select("file_path"), ledger, fmt)
+    append_table(updates.select(F.col("_order_path").alias("file_path")), ledger, fmt)
     return state
 
 
