@@ -114,7 +114,7 @@ def invitee_current_state(spark: SparkSession, tables_dir: str, batches: int = 3
     layers = Layers.isolated(spark, "invitees")
     table = f"{layers.silver}.invitee_current_state"
     t = inputs(spark, tables_dir)
-    files = t.webhook_files.select("file_path", "raw_json", F.unix_micros("modified_at").alias("_t"))
+    files = t.webhook_files.select("file_path", "raw_json", "modified_at", F.unix_micros("modified_at").alias("_t"))
     probs = [i / batches for i in range(1, batches)]
     bounds = files.approxQuantile("_t", probs, 0.001) if probs else []
     edges = [None, *bounds, None]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callcost.functions import parse_instant
+from callcost.functions import parse_instant, utc_date
 from callcost.functions.json_paths import PARSED, webhook_field, with_parsed_webhook
 from callcost.operators import append_table, broadcast_if_bounded, merge_into, table_exists
 from callcost.schemas import BOOKING_CANCELED, BOOKING_CREATED, OTHER_CHANNEL
@@ -43,9 +43,11 @@ def invitee_events(webhook_files: DataFrame, event_types: DataFrame, buckets: in
     ``webhook_files`` needs ``file_path`` and ``raw_json``. The channel comes from the meeting
     type catalog ('other' when the type has no paid channel).
     """
-    parsed = with_parsed_webhook(webhook_files.select("file_path", "raw_json"))
+    landed = ["landed_on"] if "landed_on" in webhook_files.columns else []
+    parsed = with_parsed_webhook(webhook_files.select("file_path", "raw_json", *landed))
     events = parsed.select(
         "file_path",
+        *landed,
         webhook_field("webhook_event_type", parsed=PARSED),
         webhook_field("invitee_uri", parsed=PARSED),
         webhook_field("event_uri", parsed=PARSED),
@@ -77,6 +79,7 @@ def invitee_events(webhook_files: DataFrame, event_types: DataFrame, buckets: in
         F.when(F.col("webhook_event_type") == F.lit(BOOKING_CANCELED), 1).otherwise(0).alias("_order_cancel"),
         F.col("file_path").alias("_order_path"),
         F.pmod(F.xxhash64("invitee_uri"), F.lit(buckets)).cast("int").alias(BUCKET),
+        *landed,
     )
 
 
@@ -105,19 +108,27 @@ def merge_invitee_state(
 ) -> DataFrame:
     """Upsert a batch of landed files into the invitee state table.
 
-    Files already recorded in the ledger table ``<table>_files`` are skipped, so repeating a
-    batch changes nothing. Returns the state table.
+    ``webhook_files`` needs ``file_path``, ``raw_json`` and ``modified_at``. Files already
+    recorded in the ledger table ``<table>_files`` are skipped, so repeating a batch changes
+    nothing. The ledger is partitioned by the files' UTC landing date and only the dates
+    present in the batch are read (new files land recently), so the check does not grow with
+    the whole history. Returns the state table.
     """
     ledger = f"{table}_files"
-    batch = webhook_files.select("file_path", "raw_json").dropDuplicates(["file_path"])
+    batch = webhook_files.select(
+        "file_path", "raw_json", utc_date("modified_at").alias("landed_on")
+    ).dropDuplicates(["file_path"])
     if table_exists(spark, ledger):
         spark.catalog.refreshTable(ledger)
-        batch = batch.join(spark.table(ledger), "file_path", "left_anti")
+        dates = batch.select(F.col("landed_on").alias("_day")).distinct()
+        seen = spark.table(ledger).join(dates, F.col("landed_on").eqNullSafe(F.col("_day")), "left_semi")
+        batch = batch.join(seen.select("file_path"), "file_path", "left_anti")
     # Only the extracted events are frozen (not the documents): files that yield no event
     # cannot change the state, so the ledger records just the files that did.
     updates = invitee_events(batch, event_types).checkpoint(eager=True)
-    state = merge_into(spark, table, updates, combine_states, fmt, partition_by=BUCKET)
-    append_table(updates.select(F.col("_order_path").alias("file_path")), ledger, fmt)
+    state = merge_into(spark, table, updates.drop("landed_on"), combine_states, fmt, partition_by=BUCKET)
+    recorded = updates.select(F.col("_order_path").alias("file_path"), "landed_on")
+    append_table(recorded.repartition("landed_on"), ledger, fmt, partition_by=["landed_on"])
     return state
 
 
