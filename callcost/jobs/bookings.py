@@ -104,7 +104,7 @@ def cancellation_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.cancellation_propensity(kept, canceled)
 
 
-def invitee_current_state(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
+def invitee_current_state(spark: SparkSession, tables_dir: str, batches: int = 2) -> DataFrame:
     """Merge the landed files into the invitee state table in landing-time batches.
 
     The files are split into ``batches`` consecutive ranges of landing time (bounds from an

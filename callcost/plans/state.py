@@ -126,6 +126,9 @@ def merge_invitee_state(
     # Only the extracted events are frozen (not the documents): files that yield no event
     # cannot change the state, so the ledger records just the files that did.
     updates = invitee_events(batch, event_types).checkpoint(eager=True)
+    if table_exists(spark, table) and updates.isEmpty():
+        # Nothing new (for example a rerun of a merged batch): the state stays as it is.
+        return spark.table(table)
     state = merge_into(spark, table, updates.drop("landed_on"), combine_states, fmt, partition_by=BUCKET)
     recorded = updates.select(F.col("_order_path").alias("file_path"), "landed_on")
     append_table(recorded.repartition("landed_on"), ledger, fmt, partition_by=["landed_on"])
