@@ -666,4 +666,5 @@ REFERENCE_SQL: dict[str, str] = {
     "spend_index_health": SPEND_INDEX_HEALTH_SQL,
     "spend_objects_never_downloaded": SPEND_OBJECTS_NEVER_DOWNLOADED_SQL,
     "daily_calls_stream": DAILY_CALLS_BY_SOURCE_SQL,
+    "invitee_state_stream": INVITEE_CURRENT_STATE_SQL,
 }

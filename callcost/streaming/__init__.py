@@ -11,10 +11,12 @@ from callcost.streaming.aggregates import daily_calls_stream, hourly_bookings_st
 from callcost.streaming.dedup import redelivery_dedup_stream
 from callcost.streaming.flatten import spend_flat_stream, webhook_flat_stream
 from callcost.streaming.landing import land_webhooks, stream_to_table, trigger_options
+from callcost.streaming.state import invitee_state_stream
 
 __all__ = [
     "daily_calls_stream",
     "hourly_bookings_stream",
+    "invitee_state_stream",
     "land_webhooks",
     "redelivery_dedup_stream",
     "spend_flat_stream",
