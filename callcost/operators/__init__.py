@@ -2,7 +2,7 @@
 
 from callcost.operators.audit import ingest_audit, preview, table_summary
 from callcost.operators.export import export_csv, read_csv_as_text
-from callcost.operators.graph import connected_components, drop_hub_keys
+from callcost.operators.graph import connected_components, drop_hub_keys, linked_components
 from callcost.operators.joins import broadcast_if_bounded, full_outer_by_key, ratio_when_positive
 from callcost.operators.merge import merge_into
 from callcost.operators.parse import explode_records, finite_or_null, parse_json_array
@@ -26,6 +26,7 @@ __all__ = [
     "full_outer_by_key",
     "high_water_mark",
     "ingest_audit",
+    "linked_components",
     "merge_into",
     "newer_than_mark",
     "parse_json_array",

@@ -117,3 +117,15 @@ def test_lead_time_quantiles_are_within_one_percent_of_rank(spark, data_root):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(xs) if x == value]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_a_long_chain_becomes_one_component_in_few_rounds(spark, monkeypatch):
+    from callcost.operators import graph
+
+    rounds = []
+    step = graph._large_star
+    monkeypatch.setattr(graph, "_large_star", lambda links: (rounds.append(1), step(links))[1])
+    chain = [(i, i + 1) for i in range(300)]
+    found = graph.linked_components(spark.createDataFrame(chain, "a long, b long"), "a", "b")
+    assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(301)}
+    assert len(rounds) <= 12
