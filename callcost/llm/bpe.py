@@ -3,13 +3,14 @@
 BPE works on each word by itself, and a corpus repeats its words. So texts are split into words,
 each distinct word is encoded once, and the ids are joined back:
 
-1. documents are cut into *blocks* of some megabytes, and each block lists its distinct words;
+1. documents are cut into *blocks* of some megabytes. A text becomes the numbers of its words in
+   the block's list of distinct words;
 2. the lists are shuffled by word, and every word is encoded once for all blocks;
-3. the ids return to the blocks that asked, meet the texts there, and take the words' positions.
+3. the ids return to the blocks that asked and take the places of the numbers.
 
-So what is shuffled are distinct words of blocks rather than every word of every text. Documents
-and answers travel as compressed Arrow batches. If a lost executor makes Spark plan a scan anew,
-a block may hold other documents the second time; it encodes words it has no answer for itself.
+So what is shuffled are distinct words of blocks rather than every word of every text, as
+compressed Arrow batches. If a lost executor makes Spark cut a block anew, its word list may
+differ from what it asked for; it then encodes the words it has no answer for itself.
 
 Decoding looks every id up in the table of pieces, whose size is that of the vocabulary, and joins
 the pieces of a text.
@@ -30,7 +31,6 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import re
@@ -55,6 +55,14 @@ WORD_SCHEMA = "block long, word string"
 PACKED_SCHEMA = "block long, packed binary"
 
 
+class _Numbers(dict):
+    """Numbers new words in the order in which they are asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str) -> tuple[Tokenizer, re.Pattern | None]:
     """The tokenizer, and a pattern of its added tokens."""
@@ -104,37 +112,37 @@ def _unpack(column: pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
         yield from pa.ipc.open_stream(packed.as_buffer())
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Batches of ``(doc_id, text)`` with the block that each belongs to."""
-    block, held = TaskContext.get().partitionId() << 32, 0
-    for batch in batches:
-        if held > BLOCK_BYTES:
-            block, held = block + 1, 0
-        held += batch.nbytes
-        yield block, batch
+def _packed_row(block: int, batch: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([block]), pa.array([_pack(batch)], pa.binary())], ["block", "packed"])
 
 
-def _distinct_words(definition: str):
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _numbered_words(definition: str):
+    """Turns ``(doc_id, text)`` into packed ``(doc_id, numbers)`` and a packed ``(word)`` per block."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         added = _tokenizer(definition)[1]
+        block, held, numbers = TaskContext.get().partitionId() << 32, 0, _Numbers()
+        for batch in batches:
+            lists = [split_words(t.as_py(), added) if t.is_valid else [] for t in batch.column(1)]
+            flat = np.fromiter(map(numbers.__getitem__, chain.from_iterable(lists)), dtype=np.int32)
+            offsets = pa.array(np.cumsum([0, *map(len, lists)]), pa.int32())
+            documents = [batch.column(0), pa.ListArray.from_arrays(offsets, pa.array(flat))]
+            yield _packed_row(block, pa.RecordBatch.from_arrays(documents, ["doc_id", "numbers"]))
+            held += batch.nbytes
+            if held > BLOCK_BYTES:
+                yield _packed_row(block, pa.table({"word": pa.array(numbers, pa.string())}))
+                block, held, numbers = block + 1, 0, _Numbers()
+        yield _packed_row(block, pa.table({"word": pa.array(numbers, pa.string())}))
 
-        def listed(block: int, found: set[str]) -> Iterator[pa.RecordBatch]:
-            ordered = sorted(found)
-            for at in range(0, len(ordered), WORDS_AT_ONCE):
-                part = pa.array(ordered[at:at + WORDS_AT_ONCE], pa.string())
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), block)), part], ["block", "word"])
+    return number
 
-        now, found = None, set()
-        for block, batch in _blocks(batches):
-            if block != now:
-                yield from listed(now, found)
-                now, found = block, set()
-            for text in batch.column(1):
-                if text.is_valid:
-                    found.update(split_words(text.as_py(), added))
-        yield from listed(now, found)
 
-    return words
+def _asked_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, packed in zip(batch.column(0), batch.column(1)):
+            for words in _unpack([packed]):
+                if words.schema.names == ["word"]:
+                    blocks = pa.array(np.full(len(words), block.as_py()))
+                    yield pa.RecordBatch.from_arrays([blocks, words.column(0)], ["block", "word"])
 
 
 def _answers(definition: str):
@@ -162,33 +170,28 @@ def _answers(definition: str):
     return answers
 
 
-def _packed_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, batch in _blocks(batches):
-        if len(batch):
-            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([_pack(batch)], pa.binary())], ["block", "packed"])
-
-
 def _placed_ids(definition: str, schema: pa.Schema):
-    """Joins the ids of a block's words to the places of the words in its texts."""
-    def place(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        tokenizer, added = _tokenizer(definition)
-        known = [b for b in _unpack(answers["packed"])]
-        number = dict(zip(chain.from_iterable(b.column(0).to_pylist() for b in known), range(1 << 62)))
-        ids = [b.column(1) for b in known]
+    """Puts the ids of a block's words in the places of their numbers."""
+    def place(block: pa.Table, answers: pa.Table) -> pa.Table:
+        batches = list(_unpack(block["packed"]))
+        words = pa.concat_arrays([b.column(0) for b in batches if b.schema.names == ["word"]] or [pa.array([], pa.string())])
+        known = pa.Table.from_batches(list(_unpack(answers["packed"])), pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())}))
+        at = pc.index_in(words, known["word"])
+        ids = known["ids"].combine_chunks()
+        if at.null_count:
+            missing = words.filter(at.is_null())
+            more = pa.array(np.arange(len(known), len(known) + len(missing)), pa.int32())
+            at = pc.replace_with_mask(at, at.is_null(), more)
+            ids = pa.concat_arrays([ids, _encode(_tokenizer(definition)[0], missing.to_pylist())])
+        ids = ids.take(at)
         out = []
-        for batch in _unpack(texts["packed"]):
-            lists = [split_words(t.as_py(), added) if t.is_valid else [] for t in batch.column(1)]
-            if missing := list(dict.fromkeys(w for words in lists for w in words if w not in number)):
-                number.update(zip(missing, range(len(number), 1 << 62)))
-                ids.append(_encode(tokenizer, missing))
-            if len(ids) > 1:
-                ids = [pa.concat_arrays(ids)]
-            places = np.fromiter(map(number.__getitem__, chain.from_iterable(lists)), dtype=np.int64)
-            taken = ids[0].take(pa.array(places)) if ids else pa.array([], pa.list_(pa.int32()))
-            ends = np.cumsum([0, *map(len, lists)])
-            offsets = taken.offsets.to_numpy()[ends] - taken.offsets[0].as_py() if len(taken) else ends
-            tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), taken.flatten())
-            out.append(pa.RecordBatch.from_arrays([batch.column(0), tokens.cast(schema.field(1).type)], schema=schema))
+        for batch in batches:
+            if batch.schema.names != ["word"]:
+                numbers = batch.column(1)
+                taken = ids.take(numbers.flatten())
+                offsets = taken.offsets.take(numbers.offsets)
+                tokens = pa.ListArray.from_arrays(offsets, taken.flatten())
+                out.append(pa.RecordBatch.from_arrays([batch.column(0), tokens.cast(schema.field(1).type)], schema=schema))
         return pa.Table.from_batches(out, schema)
 
     return place
@@ -201,11 +204,12 @@ def encode(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: s
     definition = read_tokenizer(tokenizer_file)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     result = rows.select("doc_id", F.array().cast("array<int>").alias("ids")).schema
-    asked = rows.mapInArrow(_distinct_words(definition), WORD_SCHEMA)
+    # Both uses of the blocks read the same shuffle, so every text is split once.
+    blocks = rows.mapInArrow(_numbered_words(definition), PACKED_SCHEMA).repartition("block")
+    asked = blocks.mapInArrow(_asked_words, WORD_SCHEMA)
     answers = asked.repartition("word").sortWithinPartitions("word").mapInArrow(_answers(definition), PACKED_SCHEMA)
-    texts = rows.mapInArrow(_packed_documents, PACKED_SCHEMA)
     place = _placed_ids(definition, to_arrow_schema(result))
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(place, result)
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(place, result)
 
 
 @lru_cache(maxsize=2)
@@ -224,11 +228,15 @@ def decoded(ids: str, tokenizer_file: str) -> Column:
     """The text that a column of id lists stands for; bytes that aren't UTF-8 become U+FFFD."""
     definition = read_tokenizer(tokenizer_file)
 
-    @F.pandas_udf("string")
-    def texts(lists: pd.Series) -> pd.Series:
-        pieces = _pieces(definition)
-        join = lambda row: b"".join(pieces.take(pa.array(row, pa.int32())).to_pylist()).decode("utf-8", "replace")
-        return lists.map(lambda row: "" if row is None else join(row))
+    @F.arrow_udf("string")
+    def texts(lists: pa.Array) -> pa.Array:
+        lists = lists.fill_null([])
+        pieces = pa.LargeListArray.from_arrays(lists.offsets.cast(pa.int64()), _pieces(definition).take(lists.values))
+        joined = pc.binary_join(pieces, pa.scalar(b"", pa.large_binary()))
+        try:
+            return joined.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([t.decode("utf-8", "replace") for t in joined.to_pylist()], pa.string())
 
     return texts(F.col(ids))
 

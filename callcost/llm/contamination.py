@@ -7,8 +7,8 @@ prefix-filtered set join over word shingles:
 1. every shingle of the windows is counted over all documents;
 2. the shingles of a window are ordered by rarity. All of them must occur in a match, so a prefix
    of one, the rarest, is enough to find every match; a window with an absent shingle is left out;
-3. documents are joined on that shingle alone. Its place in the window fixes where the match would
-   start, and it must lie within the document's words (position and length bounds);
+3. windows meet documents on that shingle alone. Its place in the window fixes where the match
+   would start and end, which must lie within the document's words (position and length bounds);
 4. the words there are compared with the whole window.
 
 Words are runs of ASCII letters, digits and non-ASCII characters; A-Z count as a-z. Everything is
@@ -47,11 +47,12 @@ def words_of(text: Column) -> Column:
 
 def _shingle_keys(words: str, size: int) -> Column:
     """A hash of the shingle that starts at each word; the last ones are shorter."""
-    def key(word: Column, i: Column) -> Column:
-        rest = [F.get(F.col(words), i + k) for k in range(1, size)]
-        return F.xxhash64(F.lower(F.concat_ws(" ", word, *rest)))
+    return F.transform(words, lambda word, i: F.xxhash64(word, *[F.get(F.col(words), i + k) for k in range(1, size)]))
 
-    return F.transform(words, key)
+
+def _folded(text: Column) -> Column:
+    """Lower case in which a letter does not depend on its neighbours."""
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
 
 
 def _phrase(words: Column) -> Column:
@@ -71,45 +72,52 @@ def item_windows(items: DataFrame, item_id: str, text: str, window_words: int =
     )
 
 
-def _rarest_shingles(documents: DataFrame, phrases: DataFrame, size: int) -> DataFrame:
-    """``(phrase, length, key, offset)``: each window's shingle that the documents hold least often."""
+def _matches_of_size(docs: DataFrame, phrases: DataFrame, size: int) -> DataFrame:
+    """``(doc_id, start, length, phrase)`` for windows that have shingles of ``size`` words."""
     shingles = (
-        phrases.select("phrase", "length", F.split("phrase", " ").alias("w"))
+        phrases.select("phrase", "length", F.split(_folded(F.col("phrase")), " ").alias("w"))
         .select("phrase", "length", F.posexplode(_shingle_keys("w", size)).alias("offset", "key"))
-        .where(F.col("offset") <= F.col("length") - size)
+        .where(F.col("offset") <= F.col("length") - size).checkpoint(eager=True)
+    )
+    # The keys stand in a column of their own, so that exploding them runs as compiled code. The
+    # outer form keeps the optimizer from testing, by computing them twice, that there are any.
+    seen = (
+        docs.select("doc_id", words_of(_folded(F.col("text"))).alias("w"))
+        .select("doc_id", _shingle_keys("w", size).alias("keys"))
+        .select("doc_id", F.posexplode_outer("keys").alias("pos", "key"))
+        .join(broadcast_if_bounded(shingles.select("key").distinct()), "key").checkpoint(eager=True)
     )
-    wanted = broadcast_if_bounded(shingles.select("key").distinct().checkpoint(eager=True))
-    counts = (
-        documents.select(F.explode(_shingle_keys("words", size)).alias("key"))
-        .join(wanted, "key").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    counts = seen.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    rarest = (
+        shingles.join(counts, "key", "left").groupBy("phrase", "length")
+        .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "key")).alias("rarest"))
+        .where(F.col("rarest.n") > 0).select("phrase", "length", "rarest.key", "rarest.offset")
+    )
+    start = F.col("pos") - F.col("offset")
+    candidates = (
+        seen.join(rarest, "key").where(start >= 0)
+        .groupBy("doc_id").agg(F.collect_set(F.struct(start.alias("start"), "length", "phrase")).alias("candidates"))
+    )
+    return (
+        docs.join(candidates, "doc_id")
+        .select("doc_id", words_of(F.col("text")).alias("words"), "candidates")
+        .select("doc_id", "words", F.explode("candidates").alias("c")).select("doc_id", "words", "c.*")
+        .where(F.col("start") + F.col("length") <= F.size("words"))
+        .where(_phrase(F.slice("words", F.col("start") + 1, F.col("length"))) == F.col("phrase"))
+        .select("doc_id", "start", "length", "phrase")
     )
-    ranked = shingles.join(counts, "key", "left").groupBy("phrase", "length").agg(
-        F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "key")).alias("rarest"))
-    return ranked.where(F.col("rarest.n") > 0).select("phrase", "length", "rarest.key", "rarest.offset")
 
 
 def window_matches(docs: DataFrame, phrases: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``(doc_id, start, length, phrase)``: every place where a document holds a window."""
-    documents = docs.select(F.col(doc_id).alias("doc_id"), words_of(F.col(text)).alias("words"))
+    documents = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     size = F.least("length", F.lit(shingle_words))
     sizes = sorted(r[0] for r in phrases.select(size).distinct().collect())  # at most shingle_words values
-
-    def matches(k: int) -> DataFrame:
-        prefix = _rarest_shingles(documents, phrases.where(size == k), k).checkpoint(eager=True)
-        start = F.col("pos") - F.col("offset")
-        return (
-            documents.select("doc_id", "words", F.posexplode(_shingle_keys("words", k)).alias("pos", "key"))
-            .join(broadcast_if_bounded(prefix), "key")
-            .where((start >= 0) & (start + F.col("length") <= F.size("words")))
-            .where(_phrase(F.slice("words", start + 1, F.col("length"))) == F.col("phrase"))
-            .select("doc_id", start.alias("start"), "length", "phrase")
-        )
-
     if not sizes:
         return documents.select("doc_id", F.lit(0).alias("start"), F.lit(0).alias("length"),
                                 F.lit("").alias("phrase")).where(F.lit(False))
-    return reduce(DataFrame.unionByName, [matches(k) for k in sizes])
+    return reduce(DataFrame.unionByName, [_matches_of_size(documents, phrases.where(size == k), k) for k in sizes])
 
 
 def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
