@@ -41,6 +41,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from callcost.llm.packing import pack, unpack
 from callcost.sources.tables import read_input
 
 # How byte-level BPE splits a text into words, for any text and, faster, for ASCII.
@@ -100,20 +101,8 @@ def _encode(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
     return pa.array(ids, pa.list_(pa.int32()))
 
 
-def _pack(batch: pa.RecordBatch | pa.Table) -> bytes:
-    out = pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-        stream.write(batch)
-    return out.getvalue().to_pybytes()
-
-
-def _unpack(column: pa.ChunkedArray) -> Iterator[pa.RecordBatch]:
-    for packed in column:
-        yield from pa.ipc.open_stream(packed.as_buffer())
-
-
 def _packed_row(block: int, batch: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([block]), pa.array([_pack(batch)], pa.binary())], ["block", "packed"])
+    return pa.RecordBatch.from_arrays([pa.array([block]), pa.array([pack(batch)], pa.binary())], ["block", "packed"])
 
 
 def _numbered_words(definition: str):
@@ -139,7 +128,7 @@ def _numbered_words(definition: str):
 def _asked_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, packed in zip(batch.column(0), batch.column(1)):
-            for words in _unpack([packed]):
+            for words in unpack([packed]):
                 if words.schema.names == ["word"]:
                     blocks = pa.array(np.full(len(words), block.as_py()))
                     yield pa.RecordBatch.from_arrays([blocks, words.column(0)], ["block", "word"])
@@ -154,7 +143,7 @@ def _answers(definition: str):
         blocks = rows["block"].take(order).to_numpy()
         answers = pa.table({"word": coded.dictionary.take(coded.indices).take(order), "ids": ids.take(coded.indices).take(order)})
         cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
-        packed = [_pack(answers.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])]
+        packed = [pack(answers.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])]
         yield pa.RecordBatch.from_arrays([pa.array(blocks[cuts[:-1]]), pa.array(packed, pa.binary())], ["block", "packed"])
 
     def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,9 +162,9 @@ def _answers(definition: str):
 def _placed_ids(definition: str, schema: pa.Schema):
     """Puts the ids of a block's words in the places of their numbers."""
     def place(block: pa.Table, answers: pa.Table) -> pa.Table:
-        batches = list(_unpack(block["packed"]))
+        batches = list(unpack(block["packed"]))
         words = pa.concat_arrays([b.column(0) for b in batches if b.schema.names == ["word"]] or [pa.array([], pa.string())])
-        known = pa.Table.from_batches(list(_unpack(answers["packed"])), pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())}))
+        known = pa.Table.from_batches(list(unpack(answers["packed"])), pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())}))
         at = pc.index_in(words, known["word"])
         ids = known["ids"].combine_chunks()
         if at.null_count:
