@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from callcost.llm.packing import pack, unpack
+from callcost.llm.packing import dealt_by, pack, unpack
 from callcost.sources.tables import read_input
 
 # How byte-level BPE splits a text into words, for any text and, faster, for ASCII.
@@ -194,11 +194,11 @@ def encode(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: s
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     result = rows.select("doc_id", F.array().cast("array<int>").alias("ids")).schema
     # Both uses of the blocks read the same shuffle, so every text is split once.
-    blocks = rows.mapInArrow(_numbered_words(definition), PACKED_SCHEMA).repartition("block")
+    blocks = dealt_by(rows.mapInArrow(_numbered_words(definition), PACKED_SCHEMA), "block")
     asked = blocks.mapInArrow(_asked_words, WORD_SCHEMA)
-    answers = asked.repartition("word").sortWithinPartitions("word").mapInArrow(_answers(definition), PACKED_SCHEMA)
+    answers = dealt_by(asked, "word").sortWithinPartitions("word").mapInArrow(_answers(definition), PACKED_SCHEMA)
     place = _placed_ids(definition, to_arrow_schema(result))
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(place, result)
+    return blocks.groupBy("block").cogroup(dealt_by(answers, "block").groupBy("block")).applyInArrow(place, result)
 
 
 @lru_cache(maxsize=2)

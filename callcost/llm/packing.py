@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def pack(batch: pa.RecordBatch | pa.Table) -> bytes:
@@ -17,3 +18,11 @@ def pack(batch: pa.RecordBatch | pa.Table) -> bytes:
 def unpack(column: Iterable[pa.BinaryScalar]) -> Iterator[pa.RecordBatch]:
     for packed in column:
         yield from pa.ipc.open_stream(packed.as_buffer())
+
+
+def dealt_by(rows: DataFrame, key: str) -> DataFrame:
+    """Rows shuffled by a key into as many tasks as the session says.
+
+    Adaptive execution would take packed rows for little work and put them into few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)

@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcost.config import scratch_path, unique_name
-from callcost.llm.packing import pack, unpack
+from callcost.llm.packing import dealt_by, pack, unpack
 from callcost.sources.tables import read_input
 
 LENGTH = 50
@@ -77,6 +77,17 @@ def _least(values: np.ndarray, span: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (span - width)], values[span - width:])
 
 
+def _found(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``values`` are in the sorted hashes ``among``: places in one and in the other."""
+    low = np.uint64((1 << 22) - 1)
+    marked = np.zeros(1 << 22, dtype=bool)
+    marked[among & low] = True
+    at = np.flatnonzero(marked[values & low])
+    place = np.minimum(np.searchsorted(among, values[at]), max(len(among) - 1, 0))
+    same = among[place] == values[at] if len(at) else np.zeros(0, dtype=bool)
+    return at[same], place[same]
+
+
 @dataclass
 class _Texts:
     """The texts of a block, one after the other, with the passages that lie within one text."""
@@ -190,14 +201,14 @@ class RepeatIndex:
             found = _first_holders(block.beginnings(), block.ids[block.owner])
             return pa.Table.from_batches([_by_bucket(key[0].as_py(), found, buckets)])
 
-        return texts.groupBy("block").applyInArrow(array, BUCKET_SCHEMA)
+        return dealt_by(texts, "block").groupBy("block").applyInArrow(array, BUCKET_SCHEMA)
 
     def _merged(self, arrays: DataFrame) -> DataFrame:
         def merge(key: tuple, rows: pa.Table) -> pa.Table:
             whole = _sorted_rows(rows["packed"]).combine_chunks()
             return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()), "packed": pa.array([pack(whole)], pa.binary())})
 
-        return arrays.groupBy("bucket").applyInArrow(merge, BUCKET_SCHEMA)
+        return dealt_by(arrays, "bucket").groupBy("bucket").applyInArrow(merge, BUCKET_SCHEMA)
 
     def _shared_beginnings(self, newest: int) -> DataFrame:
         """For each block, the beginnings that the new batch shares with another document."""
@@ -210,7 +221,8 @@ class RepeatIndex:
             new = np.maximum.reduceat(blocks, at) >= newest << 48
             return _to_blocks(table.select(["hash", "block"]).filter(pa.array((several & new)[run])))
 
-        return self._all(path for _, path in self.levels).groupBy("bucket").applyInArrow(scan, BLOCK_SCHEMA)
+        arrays = dealt_by(self._all(path for _, path in self.levels), "bucket")
+        return arrays.groupBy("bucket").applyInArrow(scan, BLOCK_SCHEMA)
 
     def _all(self, paths) -> DataFrame:
         return reduce(DataFrame.unionByName, [self.spark.read.parquet(p) for p in paths])
@@ -224,7 +236,7 @@ class RepeatIndex:
             if not wanted or not len(texts):
                 return pa.table({"bucket": pa.array([], pa.int32()), "packed": pa.array([], pa.binary())})
             block = _texts(texts["packed"], length)
-            at = np.isin(block.beginnings(), np.concatenate(wanted))
+            at, _ = _found(block.beginnings(), np.unique(np.concatenate(wanted)))
             found = _first_holders(block.passage[at], block.ids[block.owner[at]])
             return pa.Table.from_batches([_by_bucket(key[0].as_py(), found, buckets)])
 
@@ -237,8 +249,9 @@ class RepeatIndex:
             answer = pa.table({"hash": table["hash"], "first": least, "block": table["block"]})
             return _to_blocks(answer.filter(pa.array(later & new)))
 
-        met = self._all(self.texts).groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(passages, BUCKET_SCHEMA)
-        return met.groupBy("bucket").applyInArrow(repeats, BLOCK_SCHEMA)
+        texts, asked = dealt_by(self._all(self.texts), "block"), dealt_by(shared, "block")
+        met = texts.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(passages, BUCKET_SCHEMA)
+        return dealt_by(met, "bucket").groupBy("bucket").applyInArrow(repeats, BLOCK_SCHEMA)
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Index a batch of ``(doc_id, text)`` whose ids follow all earlier ones.
@@ -254,7 +267,8 @@ class RepeatIndex:
         def remove(block: pa.Table, repeated: pa.Table) -> pa.Table:
             return _without_repeats(_texts(block["packed"], length), list(unpack(repeated["packed"])))
 
-        kept = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(remove, RESULT_SCHEMA)
+        kept = dealt_by(texts, "block").groupBy("block").cogroup(dealt_by(answers, "block").groupBy("block")).applyInArrow(
+            remove, RESULT_SCHEMA)
         result = self.spark.read.parquet(self._stored(kept, "kept"))
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             size = 2 * self.levels[-1][0]
@@ -270,9 +284,8 @@ def _without_repeats(block: _Texts, repeated: list[pa.RecordBatch]) -> pa.Table:
         first = np.concatenate([b.column(1).to_numpy() for b in repeated])
         order = np.argsort(hashes)
         hashes, first = hashes[order], first[order]
-        at = np.minimum(np.searchsorted(hashes, block.passage), len(hashes) - 1)
-        later = (hashes[at] == block.passage) & (block.ids[block.owner] > first[at])
-        starts = block.starts[later]
+        at, place = _found(block.passage, hashes)
+        starts = block.starts[at[block.ids[block.owner[at]] > first[place]]]
         gone[starts] += 1
         gone -= np.bincount(starts + block.length, minlength=len(gone)).astype(np.int32)
     removed = np.cumsum(gone)[:-1] > 0
