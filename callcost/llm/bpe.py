@@ -106,7 +106,7 @@ def _packed_row(block: int, batch: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
 
 
 def _numbered_words(definition: str):
-    """Turns ``(doc_id, text)`` into packed ``(doc_id, numbers)`` and a packed ``(word)`` per block."""
+    """Turns ``(doc_id, text)`` into packed ``(doc_id, low, high)`` and a packed ``(word)`` per block."""
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         added = _tokenizer(definition)[1]
         block, held, numbers = TaskContext.get().partitionId() << 32, 0, _Numbers()
@@ -114,8 +114,9 @@ def _numbered_words(definition: str):
             lists = [split_words(t.as_py(), added) if t.is_valid else [] for t in batch.column(1)]
             flat = np.fromiter(map(numbers.__getitem__, chain.from_iterable(lists)), dtype=np.int32)
             offsets = pa.array(np.cumsum([0, *map(len, lists)]), pa.int32())
-            documents = [batch.column(0), pa.ListArray.from_arrays(offsets, pa.array(flat))]
-            yield _packed_row(block, pa.RecordBatch.from_arrays(documents, ["doc_id", "numbers"]))
+            # Halves of numbers compress better: the upper ones hardly vary.
+            halves = [pa.ListArray.from_arrays(offsets, pa.array(half.astype(np.uint16))) for half in (flat & 0xFFFF, flat >> 16)]
+            yield _packed_row(block, pa.RecordBatch.from_arrays([batch.column(0), *halves], ["doc_id", "low", "high"]))
             held += batch.nbytes
             if held > BLOCK_BYTES:
                 yield _packed_row(block, pa.table({"word": pa.array(numbers, pa.string())}))
@@ -176,9 +177,9 @@ def _placed_ids(definition: str, schema: pa.Schema):
         out = []
         for batch in batches:
             if batch.schema.names != ["word"]:
-                numbers = batch.column(1)
-                taken = ids.take(numbers.flatten())
-                offsets = taken.offsets.take(numbers.offsets)
+                low, high = (batch.column(k).flatten().to_numpy().astype(np.int32) for k in (1, 2))
+                taken = ids.take(pa.array(low + (high << 16)))
+                offsets = taken.offsets.take(batch.column(1).offsets)
                 tokens = pa.ListArray.from_arrays(offsets, taken.flatten())
                 out.append(pa.RecordBatch.from_arrays([batch.column(0), tokens.cast(schema.field(1).type)], schema=schema))
         return pa.Table.from_batches(out, schema)

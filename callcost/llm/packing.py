@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 def pack(batch: pa.RecordBatch | pa.Table) -> bytes:
     out = pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as stream:
         stream.write(batch)
     return out.getvalue().to_pybytes()
 

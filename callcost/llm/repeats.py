@@ -42,9 +42,9 @@ from callcost.sources.tables import read_input
 
 LENGTH = 50
 BEGINNING = 24
-BUCKETS = 256
+BUCKETS = 64
 BATCHES = 2
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 BASE = 0x9E3779B97F4A7C15
 BLOCK_SCHEMA = "block long, packed binary"
 BUCKET_SCHEMA = "bucket int, packed binary"
@@ -167,19 +167,27 @@ def _runs(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack_blocks(batch_number: int):
+    """Packs documents into blocks, one row each."""
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, held = (batch_number << 48) + (TaskContext.get().partitionId() << 24), 0
+        block, held, parts = (batch_number << 48) + (TaskContext.get().partitionId() << 24), 0, []
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([pack(part)], pa.binary())], ["block", "packed"])
-                held += part.get_total_buffer_size() * len(part) // max(len(batch), 1)
+            for at in range(len(batch)):
+                parts.append(batch.slice(at, 1))
+                held += len(batch.column(1)[at].as_buffer() or b"")
                 if held > BLOCK_BYTES:
-                    block, held = block + 1, 0
+                    yield _block_row(block, parts)
+                    block, held, parts = block + 1, 0, []
+        if parts:
+            yield _block_row(block, parts)
 
     return packed
 
 
+def _block_row(block: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    rows = pa.Table.from_batches(parts).combine_chunks()
+    return pa.RecordBatch.from_arrays([pa.array([block]), pa.array([pack(rows)], pa.binary())], ["block", "packed"])
+
+
 class RepeatIndex:
     """The levels of suffix arrays and the packed texts they point into, as tables under ``folder``."""
 
@@ -196,12 +204,14 @@ class RepeatIndex:
     def _arrays(self, texts: DataFrame) -> DataFrame:
         length, buckets = self.length, self.buckets
 
-        def array(key: tuple, rows: pa.Table) -> pa.Table:
-            block = _texts(rows["packed"], length)
-            found = _first_holders(block.beginnings(), block.ids[block.owner])
-            return pa.Table.from_batches([_by_bucket(key[0].as_py(), found, buckets)])
+        def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(len(batch)):
+                    block = _texts(batch.column(1).slice(at, 1), length)
+                    found = _first_holders(block.beginnings(), block.ids[block.owner])
+                    yield _by_bucket(batch.column(0)[at].as_py(), found, buckets)
 
-        return dealt_by(texts, "block").groupBy("block").applyInArrow(array, BUCKET_SCHEMA)
+        return texts.mapInArrow(arrays, BUCKET_SCHEMA)
 
     def _merged(self, arrays: DataFrame) -> DataFrame:
         def merge(key: tuple, rows: pa.Table) -> pa.Table:
@@ -267,9 +277,8 @@ class RepeatIndex:
         def remove(block: pa.Table, repeated: pa.Table) -> pa.Table:
             return _without_repeats(_texts(block["packed"], length), list(unpack(repeated["packed"])))
 
-        kept = dealt_by(texts, "block").groupBy("block").cogroup(dealt_by(answers, "block").groupBy("block")).applyInArrow(
+        result = dealt_by(texts, "block").groupBy("block").cogroup(dealt_by(answers, "block").groupBy("block")).applyInArrow(
             remove, RESULT_SCHEMA)
-        result = self.spark.read.parquet(self._stored(kept, "kept"))
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             size = 2 * self.levels[-1][0]
             merged = self._stored(self._merged(self._all(path for _, path in self.levels[-2:])), "level")
