@@ -31,10 +31,10 @@ def _hand_over(links: DataFrame) -> DataFrame:
 
 
 def _downward(links: DataFrame) -> DataFrame:
-    """Distinct links that point from the larger to the smaller node."""
+    """Links that point from the larger to the smaller node."""
     return links.where(F.col("u") != F.col("v")).select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
-    ).distinct()
+    )
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
     ``component`` is the smallest node reachable; a component's smallest node itself is listed
     too. Links from a node to itself and links with a null end are ignored.
     """
-    pairs = _downward(links.select(F.col(left).alias("u"), F.col(right).alias("v"))).checkpoint(eager=True)
+    pairs = _downward(links.select(F.col(left).alias("u"), F.col(right).alias("v"))).distinct().checkpoint(eager=True)
     seen = None
     while True:
         state = pairs.agg(
@@ -67,7 +67,7 @@ def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
         if state == seen or state[0] == 0:
             break
         seen = state
-        pairs = _small_star(_large_star(pairs)).checkpoint(eager=True)
+        pairs = _small_star(_large_star(pairs)).distinct().checkpoint(eager=True)
     roots = pairs.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 
