@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 date-time with seconds, optional fraction and a zone: Z or a numeric offset.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)$"
+# ISO-8601 date-time with optional seconds and fraction and a zone: Z or a numeric offset.
+ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 # A calendar date written at the start of a text, followed by the end, a 'T' or a space.
 DATE_PREFIX_PATTERN = r"^(\d{4}-\d{2}-\d{2})(?:[T ]|$)"
@@ -32,7 +32,8 @@ def parse_instant(col: str | Column) -> Column:
     session zone, and impossible dates or times give NULL instead of failing the job.
     """
     c = _c(col)
-    return F.when(c.rlike(ISO_INSTANT_PATTERN), c.try_cast("timestamp"))
+    with_seconds = F.regexp_replace(c, r"^(.{13}:\d{2})(?=[Z+-])", "$1:00")
+    return F.when(c.rlike(ISO_INSTANT_PATTERN), with_seconds.try_cast("timestamp"))
 
 
 def date_prefix(col: str | Column) -> Column:

@@ -36,6 +36,7 @@ def read_csv_as_text(spark: SparkSession, path: str, columns: list[str]) -> Data
     schema = StructType([StructField(c, StringType()) for c in columns])
     return (
         spark.read.options(**{k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"})
+        .option("multiLine", "true")
         .schema(schema)
         .csv(path)
     )

@@ -47,8 +47,8 @@ def merge_into(
     scratch_root(spark)
 
     def by_partition(df: DataFrame) -> DataFrame:
-        # One writer task per partition value: one file per partition instead of one per task.
-        return df.repartition(partition_by) if partition_by else df
+        # Few files per partition value; adaptive execution splits values with many rows.
+        return df.hint("rebalance", F.col(partition_by)) if partition_by else df
 
     if not table_exists(spark, table):
         append_table(by_partition(combine(updates)), table, fmt, partition_by=[partition_by] if partition_by else ())

@@ -16,5 +16,6 @@ def run_sql(spark: SparkSession, text: str, layers: Layers, args: dict[str, Any]
     statement runs against any deployment; values go through ``args`` as named parameter
     markers (``:name``), never by string formatting.
     """
-    statement = text.format(raw=f"`{layers.raw}`", silver=f"`{layers.silver}`", gold=f"`{layers.gold}`")
-    return spark.sql(statement, args or None)
+    for layer in ("raw", "silver", "gold"):
+        text = text.replace(f"{{{layer}}}", f"`{getattr(layers, layer)}`")
+    return spark.sql(text, args or None)

@@ -118,7 +118,7 @@ def booking_lead_time_by_channel(bookings: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("bookings"),
             F.count("lead_us").alias("usable"),
-            (F.sum("lead_us") / F.count("lead_us") / F.lit(MICROS_PER_HOUR)).alias("avg_lead_hours"),
+            (F.sum(F.col("lead_us").cast("decimal(20,0)")).cast("double") / F.count("lead_us") / F.lit(MICROS_PER_HOUR)).alias("avg_lead_hours"),
             (F.min("lead_us") / F.lit(MICROS_PER_HOUR)).alias("min_lead_hours"),
             (F.max("lead_us") / F.lit(MICROS_PER_HOUR)).alias("max_lead_hours"),
         )

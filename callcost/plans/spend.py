@@ -216,7 +216,12 @@ LATEST_PARTITION = "spend_month"
 
 
 def latest_spend_updates(spend_rows: DataFrame) -> DataFrame:
-    """Entries eligible for the latest-spend table, shaped as one-entry states."""
+    """Entries eligible for the latest-spend table, shaped as one-entry states.
+
+    Stored tables cannot tell an empty partition value from NULL, so entries with either kind of
+    date share a named partition.
+    """
+    month = F.substring("spend_date", 1, 7)
     return spend_rows.where(
         F.col("download_timestamp").isNotNull()
         & F.col("marketing_channel").isNotNull()
@@ -227,7 +232,7 @@ def latest_spend_updates(spend_rows: DataFrame) -> DataFrame:
         "download_timestamp",
         "source_file",
         F.array("daily_spend").alias("amounts"),
-        F.substring("spend_date", 1, 7).alias(LATEST_PARTITION),
+        F.when(month != "", month).otherwise("none").alias(LATEST_PARTITION),
     )
 
 
@@ -241,7 +246,7 @@ def combine_latest_spend(rows: DataFrame) -> DataFrame:
     order = F.struct("download_timestamp", "source_file", "daily_spend")
     merged = rows.groupBy(*LATEST_KEY, LATEST_PARTITION).agg(
         F.max_by(F.struct("daily_spend", "download_timestamp", "source_file"), order).alias("_w"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("amounts")))).alias("amounts"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("amounts")))).alias("amounts"),
     )
     return merged.select(
         *LATEST_KEY,

@@ -275,5 +275,5 @@ def webhook_arrival_lag(webhook_files: DataFrame) -> DataFrame:
         F.count(F.when(F.col("lag_us") > 86400 * second, F.lit(1))).alias("late_1d"),
         F.count(F.when(F.col("lag_us") < 0, F.lit(1))).alias("early"),
         (F.max("lag_us") / F.lit(float(second))).alias("max_lag_seconds"),
-        (F.sum("lag_us") / F.count(F.lit(1)) / F.lit(float(second))).alias("avg_lag_seconds"),
+        (F.sum(F.col("lag_us").cast("decimal(20,0)")).cast("double") / F.count(F.lit(1)) / F.lit(float(second))).alias("avg_lag_seconds"),
     )

@@ -13,27 +13,13 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from callcost.functions import folder_of, is_json_object, utc_date
 
-INDEX_DOCUMENT = StructType(
-    [
-        StructField(
-            "files",
-            ArrayType(
-                StructType(
-                    [
-                        StructField("name", StringType()),
-                        StructField("url", StringType()),
-                        StructField("last_modified", StringType()),
-                        StructField("fallback_generated", BooleanType()),
-                    ]
-                )
-            ),
-        )
-    ]
-)
+# Elements are parsed one by one, so one that is no object can't spoil the listing.
+INDEX_DOCUMENT = "files array<string>"
+INDEX_ENTRY = "name string, url string, last_modified string, fallback_generated boolean"
 
 # Days looked back by the date fallback, and the daily file name around the date.
 FALLBACK_DAYS = 7
@@ -64,8 +50,8 @@ def index_manifest(spend_index: DataFrame) -> DataFrame:
     """
     ok = classify_fetches(spend_index).where("ok")
     entries = ok.select(
-        "fetch_id", "account_id", "base_url", "fetched_at", F.explode("files").alias("f")
-    )
+        "fetch_id", "account_id", "base_url", "fetched_at", F.explode("files").alias("entry")
+    ).withColumn("f", F.from_json("entry", INDEX_ENTRY))
     return entries.select(
         "fetch_id",
         "account_id",

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # File-source options for landing folders: every file at any depth.
+# Spark's own limit of 7 days would leave late files out.
+ANY_AGE = "36500d"
+
 LANDING_OPTIONS = {"recursiveFileLookup": "true"}
 
 
@@ -34,22 +37,19 @@ def stream_raw_files(
     spark: SparkSession,
     root: str,
     max_files_per_trigger: int | None = None,
-    max_file_age: str | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> DataFrame:
     """Streaming read of a landing folder: each new file becomes one ``raw_json`` row.
 
     The file source remembers the files it has seen in the query checkpoint, so a restarted
-    query picks up only files that are new. The first batch takes every file present; later
-    batches ignore files older than ``max_file_age`` (Spark's default, 7 days, when None)
-    relative to the newest file seen, which is what lets the source forget old entries and
-    keep its memory bounded. ``wholetext`` is passed to ``text`` itself: set as an option, the
+    query picks up only files that are new. Files of any age are taken, however much
+    newer the newest one is. With billions of files, move processed ones away (``cleanSource``)
+    or set ``max_file_age`` to let the source forget, and ignore, files older than that. ``wholetext`` is passed to ``text`` itself: set as an option, the
     method's default would split files into lines.
     """
-    reader = spark.readStream.options(**LANDING_OPTIONS)
+    reader = spark.readStream.options(**LANDING_OPTIONS).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
     df = reader.text(root, wholetext=True)
     return df.select(
         F.col("value").alias("raw_json"),
