@@ -11,11 +11,15 @@ Every byte of a document goes that lies in a passage of ``length`` bytes which a
    batches leave at most log2(n) + 1 levels and each suffix is rewritten log2(n) times.
 
 The arrays are sparse. Of the 27 beginnings of 24 bytes inside a passage of 50, the one with the
-smallest hash stands for it, so equal passages always have equal representatives, and an array
-holds about one suffix in 14. Suffixes are ordered by the hash of their beginning, which puts
-equal ones together, and dealt out over ``buckets`` by it. A block of documents lists a beginning
-once however often it occurs, so the most common passage is as many entries as there are blocks.
-Passages are compared by a 64-bit hash of all their bytes.
+smallest hash stands for it. Neighbouring passages mostly have the same one, so a text is a row of
+runs: up to 27 passages in a row with one beginning, about one run in 14 bytes. Equal passages
+always lie in runs of the same beginning. An array lists the hashes of the beginnings in order,
+dealt out over ``buckets``, and a block of documents lists a beginning at most twice however often
+it occurs: once, and once more if several of its documents have it.
+
+Only the texts of runs whose beginning another document has are compared, each different text once
+a block; what comes back to a block is one bit for each passage of such a run. Passages are compared
+by a 64-bit hash of all their bytes.
 
 Choose ``buckets`` so that a bucket fits a task: about one for every 100 MB of text the index will
 ever hold. Everything else is bounded by the blocks, of some megabytes of text each.
@@ -32,6 +36,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +53,7 @@ BLOCK_BYTES = 4 << 20
 BASE = 0x9E3779B97F4A7C15
 BLOCK_SCHEMA = "block long, packed binary"
 BUCKET_SCHEMA = "bucket int, packed binary"
+RUN_SCHEMA = "bucket int, block long, packed binary"
 RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: long, length: long>>, kept binary"
 
 
@@ -88,6 +94,12 @@ def _found(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at[same], place[same]
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Hashes spread evenly again: the least of several are mostly small."""
+    values = values * np.uint64(BASE)
+    return values ^ (values >> np.uint64(32))
+
+
 @dataclass
 class _Texts:
     """The texts of a block, one after the other, with the passages that lie within one text."""
@@ -107,62 +119,108 @@ class _Texts:
         self.starts = np.arange(len(self.owner)) - np.repeat(first - self.offsets[:-1], room)
         self.passage = _rolling_hash(self.data, self.length)[self.starts] if len(self.starts) else self.starts.astype(np.uint64)
 
-    def beginnings(self) -> np.ndarray:
-        """What stands for the passage at each start."""
-        if not len(self.starts):
-            return self.passage
-        return _least(_rolling_hash(self.data, BEGINNING), self.length - BEGINNING + 1)[self.starts]
+
+class _Runs:
+    """The passages of a block in runs that share a beginning.
+
+    ``run`` and ``place`` say where each passage is. For each run there are the place of its first
+    passage, its number of passages, the id of its document, the hash of its beginning and that
+    of its whole text.
+    """
+
+    def __init__(self, texts: _Texts):
+        span = texts.length - BEGINNING + 1
+        every = np.arange(len(texts.starts))
+        least = _least(_rolling_hash(texts.data, BEGINNING), span)[texts.starts] if len(every) else texts.passage
+        turn = np.ones(len(every), dtype=bool)
+        turn[1:] = (least[1:] != least[:-1]) | (texts.owner[1:] != texts.owner[:-1])
+        since = every - np.maximum.accumulate(np.where(turn, every, 0))
+        new = since % span == 0
+        self.run, self.place = np.cumsum(new) - 1, since % span
+        self.first = np.flatnonzero(new)
+        self.size = np.diff(np.append(self.first, len(every)))
+        self.owner = texts.owner[self.first]
+        self.ids = texts.ids[self.owner]
+        self.beginning = _mixed(least[self.first])
+        ends = texts.passage[self.first + self.size - 1]
+        self.whole = _mixed(_mixed(texts.passage[self.first]) + ends + self.size.astype(np.uint64))
+
+    def earliest(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each different text of a run, a run that has it first by id; and which text each run has."""
+        order = np.lexsort((self.ids, self.whole))
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = self.whole[order[1:]] != self.whole[order[:-1]]
+        which = np.empty(len(order), dtype=np.int64)
+        which[order] = np.cumsum(new) - 1
+        return order[new], which
 
 
 def _texts(packed: pa.ChunkedArray, length: int) -> _Texts:
     batches = list(unpack(packed))
-    texts = pa.concat_arrays([b.column(1).cast(pa.large_binary()) for b in batches] or [pa.array([], pa.large_binary())])
-    sizes = np.array([len(t.as_buffer()) if t.is_valid else 0 for t in texts], dtype=np.int64)
-    data = np.frombuffer(b"".join(t.as_buffer() for t in texts if t.is_valid), dtype=np.uint8)
+    texts = pa.concat_arrays([b.column(1).cast(pa.large_binary()).fill_null(b"") for b in batches] or [pa.array([], pa.large_binary())])
+    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+    offsets = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    start = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset] if len(texts) else 0
+    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[start:start + offsets[-1]]
     ids = np.concatenate([b.column(0).to_numpy() for b in batches] or [np.array([], dtype=np.int64)])
-    return _Texts(ids, data, np.concatenate(([0], np.cumsum(sizes))), length)
+    return _Texts(ids, data, offsets, length)
+
+
+def _run_texts(texts: _Texts, runs: _Runs, at: np.ndarray) -> pa.Table:
+    """``(doc_id, text)`` of the runs ``at``."""
+    widest = 2 * texts.length - BEGINNING
+    padded = np.concatenate((texts.data, np.zeros(widest, dtype=np.uint8)))
+    sizes = runs.size[at] + texts.length - 1
+    windows = np.lib.stride_tricks.sliding_window_view(padded, widest)[texts.starts[runs.first[at]]]
+    data = windows[np.arange(widest) < sizes[:, None]]
+    offsets = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return pa.table({"doc_id": runs.ids[at], "text": column})
 
 
-def _first_holders(hashes: np.ndarray, ids: np.ndarray) -> pa.Table:
-    """``(hash, first, several)``: each hash once, its smallest id, and whether it has more than one."""
-    new = np.ones(len(hashes), dtype=bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (ids[1:] != ids[:-1])
-    hashes, ids = hashes[new], ids[new]
-    order = np.lexsort((ids, hashes))
-    hashes, ids = hashes[order], ids[order]
-    at = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))) if len(hashes) else np.array([], dtype=int)
-    ends = np.concatenate((at[1:], [len(hashes)])) - 1 if len(at) else at
-    return pa.table({"hash": hashes[at], "first": ids[at], "several": ids[at] != ids[ends]})
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
 
 
-def _by_bucket(block: int, table: pa.Table, buckets: int) -> pa.RecordBatch:
-    """A table sorted by hash, cut into buckets."""
-    table = table.append_column("block", pa.array(np.full(len(table), block)))
-    edges = np.array([(k << 64) // buckets for k in range(1, buckets)], dtype=np.uint64)
-    cuts = [0, *np.searchsorted(table["hash"].to_numpy(), edges).tolist(), len(table)]
-    used = [k for k in range(buckets) if cuts[k] < cuts[k + 1]]
-    rows = [pack(table.slice(cuts[k], cuts[k + 1] - cuts[k])) for k in used]
-    return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(rows, pa.binary())], ["bucket", "packed"])
+def _packed_by(key: str, keys: np.ndarray, table: pa.Table, **same: int) -> pa.Table:
+    """Rows packed for each key; ``keys`` are in order. ``same`` are further columns with one value."""
+    cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)] if len(keys) else [0]
+    rows = [pack(table.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])]
+    further = {name: np.full(len(rows), value, dtype=np.int64) for name, value in same.items()}
+    return pa.table({key: keys[cuts[:-1]], **further, "packed": pa.array(rows, pa.binary())})
 
 
-def _sorted_rows(packed: pa.ChunkedArray) -> pa.Table | None:
+def _suffix_array(block: int, runs: _Runs, buckets: int) -> pa.Table:
+    """The beginnings of a block in order, twice if several documents have one."""
+    order = np.argsort(runs.beginning, kind="stable")
+    hashes, owner = runs.beginning[order], runs.owner[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    hashes = hashes[new]
+    third = np.zeros(len(hashes), dtype=bool)
+    third[2:] = hashes[2:] == hashes[:-2]
+    hashes = hashes[~third]
+    rows = pa.table({"hash": hashes.astype(np.uint32), "block": np.full(len(hashes), block)})
+    return _packed_by("bucket", _bucket_of(hashes, buckets), rows)
+
+
+def _in_order(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and blocks of some suffix arrays, merged."""
     batches = list(unpack(packed))
-    return pa.Table.from_batches(batches).sort_by([("hash", "ascending"), ("first", "ascending")]) if batches else None
+    hashes, blocks = (np.concatenate([b.column(k).to_numpy() for b in batches]) for k in (0, 1))
+    order = np.argsort(hashes, kind="stable")
+    return hashes[order], blocks[order]
 
 
-def _to_blocks(table: pa.Table) -> pa.Table:
-    """Rows with a ``block`` column, packed for each block."""
-    table = table.sort_by("block")
-    blocks = table["block"].to_numpy()
-    cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)] if len(blocks) else [0]
-    rows = [pack(table.slice(a, b - a).drop_columns("block")) for a, b in zip(cuts, cuts[1:])]
-    return pa.table({"block": pa.array(blocks[cuts[:-1]], pa.int64()), "packed": pa.array(rows, pa.binary())})
+def _for_blocks(blocks: np.ndarray, table: pa.Table) -> pa.Table:
+    order = np.argsort(blocks, kind="stable")
+    return _packed_by("block", blocks[order], table.take(pa.array(order)))
 
 
-def _runs(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """For rows sorted by hash: the number of each row's run, and where the runs start."""
-    hashes = table["hash"].to_numpy()
-    new = np.concatenate(([True], hashes[1:] != hashes[:-1]))
+def _runs_of_equal(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For values in order: the number of each one's run, and where the runs start."""
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = values[1:] != values[:-1]
     return np.cumsum(new) - 1, np.flatnonzero(new)
 
 
@@ -194,7 +252,7 @@ class RepeatIndex:
     def __init__(self, spark: SparkSession, folder: str, length: int = LENGTH, buckets: int = BUCKETS):
         self.spark, self.folder, self.length, self.buckets = spark, folder, length, buckets
         self.levels: list[tuple[int, str]] = []
-        self.texts: list[str] = []
+        self.texts: list[DataFrame] = []
 
     def _stored(self, rows: DataFrame, kind: str) -> str:
         path = f"{self.folder}/{unique_name(kind)}"
@@ -207,61 +265,69 @@ class RepeatIndex:
         def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for at in range(len(batch)):
-                    block = _texts(batch.column(1).slice(at, 1), length)
-                    found = _first_holders(block.beginnings(), block.ids[block.owner])
-                    yield _by_bucket(batch.column(0)[at].as_py(), found, buckets)
+                    runs = _Runs(_texts(batch.column(1).slice(at, 1), length))
+                    yield from _suffix_array(batch.column(0)[at].as_py(), runs, buckets).to_batches()
 
         return texts.mapInArrow(arrays, BUCKET_SCHEMA)
 
     def _merged(self, arrays: DataFrame) -> DataFrame:
         def merge(key: tuple, rows: pa.Table) -> pa.Table:
-            whole = _sorted_rows(rows["packed"]).combine_chunks()
-            return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()), "packed": pa.array([pack(whole)], pa.binary())})
+            hashes, blocks = _in_order(rows["packed"])
+            whole = pack(pa.table({"hash": hashes, "block": blocks}))
+            return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()), "packed": pa.array([whole], pa.binary())})
 
         return dealt_by(arrays, "bucket").groupBy("bucket").applyInArrow(merge, BUCKET_SCHEMA)
 
     def _shared_beginnings(self, newest: int) -> DataFrame:
         """For each block, the beginnings that the new batch shares with another document."""
-        def scan(rows: pa.Table) -> pa.Table:
-            table = _sorted_rows(rows["packed"])
-            run, at = _runs(table)
-            first, blocks = table["first"].to_numpy(), table["block"].to_numpy()
-            several = np.logical_or.reduceat(table["several"].to_numpy(), at) | (
-                np.maximum.reduceat(first, at) != np.minimum.reduceat(first, at))
-            new = np.maximum.reduceat(blocks, at) >= newest << 48
-            return _to_blocks(table.select(["hash", "block"]).filter(pa.array((several & new)[run])))
-
-        arrays = dealt_by(self._all(path for _, path in self.levels), "bucket")
+        def scan(key: tuple, rows: pa.Table) -> pa.Table:
+            hashes, blocks = _in_order(rows["packed"])
+            run, at = _runs_of_equal(hashes)
+            several = np.diff(np.append(at, len(hashes))) > 1
+            shared = (several & (np.maximum.reduceat(blocks, at) >= newest << 48))[run]
+            shared[1:] &= (hashes[1:] != hashes[:-1]) | (blocks[1:] != blocks[:-1])
+            bucket = np.full(int(shared.sum()), key[0].as_py(), dtype=np.int32)
+            return _for_blocks(blocks[shared], pa.table({"hash": hashes[shared], "bucket": bucket}))
+
+        arrays = dealt_by(reduce(DataFrame.unionByName, [self.spark.read.parquet(path) for _, path in self.levels]), "bucket")
         return arrays.groupBy("bucket").applyInArrow(scan, BLOCK_SCHEMA)
 
-    def _all(self, paths) -> DataFrame:
-        return reduce(DataFrame.unionByName, [self.spark.read.parquet(p) for p in paths])
-
     def _repeated_passages(self, shared: DataFrame, newest: int) -> DataFrame:
-        """For each new block, its passages that another document has, and the first to have them."""
+        """For each new block, the texts of runs with passages that a smaller id has, and which they are."""
         length, buckets = self.length, self.buckets
 
-        def passages(key: tuple, texts: pa.Table, asked: pa.Table) -> pa.Table:
-            wanted = [b.column(0).to_numpy() for b in unpack(asked["packed"])]
+        def run_texts(key: tuple, texts: pa.Table, asked: pa.Table) -> pa.Table:
+            wanted = [_code(b.column(1).to_numpy(), b.column(0).to_numpy()) for b in unpack(asked["packed"])]
             if not wanted or not len(texts):
-                return pa.table({"bucket": pa.array([], pa.int32()), "packed": pa.array([], pa.binary())})
+                return pa.table({"bucket": pa.array([], pa.int32()), "block": pa.array([], pa.int64()), "packed": pa.array([], pa.binary())})
             block = _texts(texts["packed"], length)
-            at, _ = _found(block.beginnings(), np.unique(np.concatenate(wanted)))
-            found = _first_holders(block.passage[at], block.ids[block.owner[at]])
-            return pa.Table.from_batches([_by_bucket(key[0].as_py(), found, buckets)])
+            runs = _Runs(block)
+            first, _ = runs.earliest()
+            bucket = _bucket_of(runs.beginning[first], buckets)
+            at, _ = _found(_code(bucket, runs.beginning[first].astype(np.uint32)), np.unique(np.concatenate(wanted)))
+            at = at[np.lexsort((first[at], bucket[at]))]
+            return _packed_by("bucket", bucket[at], _run_texts(block, runs, first[at]), block=key[0].as_py())
 
         def repeats(rows: pa.Table) -> pa.Table:
-            table = _sorted_rows(rows["packed"])
-            run, at = _runs(table)
-            least = np.minimum.reduceat(table["first"].to_numpy(), at)[run]
-            later = table["several"].to_numpy() | (table["first"].to_numpy() > least)
-            new = table["block"].to_numpy() >= newest << 48
-            answer = pa.table({"hash": table["hash"], "first": least, "block": table["block"]})
-            return _to_blocks(answer.filter(pa.array(later & new)))
-
-        texts, asked = dealt_by(self._all(self.texts), "block"), dealt_by(shared, "block")
-        met = texts.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(passages, BUCKET_SCHEMA)
-        return dealt_by(met, "bucket").groupBy("bucket").applyInArrow(repeats, BLOCK_SCHEMA)
+            counts = [sum(len(b) for b in unpack([packed])) for packed in rows["packed"]]
+            blocks = np.repeat(rows["block"].to_numpy(), counts)
+            texts = _texts(rows["packed"], length)
+            order = np.argsort(texts.passage)
+            ids = texts.ids[texts.owner]
+            run, at = _runs_of_equal(texts.passage[order])
+            earlier = np.empty(len(order), dtype=bool)
+            earlier[order] = np.minimum.reduceat(ids[order], at)[run] < ids[order]
+            _, first = _runs_of_equal(texts.owner)
+            sizes = np.diff(np.append(first, len(order)))
+            place = np.arange(len(order)) - np.repeat(first, sizes)
+            gone = np.bitwise_or.reduceat(earlier.astype(np.uint64) << place.astype(np.uint64), first)
+            whole = _mixed(_mixed(texts.passage[first]) + texts.passage[first + sizes - 1] + sizes.astype(np.uint64))
+            told = (gone > 0) & (blocks >= newest << 48)
+            return _for_blocks(blocks[told], pa.table({"whole": whole[told], "gone": gone[told]}))
+
+        asked = dealt_by(shared, "block").groupBy("block")
+        met = [dealt_by(texts, "block").groupBy("block").cogroup(asked).applyInArrow(run_texts, RUN_SCHEMA) for texts in self.texts]
+        return dealt_by(reduce(DataFrame.unionByName, met), "bucket").groupBy("bucket").applyInArrow(repeats, BLOCK_SCHEMA)
 
     def add(self, docs: DataFrame) -> DataFrame:
         """Index a batch of ``(doc_id, text)`` whose ids follow all earlier ones.
@@ -269,9 +335,10 @@ class RepeatIndex:
         Returns ``(doc_id, n_bytes, spans, kept)``: the removed spans and the bytes that are left.
         """
         length, newest = self.length, len(self.texts)
-        self.texts.append(self._stored(docs.select("doc_id", "text").mapInArrow(_pack_blocks(newest), BLOCK_SCHEMA), "texts"))
-        texts = self.spark.read.parquet(self.texts[-1])
-        self.levels.append((1, self._stored(self._merged(self._arrays(texts)), "level")))
+        stored = self._stored(docs.select("doc_id", "text").mapInArrow(_pack_blocks(newest), BLOCK_SCHEMA), "texts")
+        texts = self.spark.read.parquet(stored)
+        self.texts.append(texts)
+        self.levels.append((1, self._stored(self._arrays(texts), "level")))
         answers = self._repeated_passages(self._shared_beginnings(newest), newest)
 
         def remove(block: pa.Table, repeated: pa.Table) -> pa.Table:
@@ -280,24 +347,30 @@ class RepeatIndex:
         result = dealt_by(texts, "block").groupBy("block").cogroup(dealt_by(answers, "block").groupBy("block")).applyInArrow(
             remove, RESULT_SCHEMA)
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
-            size = 2 * self.levels[-1][0]
-            merged = self._stored(self._merged(self._all(path for _, path in self.levels[-2:])), "level")
-            self.levels[-2:] = [(size, merged)]
+            pair = [self.spark.read.parquet(path) for _, path in self.levels[-2:]]
+            self.levels[-2:] = [(2 * self.levels[-1][0], self._stored(self._merged(pair[0].unionByName(pair[1])), "level"))]
         return result
 
 
+def _code(bucket: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return bucket.astype(np.uint64) << np.uint64(32) | hashes
+
+
 def _without_repeats(block: _Texts, repeated: list[pa.RecordBatch]) -> pa.Table:
-    gone = np.zeros(len(block.data) + 1, dtype=np.int32)
+    runs = _Runs(block)
+    first, which = runs.earliest()
+    gone = np.where(runs.ids > runs.ids[first][which], ~np.uint64(0), np.uint64(0))
     if repeated:
-        hashes = np.concatenate([b.column(0).to_numpy() for b in repeated])
-        first = np.concatenate([b.column(1).to_numpy() for b in repeated])
-        order = np.argsort(hashes)
-        hashes, first = hashes[order], first[order]
-        at, place = _found(block.passage, hashes)
-        starts = block.starts[at[block.ids[block.owner[at]] > first[place]]]
-        gone[starts] += 1
-        gone -= np.bincount(starts + block.length, minlength=len(gone)).astype(np.int32)
-    removed = np.cumsum(gone)[:-1] > 0
+        told, bits = (np.concatenate([b.column(k).to_numpy() for b in repeated]) for k in (0, 1))
+        # A text of a run has one beginning, so one bucket has answered for it.
+        order = np.argsort(told)
+        at, place = _found(runs.whole, told[order])
+        gone[at] |= bits[order][place]
+    starts = block.starts[(gone[runs.run] >> runs.place.astype(np.uint64) & np.uint64(1)).astype(bool)]
+    depth = np.zeros(len(block.data) + 1, dtype=np.int32)
+    depth[starts] += 1
+    depth -= np.bincount(starts + block.length, minlength=len(depth)).astype(np.int32)
+    removed = np.cumsum(depth)[:-1] > 0
     rows = []
     for doc_id, a, b in zip(block.ids.tolist(), block.offsets[:-1].tolist(), block.offsets[1:].tolist()):
         part = removed[a:b]
