@@ -51,36 +51,53 @@ BUCKETS = 64
 BATCHES = 2
 BLOCK_BYTES = 4 << 20
 BASE = 0x9E3779B97F4A7C15
+SLICE = 1 << 15
 BLOCK_SCHEMA = "block long, packed binary"
 BUCKET_SCHEMA = "bucket int, packed binary"
 RUN_SCHEMA = "bucket int, block long, packed binary"
 RESULT_SCHEMA = "doc_id long, n_bytes long, spans array<struct<start: long, length: long>>, kept binary"
 
 
-def _rolling_hash(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes from every position on, by doubling."""
-    power, width, part = BASE, 1, data.astype(np.uint64) + np.uint64(1)
-    out, done = None, 0
-    while True:
-        if length & width:
-            shifted = part[done:]
-            out = shifted if out is None else out[:len(shifted)] * np.uint64(power) + shifted[:len(out)]
-            done += width
-        if done == length:
-            break
-        part = part[:-width] * np.uint64(power) + part[width:] if len(part) > width else part[:0]
-        power, width = power * power & (1 << 64) - 1, 2 * width
-    mixed = (out ^ (out >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return mixed ^ (mixed >> np.uint64(29))
+def _rolling_hashes(data: np.ndarray, *lengths: int) -> list[np.ndarray]:
+    """For each length, a 64-bit hash of so many bytes from every position on.
+
+    The bytes are digits of a number in base ``BASE``; a difference of two sums up to a position,
+    shifted back to the first digit, is the number that the bytes between them make. Slices keep the
+    numbers in the processor's cache.
+    """
+    out = [np.empty(max(len(data) - length + 1, 0), dtype=np.uint64) for length in lengths]
+    forth, back = _powers(BASE, SLICE + max(lengths)), _powers(pow(BASE, -1, 1 << 64), SLICE)
+    for at in range(0, len(data), SLICE):
+        digits = data[at:at + SLICE + max(lengths) - 1].astype(np.uint64)
+        digits += np.uint64(1)
+        digits *= forth[:len(digits)]
+        sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(digits)))
+        for length, hashes in zip(lengths, out):
+            part = hashes[at:at + SLICE]
+            np.subtract(sums[length:length + len(part)], sums[:len(part)], out=part)
+            part *= back[:len(part)]
+            part ^= part >> np.uint64(32)
+            part *= np.uint64(0xD6E8FEB86659FD93)
+            part ^= part >> np.uint64(29)
+    return out
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base, dtype=np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers, out=powers)
 
 
 def _least(values: np.ndarray, span: int) -> np.ndarray:
     """The least of the ``span`` values from every position on."""
-    width = 1
-    while 2 * width <= span:
-        values = np.minimum(values[:-width], values[width:])
-        width *= 2
-    return np.minimum(values[:len(values) - (span - width)], values[span - width:])
+    out = np.empty(len(values) - span + 1, dtype=values.dtype)
+    for at in range(0, len(out), SLICE):
+        part, width = values[at:at + SLICE + span - 1], 1
+        while 2 * width <= span:
+            part = np.minimum(part[:-width], part[width:])
+            width *= 2
+        np.minimum(part[:len(part) - (span - width)], part[span - width:], out=out[at:at + SLICE])
+    return out
 
 
 def _found(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,34 +128,45 @@ class _Texts:
     starts: np.ndarray = field(init=False)
     owner: np.ndarray = field(init=False)
     passage: np.ndarray = field(init=False)
+    beginning: np.ndarray = field(init=False)
 
     def __post_init__(self) -> None:
         room = np.maximum(np.diff(self.offsets) - self.length + 1, 0)
         self.owner = np.repeat(np.arange(len(self.ids)), room)
         first = np.cumsum(room) - room
         self.starts = np.arange(len(self.owner)) - np.repeat(first - self.offsets[:-1], room)
-        self.passage = _rolling_hash(self.data, self.length)[self.starts] if len(self.starts) else self.starts.astype(np.uint64)
+        self.passage = self.beginning = self.starts.astype(np.uint64)
+        if len(self.starts):
+            passage, beginning = _rolling_hashes(self.data, self.length, BEGINNING)
+            self.passage = passage[self.starts]
+            self.beginning = _least(beginning, self.length - BEGINNING + 1)[self.starts]
+
+
+def _places(new: np.ndarray) -> np.ndarray:
+    """How far each element is from the last one marked as new."""
+    first = np.flatnonzero(new)
+    return np.arange(len(new)) - np.repeat(first, np.diff(np.append(first, len(new))))
 
 
 class _Runs:
     """The passages of a block in runs that share a beginning.
 
-    ``run`` and ``place`` say where each passage is. For each run there are the place of its first
+    ``run`` and ``place`` say where each passage is: in which run, and how far from its start. For each run there are the place of its first
     passage, its number of passages, the id of its document, the hash of its beginning and that
     of its whole text.
     """
 
     def __init__(self, texts: _Texts):
-        span = texts.length - BEGINNING + 1
-        every = np.arange(len(texts.starts))
-        least = _least(_rolling_hash(texts.data, BEGINNING), span)[texts.starts] if len(every) else texts.passage
-        turn = np.ones(len(every), dtype=bool)
-        turn[1:] = (least[1:] != least[:-1]) | (texts.owner[1:] != texts.owner[:-1])
-        since = every - np.maximum.accumulate(np.where(turn, every, 0))
-        new = since % span == 0
-        self.run, self.place = np.cumsum(new) - 1, since % span
+        span, least, count = texts.length - BEGINNING + 1, texts.beginning, len(texts.starts)
+        new = np.ones(count, dtype=bool)
+        new[1:] = (least[1:] != least[:-1]) | (texts.owner[1:] != texts.owner[:-1])
+        place = _places(new)
+        far = np.flatnonzero(place >= span)  # one beginning over and over, as in a line of dashes
+        new[far[place[far] % span == 0]] = True
+        self.place = _places(new) if len(far) else place
         self.first = np.flatnonzero(new)
-        self.size = np.diff(np.append(self.first, len(every)))
+        self.size = np.diff(np.append(self.first, count))
+        self.run = np.repeat(np.arange(len(self.first)), self.size)
         self.owner = texts.owner[self.first]
         self.ids = texts.ids[self.owner]
         self.beginning = _mixed(least[self.first])
