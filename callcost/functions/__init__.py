@@ -11,7 +11,7 @@ from callcost.functions.instants import (
     utc_hour,
     week_start,
 )
-from callcost.functions.json_paths import is_json_object, json_path, webhook_field, webhook_fields
+from callcost.functions.json_paths import is_json, is_json_object, json_path, webhook_field, webhook_fields
 from callcost.functions.text import (
     email_domain,
     folder_of,
@@ -30,6 +30,7 @@ __all__ = [
     "folder_of",
     "hours_between",
     "is_blank",
+    "is_json",
     "is_json_object",
     "iso_date",
     "iso_weekday",

@@ -1,5 +1,8 @@
 """JSON path extraction as column expressions.
 
+A text counts as JSON only if it is exactly one value in standard notation (``is_json``): Spark's
+own readers also take single quotes, raw line breaks in strings and text after the value.
+
 ``get_json_object`` defines the semantics of every booking field: strings come back unquoted,
 other scalars, objects and arrays as compact JSON text, a repeated key resolves to its first
 occurrence, and text that does not parse gives NULL. It re-parses the document for every
@@ -65,16 +68,32 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+# Parser options for standard JSON: no single quotes, no NaN or Infinity as numbers.
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+
+
+def is_json(col: str | Column) -> Column:
+    """True when the text is exactly one JSON value; NULL for a NULL text.
+
+    The parser ignores what follows a value, so the text is read inside an array and inside an
+    object: no text that closes one early, or adds members to it, also fits the other.
+    """
+    c = _c(col)
+    in_array = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", STANDARD_JSON)
+    in_object = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), "map<string,string>", STANDARD_JSON)
+    return F.when(c.isNotNull(), in_array.isNotNull() & in_object.isNotNull())
+
+
 def json_path(col: str | Column, path: str) -> Column:
     """Value at ``path`` as text; NULL when absent, JSON null, or the text is not JSON."""
-    return F.get_json_object(_c(col), path)
+    return F.when(is_json(col), F.get_json_object(_c(col), path))
 
 
 def parse_webhook(col: str | Column = "raw_json") -> Column:
     """One parse of a webhook document: ``struct(strict, doc)``."""
     raw = _c(col)
     return F.struct(
-        F.try_parse_json(raw).isNotNull().alias("strict"),
+        (F.try_parse_json(raw).isNotNull() & is_json(raw)).alias("strict"),
         F.from_json(raw, WEBHOOK_DOCUMENT).alias("doc"),
     )
 
@@ -92,7 +111,7 @@ def with_parsed_webhook(df: DataFrame, col: str = "raw_json") -> DataFrame:
 def _from_struct(path: str, parsed: str) -> Column:
     if path == _FIRST_ANSWER:
         first = F.try_element_at(F.col(f"{parsed}.doc.payload.questions_and_answers"), F.lit(1))
-        return json_path(first, "$.answer")
+        return F.get_json_object(first, "$.answer")
     return F.col(f"{parsed}.doc." + path.removeprefix("$."))
 
 
@@ -122,4 +141,4 @@ def webhook_fields(
 
 def is_json_object(col: str | Column) -> Column:
     """True when the text is a JSON object (its keys can be listed), False otherwise."""
-    return F.json_object_keys(_c(col)).isNotNull()
+    return F.json_object_keys(_c(col)).isNotNull() & is_json(col)

@@ -50,7 +50,8 @@ def net_bookings_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cancellation_rate_by_channel_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bk.cancellation_rate_by_channel_week(bookings(spark, tables_dir), _cancellations(spark, tables_dir))
+    return bk.cancellation_rate_by_channel_week(
+        bookings(spark, tables_dir), wh.canceled_invitees(raw_webhooks(spark, tables_dir)))
 
 
 def booking_lead_time_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,16 +101,14 @@ def invitee_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
 def cancellation_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on bookings before the cutoff and score the rest (redeliveries removed)."""
     kept = bk.first_deliveries(bookings(spark, tables_dir, with_landing_time=True))
-    canceled = _cancellations(spark, tables_dir).select("invitee_uri")
-    return models.cancellation_propensity(kept, canceled)
+    return models.cancellation_propensity(kept, wh.canceled_invitees(raw_webhooks(spark, tables_dir)))
 
 
 def invitee_current_state(spark: SparkSession, tables_dir: str, batches: int = 2) -> DataFrame:
     """Merge the landed files into the invitee state table in landing-time batches.
 
     The files are split into ``batches`` consecutive ranges of landing time (bounds from an
-    approximate quantile, not a sort) and merged one range at a time; the last range is merged
-    a second time to show that a rerun changes nothing.
+    approximate quantile, not a sort) and merged one range at a time.
     """
     layers = Layers.isolated(spark, "invitees")
     table = f"{layers.silver}.invitee_current_state"
@@ -118,17 +117,13 @@ def invitee_current_state(spark: SparkSession, tables_dir: str, batches: int = 2
     probs = [i / batches for i in range(1, batches)]
     bounds = files.approxQuantile("_t", probs, 0.001) if probs else []
     edges = [None, *bounds, None]
-    last = None
     for lo, hi in zip(edges[:-1], edges[1:]):
         cond = F.lit(True)
         if lo is not None:
             cond = cond & (F.col("_t") > F.lit(lo))
         if hi is not None:
             cond = cond & (F.col("_t") <= F.lit(hi))
-        last = files.where(cond).drop("_t")
-        st.merge_invitee_state(spark, table, last, t.event_types, layers.fmt)
-    if last is not None:
-        st.merge_invitee_state(spark, table, last, t.event_types, layers.fmt)
+        st.merge_invitee_state(spark, table, files.where(cond).drop("_t"), t.event_types, layers.fmt)
     spark.catalog.refreshTable(table)
     return st.invitee_current_state(spark.table(table))
 

@@ -8,22 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-# Parser options for typed JSON reads: NaN and Infinity are not JSON numbers, so unquoted
-# they make the text invalid and quoted they read as NULL, instead of poisoning sums.
-STRICT_JSON = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
-
+from callcost.functions.json_paths import STANDARD_JSON, is_json
 
 def parse_json_array(col: str | Column, element_type: DataType) -> Column:
     """Parse a document into a typed array.
 
     Permissive: a bare object reads as a one-element array, a value of the wrong type reads as
     NULL and keeps its element, a JSON null element is an all-NULL element, and text that is
-    not JSON or an array holding a scalar gives a NULL array.
+    not JSON or an array holding a scalar gives a NULL array. NaN and Infinity are not JSON
+    numbers: unquoted they make the text invalid, quoted they read as NULL.
     """
     from pyspark.sql.types import ArrayType
 
     c = F.col(col) if isinstance(col, str) else col
-    return F.from_json(c, ArrayType(element_type), STRICT_JSON)
+    return F.when(is_json(c), F.from_json(c, ArrayType(element_type), STANDARD_JSON))
 
 
 def explode_records(

@@ -110,7 +110,7 @@ def spend_fetch_failures_from(fetched: DataFrame) -> DataFrame:
     """Failure report of already fetched manifest rows; names sorted, NULLs first."""
     failed_name = F.when(F.col("error").isNotNull(), F.struct(F.col("name").alias("n")))
     per_run = fetched.groupBy("fetch_id", "account_id").agg(
-        F.bool_or("is_fallback_generated").alias("is_fallback"),
+        F.bool_or("used_fallback").alias("is_fallback"),
         F.count(F.lit(1)).alias("listed"),
         F.count(F.when(F.col("error").isNull(), F.lit(1))).alias("fetched"),
         F.collect_list(failed_name).alias("_failed"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callcost.functions import folder_of, is_blank, iso_date, normalized_label
+from callcost.functions import folder_of, is_blank, is_json, iso_date, normalized_label
 from callcost.operators import (
     append_table,
     broadcast_if_bounded,
@@ -175,13 +175,12 @@ def spend_file_quarantine(raw_spend: DataFrame) -> DataFrame:
     parsed = parse_json_array("raw_json", SPEND_ENTRY)
     n_entries = F.size(parsed)
     valid = F.json_array_length("raw_json").isNotNull() | F.json_object_keys("raw_json").isNotNull()
-    scalar = F.get_json_object("raw_json", "$").isNotNull() | (F.trim("raw_json") == F.lit("null"))
     reason = (
         F.when(is_blank("raw_json"), F.lit("empty"))
+        .when(~is_json("raw_json"), F.lit("not_json"))
         .when(F.json_array_length("raw_json") == 0, F.lit("empty_array"))
         .when(valid, F.lit("bad_element"))
-        .when(scalar, F.lit("not_array"))
-        .otherwise(F.lit("not_json"))
+        .otherwise(F.lit("not_array"))
     )
     return raw_spend.select(
         "source_file",

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callcost.functions import is_blank, json_path, parse_instant, sha256_hex, utc_date
+from callcost.functions import is_blank, is_json, json_path, parse_instant, sha256_hex, utc_date
 from callcost.functions.json_paths import PARSED, webhook_field, with_parsed_webhook
 from callcost.operators import broadcast_if_bounded
 from callcost.schemas import (
@@ -100,6 +100,14 @@ def cancellation_files(raw: DataFrame, event_types: DataFrame) -> DataFrame:
     )
 
 
+def canceled_invitees(raw: DataFrame) -> DataFrame:
+    """``invitee_uri`` of every cancellation delivery, whatever the meeting type."""
+    parsed = with_parsed_webhook(raw.select("raw_json"))
+    return parsed.where(webhook_field("webhook_event_type", parsed=PARSED) == BOOKING_CANCELED).select(
+        webhook_field("invitee_uri", parsed=PARSED)
+    )
+
+
 def cancellations_by_channel_day(cancellations: DataFrame) -> DataFrame:
     """Cancellation deliveries per UTC day of ``created_at`` and channel.
 
@@ -124,12 +132,13 @@ def cancellations_by_channel_day(cancellations: DataFrame) -> DataFrame:
 def json_kind(col: str | Column) -> Column:
     """'object', 'array', 'null' or 'scalar' for a text holding one JSON value; NULL otherwise."""
     c = F.col(col) if isinstance(col, str) else col
-    return (
+    kind = (
         F.when(F.json_object_keys(c).isNotNull(), F.lit("object"))
         .when(F.json_array_length(c).isNotNull(), F.lit("array"))
         .when(F.trim(c) == F.lit("null"), F.lit("null"))
-        .when(json_path(c, "$").isNotNull(), F.lit("scalar"))
+        .otherwise(F.lit("scalar"))
     )
+    return F.when(is_json(c), kind)
 
 
 # A JSON path value as text that is a number, boolean, object or array rather than a string.

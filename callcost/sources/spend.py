@@ -90,11 +90,14 @@ def fallback_manifest(spend_index: DataFrame, days: int = FALLBACK_DAYS) -> Data
 
 
 def run_manifest(spend_index: DataFrame) -> DataFrame:
-    """Every run's file list: the index entries, or the date fallback when the index failed."""
+    """Every run's file list: the index entries, or the date fallback when the index failed.
+
+    ``used_fallback`` says which of the two the run had; single index entries may be flagged as
+    generated by a fallback all the same.
+    """
     cols = ["fetch_id", "account_id", "name", "url", "is_fallback_generated", "fetched_at"]
-    return index_manifest(spend_index).select(*cols).unionByName(
-        fallback_manifest(spend_index).select(*cols)
-    )
+    listed = index_manifest(spend_index).select(*cols, F.lit(False).alias("used_fallback"))
+    return listed.unionByName(fallback_manifest(spend_index).select(*cols, F.lit(True).alias("used_fallback")))
 
 
 def fetch_from_listing(manifest: DataFrame, objects: DataFrame) -> DataFrame:

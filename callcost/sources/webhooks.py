@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from callcost.functions.json_paths import STANDARD_JSON, is_json
 
 # File-source options for landing folders: every file at any depth.
 # Spark's own limit of 7 days would leave late files out.
@@ -95,19 +98,20 @@ def read_json_documents(
 ) -> DataFrame:
     """All JSON documents under a folder with a schema inferred from the documents.
 
-    Each file is one document, possibly pretty-printed. Schema inference would turn a key
-    repeated inside one object into two columns of the same name, so documents are first
-    staged under ``staging`` as compact one-line JSON: documents that parse strictly are
-    re-serialised, text that is not JSON is kept (flattened to one line) and surfaces in
-    ``_corrupt_record``, and documents with repeated keys are left out. A file holding an array
-    gives one row per element. ``sampling_ratio`` below 1 infers the schema from a sample of
-    the documents, for very large folders.
+    Each file is one document, possibly pretty-printed; a file holding an array gives one row per
+    element. Schema inference would turn a key repeated inside one object into two columns of the
+    same name, so it reads the other documents, staged under ``staging`` in compact form. Every
+    document is then parsed with that schema (a repeated key has its last value), and text that is
+    not JSON is kept in ``_corrupt_record``. ``sampling_ratio`` below 1 infers the schema from a
+    sample of the documents, for very large folders.
     """
     text = spark.read.options(**LANDING_OPTIONS).text(root, wholetext=True)
-    doc = F.try_parse_json("value")
-    valid_json = F.json_object_keys("value").isNotNull() | F.json_array_length("value").isNotNull()
-    line = F.when(doc.isNotNull(), F.to_json(doc)).when(
-        ~valid_json, F.regexp_replace("value", r"[\r\n]+", " ")
-    )
-    text.select(line.alias("value")).where(F.col("value").isNotNull()).write.mode("overwrite").text(staging)
-    return spark.read.option("samplingRatio", str(sampling_ratio)).json(staging)
+    compact = F.to_json(F.try_parse_json("value"))
+    text.select(compact.alias("value")).where(F.col("value").isNotNull()).write.mode("overwrite").text(staging)
+    schema = spark.read.option("samplingRatio", str(sampling_ratio)).json(staging).schema
+    documents = F.when(is_json("value"), F.from_json("value", ArrayType(schema), STANDARD_JSON))
+    parsed = text.select("value", documents.alias("_documents"))
+    return parsed.select(
+        F.when(F.col("_documents").isNull(), F.col("value")).alias("_corrupt_record"),
+        F.explode_outer("_documents").alias("_document"),
+    ).select("_document.*", "_corrupt_record")

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from callcost.config import Layers, unique_name
 from callcost.functions.instants import parse_instant
+from callcost.functions.json_paths import is_json
 from callcost.operators import export_csv, read_csv_as_text
 from callcost.plans.access import run_sql
 from callcost.plans.spend import merge_latest_spend
+from callcost.plans.webhooks import webhook_quarantine
+from callcost.sources import read_json_documents
 from callcost.sources.spend import index_manifest
 from callcost.streaming.landing import land_webhooks
 
@@ -70,3 +73,24 @@ def test_mean_lead_time_of_bookings_whose_sum_passes_64_bits(spark):
 def test_line_breaks_in_csv_fields_stay_in_their_row(spark, tmp_path):
     export_csv(spark.createDataFrame([("a\nb", "1")], "label string, n string"), str(tmp_path / "out"))
     assert [tuple(r) for r in read_csv_as_text(spark, str(tmp_path / "out"), ["label", "n"]).collect()] == [("a\nb", "1")]
+
+
+def test_only_one_whole_json_value_counts_as_json(spark):
+    good = ['{"event": "x"}', ' [1, 2] ', "null", '"a"', "3", '{"a": 1, "a": 2}', "{}", "[]"]
+    bad = ["", " ", "{'event': 'x'}", '{"event": "x"} trailing', '{"event": "a\nb"}', '{"a": 1}, {"b": 2}',
+           '{"a": 1}, "k": 2', '{"a": 1}] x', '{"a": 1}} x', "1, 2", '{"a": NaN}', "{", "x"]
+    rows = spark.createDataFrame([(t, t in good) for t in good + bad], "raw_json string, valid boolean")
+    assert [r.raw_json for r in rows.where(is_json("raw_json") != F.col("valid")).collect()] == []
+    files = rows.selectExpr("raw_json", "raw_json AS file_path", "1L AS file_size_bytes", "current_timestamp() AS modified_at")
+    reasons = {r.file_path: r.reason for r in webhook_quarantine(files).collect()}
+    assert {t for t, reason in reasons.items() if reason == "not_json"} == {t for t in bad if t.strip()}
+
+
+def test_documents_with_repeated_keys_are_scanned(spark, tmp_path):
+    texts = ['{"event": "a", "n": 1}', '{"event": "b", "event": "c"}', '[{"event": "d"}, {"event": "e"}]', "not json"]
+    (tmp_path / "in").mkdir()
+    for k, text in enumerate(texts):
+        (tmp_path / "in" / f"{k}.json").write_text(text, encoding="utf-8")
+    rows = read_json_documents(spark, str(tmp_path / "in"), str(tmp_path / "staging")).collect()
+    assert sorted((r.event or "", r._corrupt_record or "") for r in rows) == [
+        ("", "not json"), ("a", ""), ("c", ""), ("d", ""), ("e", "")]
