@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from callcost.schemas import WEBHOOK_PATH
 
-# Column holding the parse of a webhook document: struct(strict boolean, doc struct).
+# Column holding the parse of a webhook document: struct(valid boolean, strict boolean, doc struct).
 PARSED = "_parsed"
 
 # Path of the first answer; read from the answers array, not the struct.
@@ -90,10 +90,11 @@ def json_path(col: str | Column, path: str) -> Column:
 
 
 def parse_webhook(col: str | Column = "raw_json") -> Column:
-    """One parse of a webhook document: ``struct(strict, doc)``."""
+    """One parse of a webhook document: ``struct(valid, strict, doc)``."""
     raw = _c(col)
     return F.struct(
-        (F.try_parse_json(raw).isNotNull() & is_json(raw)).alias("strict"),
+        is_json(raw).alias("valid"),
+        F.try_parse_json(raw).isNotNull().alias("strict"),
         F.from_json(raw, WEBHOOK_DOCUMENT).alias("doc"),
     )
 
@@ -125,7 +126,8 @@ def webhook_field(name: str, col: str | Column = "raw_json", parsed: str | None
     if parsed is None:
         return json_path(col, path).alias(name)
     fast = _from_struct(path, parsed)
-    return F.when(F.col(f"{parsed}.strict"), fast).otherwise(json_path(col, path)).alias(name)
+    valid, strict = F.col(f"{parsed}.valid"), F.col(f"{parsed}.strict")
+    return F.when(valid & strict, fast).when(valid, F.get_json_object(_c(col), path)).alias(name)
 
 
 def flatten_json(df: DataFrame, col: str, paths: dict[str, str], keep: Iterable[str] = ()) -> DataFrame:
