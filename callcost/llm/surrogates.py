@@ -1,7 +1,7 @@
 """Replacement of personal data by surrogates that read like the original.
 
-Emails, phone and card numbers, IP addresses, names after a title, and credentials are found in
-the texts. Every distinct entity gets one surrogate, drawn with a secret key, so a person stays the
+Emails, phone and card numbers, IP addresses of both versions, names after an English, French,
+German or Spanish title, and credentials after a label such as ``api_key:`` are found in the texts. Every distinct entity gets one surrogate, drawn with a secret key, so a person stays the
 same person throughout the corpus while nobody without the key can find out who it was.
 
 A surrogate keeps type and format: digits stay digits, letters keep their case and script, and
@@ -21,8 +21,10 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import ipaddress
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,15 +33,41 @@ from pyspark.sql import functions as F
 from callcost.config import scratch_root
 from callcost.sources.tables import read_input
 
+# A label such as `api_key`, `"Password"` or `TOKEN`, what separates it from its value, and an opening quote.
+LABEL = (r"(?i:passw(?:or[dt]|d)|passwd|pwd|passphrase|kennwort|contraseña|mot de passe|secret|token"
+         r"|(?:api|auth|access|secret|private)[ _-]?key(?:[ _-]?id)?)(?:\\?[\"'`])?\s*(?:=>|:=|==?|:)\s*(?:\\?[\"'`])?")
+# Quoted values are whole; others end at a space or separator, and are no plain words of under eight letters.
+SECRET = (r"(?<=[\"'`])[^\"'`\n]{3,}[^\"'`\\\n](?=\\?[\"'`])"
+          r"|(?=[^\s\"'`<>,;&]*\d)[^\s\"'`<>,;&]{3,}\w|[^\s\"'`<>,;&]{7,}\w")
+TITLE = (r"(?<!\w)(?:(?P<female>(?i:mrs\.?|miss|madam|frau|fräulein|señor(?:it)?a|sra\.|srta\.|doña|dra\.|mme\.?|mlle\.?|madame|mademoiselle)|Ms\.?)"
+         r"|(?P<male>(?i:mr\.?|mister|herrn?|señor|sr\.|monsieur)|(?<!\.)M\.)|(?i:dr\.?|prof\.?))[ \xa0]"
+         r"(?:(?:(?:de|du|des|del|della|di|da|la|von|van|vom|zu|zum|der|den|ten)[ \xa0]|d['’])*(?![a-zß-öø-ÿа-яё-џα-ω])|(?<=\bM[rs]\.[ \xa0])|(?<=\bMrs\.[ \xa0]))")
+LETTERS = r"[^\W\d_]+(?:-[^\W\d_]+|['’][^\W\d_]{2,})*"
+# Found are the named groups; what stands before them only shows what they are.
 PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "credential": r"\bAKIA[0-9A-Z]{16}\b|(?:(?<=password=)|(?<=token = \"))[0-9A-Za-z]{8,}",
-    "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
-    "phone": r"(?<![\w+])\+?\d{0,3}[ .-]?\(?\d{3}\)?[ .-]\d{3}[ .-]?\d{4}(?!\w)",
-    "card": r"(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)",
-    "name": r"(?:(?<=\bMr\. )|(?<=\bMrs\. )|(?<=\bMs\. )|(?<=\bHerr )|(?<=\bFrau )|(?<=\bSeñor )|(?<=\bSeñora ))[^\W\d_]+(?: [A-ZÀ-Þ][^\W\d_]+)?",
+    "email": r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
+    "credential": rf"\b(?P<key>AKIA[0-9A-Z]{{16}})\b|{LABEL}(?P<credential>{SECRET})",
+    # Addresses of version 6 that belong to someone begin with 2, 3 or f and have four digits in their first group.
+    "ip": r"(?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)|(?<![\w:.])(?i:[23f][\da-f]{3}(?:(?::[\da-f]{1,4}){7}"
+          r"|(?::[\da-f]{1,4}){0,6}::(?:[\da-f]{1,4}(?::[\da-f]{1,4}){0,5})?))(?!:?\w))",
+    # Grouped 3-3-4; international; French and German with the leading zero.
+    "card": r"(?P<card>(?<!\w)\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w))",
+    "phone": r"(?P<phone>(?<![\w+])(?:\+?\d{0,3}[ .-]?\(?\d{3}\)?[ .-]\d{3}[ .-]?\d{4}|(?:\+|00)[1-9](?:[ \xa0./()-]{0,3}\d){7,14}"
+             r"|0\d(?:(?:[ \xa0]\d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})|0\d{2,4}[ /-]\d{5,8})(?!\w))",
+    "name": rf"{TITLE}(?P<name>{LETTERS}(?:(?:(?<=\b\w)\.)?[ \xa0](?=[^\W\d_])(?![a-zß-öø-ÿа-яё-џα-ω]){LETTERS}){{0,3}})",
 }
-ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+# A text without any of these, in lower case, has no match of the pattern. Most texts are spared most patterns that way.
+HINTS = {
+    "email": ["@"],
+    "credential": ["pass", "pwd", "kennwort", "contrase", "secret", "token", "key", "akia"],
+    "name": ["mr", "ms.", "ms ", "ms\xa0", "m. ", "m.\xa0", "miss", "mister", "madam", "mme", "mlle", "mademoiselle", "monsieur", "frau", "fräulein",
+             "herr", "señor", "sr.", "sra.", "srta.", "doña", "dr.", "dr ", "dr\xa0", "dra.", "prof"],
+}
+NUMBERS = re.compile(r"\d[\W_]{0,4}\d[\W_]{0,4}\d|[23fF][\da-fA-F]{3}:")
+# Calling codes of one digit and of two; all others have three.
+CALLING_CODE = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+# Digits of a phone number that are not dialled from abroad, and a prefix that stands for the plus sign.
+NOT_DIALLED = r"^00|\(0\)"
 # Common given names; a surrogate for one of them is another of the same list.
 FEMALE = "Alice Anna Clara Elena Emma Eva Julia Laura Lucia Maria Nina Olivia Paula Sara Sofia".split()
 MALE = "Adam Andrew Carlos Daniel David Felix Hugo Jan John Karl Leo Lucas Martin Oscar Peter Thomas".split()
@@ -50,19 +78,39 @@ FOUND = "array<struct<start: int, length: int, kind: string, entity: string, men
 
 def canonical(kind: str, mention: str) -> str:
     """What differently written mentions of one entity have in common."""
-    if kind in ("phone", "card"):
+    if kind == "phone":
+        digits = re.sub(rf"{NOT_DIALLED}|\D", "", mention)
+        return f"+{digits}" if mention.startswith(("+", "00")) or len(digits) > 10 and digits[0] != "0" else digits
+    if kind == "card":
         return re.sub(r"\D", "", mention)
+    if kind == "ip" and ":" in mention:
+        try:
+            return ipaddress.IPv6Address(mention).exploded
+        except ValueError:
+            return mention.lower()
     return mention if kind == "credential" else mention.lower()
 
 
+@cache
+def _any_of(kinds: tuple[str, ...]) -> re.Pattern:
+    return re.compile("|".join(PATTERNS[kind] for kind in kinds))
+
+
+def _possible(text: str) -> tuple[str, ...]:
+    """The kinds of which a text may hold some."""
+    folded, numbers = text.casefold(), NUMBERS.search(text)
+    return tuple(kind for kind in PATTERNS if (any(h in folded for h in HINTS[kind]) if kind in HINTS else numbers))
+
+
 def find_entities(text: str | None) -> list[dict]:
     """The personal data of one text. The words of a name are entities of their own."""
-    found = []
-    for m in ANY.finditer(text or ""):
-        parts = re.finditer(r"\S+", m[0]) if m.lastgroup == "name" else [re.match(r"(?s).*", m[0])]
-        for p in parts:
-            found.append({"start": m.start() + p.start(), "length": len(p[0]), "kind": m.lastgroup,
-                          "entity": canonical(m.lastgroup, p[0]), "mention": p[0]})
+    found, kinds = [], _possible(text or "")
+    for m in _any_of(kinds).finditer(text) if kinds else ():
+        kind = "credential" if m.lastgroup == "key" else m.lastgroup
+        whole = m[m.lastgroup]
+        for p in re.finditer(r"[^\W\d_]+" if kind == "name" else r"(?s).+", whole):
+            found.append({"start": m.start(m.lastgroup) + p.start(), "length": len(p[0]), "kind": kind,
+                          "entity": canonical(kind, p[0]), "mention": p[0]})
     return found
 
 
@@ -73,9 +121,16 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int) -> str:
     for names in (FEMALE, MALE):
         if kind == "name" and entity.capitalize() in names and attempt < len(names):
             return names[(names.index(entity.capitalize()) + 1 + key[0] % (len(names) - 1)) % len(names)].lower()
+    if kind == "ip" and ":" in entity:
+        # The first digits tell what the address is for; groups of zeros stay, as they are left out in writing.
+        kept = 4 if entity[0] == "f" else 1
+        groups = [g if g in ("", "0000") else f"{1 + (next(draws) * 256 + next(draws)) % 0xFFFF:04x}" for g in entity.split(":")]
+        return entity[:kept] + ":".join(groups)[kept:]
     if kind == "ip":
         return ".".join(str(1 + next(draws) % 254) for _ in range(4))
-    keep = {"phone": max(0, len(entity) - 10), "email": 0}.get(kind, 0)
+    keep = 0
+    if kind == "phone":
+        keep = CALLING_CODE.match(entity).end() if entity[0] == "+" else int(entity[0] == "0")
     kept_end = len(entity) - entity.rfind(".") if kind == "email" else 0
     out = []
     for i, c in enumerate(entity):
@@ -94,8 +149,13 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int) -> str:
 def in_format(kind: str, mention: str, replacement: str) -> str:
     """A surrogate written the way the mention is."""
     if kind in ("phone", "card"):
-        digits = iter(replacement)
-        return re.sub(r"\d", lambda _: next(digits), mention)
+        digits = iter(replacement.lstrip("+"))
+        undialled = f"{NOT_DIALLED}|" if kind == "phone" else ""
+        return re.sub(rf"{undialled}\d", lambda m: m[0] if len(m[0]) > 1 else next(digits), mention)
+    if kind == "ip" and len(replacement) == 39:
+        short = ipaddress.IPv6Address(replacement).compressed
+        written = short if "::" in mention else re.sub(r"\b0{1,3}(?=\w)", "", replacement) if len(mention) < 39 else replacement
+        return written.upper() if mention.isupper() else written
     if kind == "name":
         return replacement.upper() if mention.isupper() and len(mention) > 1 else replacement.capitalize() if mention[:1].isupper() else replacement
     return replacement.upper() if kind == "email" and mention.isupper() else replacement
