@@ -5,8 +5,8 @@ German or Spanish title, and credentials after a label such as ``api_key:`` are
 same person throughout the corpus while nobody without the key can find out who it was.
 
 A surrogate keeps type and format: digits stay digits, letters keep their case and script, and
-punctuation, country codes and top-level domains stay. Names keep the gender that the title or
-the given name shows. Mentions of one entity that are written differently, such as a phone number
+punctuation, country codes and top-level domains stay. Names keep the gender that their titles or,
+failing that, a common given name show. Mentions of one entity that are written differently, such as a phone number
 with and without brackets, are one entity and are each replaced in their own format.
 
 Surrogates are checked for collisions over the whole corpus: none equals another entity's
@@ -68,12 +68,23 @@ NUMBERS = re.compile(r"\d[\W_]{0,4}\d[\W_]{0,4}\d|[23fF][\da-fA-F]{3}:")
 CALLING_CODE = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 # Digits of a phone number that are not dialled from abroad, and a prefix that stands for the plus sign.
 NOT_DIALLED = r"^00|\(0\)"
-# Common given names; a surrogate for one of them is another of the same list.
+# Common given names; the first surrogates are drawn from them.
 FEMALE = "Alice Anna Clara Elena Emma Eva Julia Laura Lucia Maria Nina Olivia Paula Sara Sofia".split()
 MALE = "Adam Andrew Carlos Daniel David Felix Hugo Jan John Karl Leo Lucas Martin Oscar Peter Thomas".split()
+# Names beyond the lists are built for each script from syllables and an ending that shows the gender, if any.
+SYLLABLES = [
+    "ba be bo da de do fa fe ga ka ke ko la le li lo ma me mi mo na ne ni no pa pe ra re ri ro sa se si so ta te ti to va ve vi".split(),
+    "ба бе бо ва ве ви га да де до за ка ко ла ле ли ло ма ме ми мо на не ни но па по ра ре ри ро са се си со та те ти то".split(),
+    "βα βε γα γε δα δε δο ζα θα θε κα κε κο λα λε λι λο μα με μι μο να νε νι νο πα πε ρα ρε ρι ρο σα σε σι σο τα τε τι το".split(),
+]
+ENDINGS = {
+    "f": [["lina", "ria", "nia", "bella"], ["лина", "рия", "ния", "сия"], ["λίνα", "ρία", "νία", "νη"]],
+    "m": [["ldo", "rius", "nder", "nius"], ["мир", "слав", "рий", "ний"], ["νος", "ρης", "λης", "μος"]],
+    "": [["ller", "nsen", "rman", "ckley"], ["ренко", "нюк", "рук", "дзе"], ["ράκη", "τζή", "νίδη", "λλη"]],
+}
 # Alphabets by script: letters are replaced within their own.
 ALPHABETS = ["abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщэюя", "αβγδεζηθικλμνξοπρστυφχψω"]
-FOUND = "array<struct<start: int, length: int, kind: string, entity: string, mention: string>>"
+FOUND = "array<struct<start: int, length: int, kind: string, entity: string, mention: string, gender: string>>"
 
 
 def canonical(kind: str, mention: str) -> str:
@@ -107,20 +118,33 @@ def find_entities(text: str | None) -> list[dict]:
     found, kinds = [], _possible(text or "")
     for m in _any_of(kinds).finditer(text) if kinds else ():
         kind = "credential" if m.lastgroup == "key" else m.lastgroup
-        whole = m[m.lastgroup]
+        whole, titled = m[m.lastgroup], next((g[0] for g in ("female", "male") if m.groupdict().get(g)), None)
         for p in re.finditer(r"[^\W\d_]+" if kind == "name" else r"(?s).+", whole):
+            # A title shows the gender of the word after it; those that follow are family names or further ones.
+            gender = None if re.search(r"\s", whole[:p.start()]) else titled
             found.append({"start": m.start(m.lastgroup) + p.start(), "length": len(p[0]), "kind": kind,
-                          "entity": canonical(kind, p[0]), "mention": p[0]})
+                          "entity": canonical(kind, p[0]), "mention": p[0], "gender": gender if kind == "name" else None})
     return found
 
 
+def _name(entity: str, gender: str, draws: Iterator[int], attempt: int) -> str:
+    """A name of the gender; names grow with the attempts, so there are always more of them than are taken."""
+    script = next((i for i, a in enumerate(ALPHABETS) if any(c in a for c in entity)), 0)
+    if gender and script == 0 and attempt < 2:
+        names = FEMALE if gender == "f" else MALE
+        return names[next(draws) % len(names)].lower()
+    syllables, endings = SYLLABLES[script], ENDINGS[gender][script]
+    return "".join(syllables[next(draws) % len(syllables)] for _ in range(1 + attempt // 2)) + endings[next(draws) % len(endings)]
+
+
 def surrogate(key: bytes, kind: str, entity: str, attempt: int) -> str:
-    """The surrogate of an entity in its canonical form."""
+    """The surrogate of an entity in its canonical form. The kind of a name can tell the gender: ``name f``, ``name m``."""
+    kind, _, gender = kind.partition(" ")
     seed = hmac.new(key, f"{kind}\0{entity}\0{attempt}".encode(), hashlib.sha256).digest()
-    draws = iter(hashlib.shake_256(seed).digest(4 * len(entity) + 8))
-    for names in (FEMALE, MALE):
-        if kind == "name" and entity.capitalize() in names and attempt < len(names):
-            return names[(names.index(entity.capitalize()) + 1 + key[0] % (len(names) - 1)) % len(names)].lower()
+    draws = iter(hashlib.shake_256(seed).digest(4 * len(entity) + 2 * attempt + 16))
+    if kind == "name" and len(entity) > 1:
+        listed = "f" if entity.capitalize() in FEMALE else "m" if entity.capitalize() in MALE else ""
+        return _name(entity, gender or listed, draws, attempt)
     if kind == "ip" and ":" in entity:
         # The first digits tell what the address is for; groups of zeros stay, as they are left out in writing.
         kept = 4 if entity[0] == "f" else 1
@@ -164,7 +188,7 @@ def in_format(kind: str, mention: str, replacement: str) -> str:
 def _entities(text: str) -> Column:
     @F.arrow_udf(FOUND)
     def entities(texts: pa.Array) -> pa.Array:
-        fields = [("start", pa.int32()), ("length", pa.int32()), ("kind", pa.string()), ("entity", pa.string()), ("mention", pa.string())]
+        fields = [("start", pa.int32()), ("length", pa.int32()), ("kind", pa.string()), ("entity", pa.string()), ("mention", pa.string()), ("gender", pa.string())]
         return pa.array([find_entities(t.as_py()) for t in texts], pa.list_(pa.struct(fields)))
 
     return entities(F.col(text))
@@ -179,17 +203,20 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
         return drawn("kind", "entity")
 
-    real = entities.select("kind", F.col("entity").alias("surrogate"))
+    # Names of either gender or none must differ from each other.
+    entities = entities.withColumn("_type", F.substring_index("kind", " ", 1))
+    real = entities.select("_type", F.col("entity").alias("surrogate"))
     done, waiting, attempt = None, entities, 0
     while True:
         drawn = waiting.withColumn("surrogate", draw(attempt)).checkpoint(eager=True)
-        taken = real if done is None else real.unionByName(done.select("kind", "surrogate"))
-        free = drawn.join(taken, ["kind", "surrogate"], "left_anti")
-        won = free.groupBy("kind", "surrogate").agg(F.min("entity").alias("entity")).select("kind", "entity", "surrogate")
+        taken = real if done is None else real.unionByName(done.select("_type", "surrogate"))
+        free = drawn.join(taken, ["_type", "surrogate"], "left_anti")
+        won = free.groupBy("_type", "surrogate").agg(F.min(F.struct("entity", "kind")).alias("of")).select(
+            "_type", "of.kind", "of.entity", "surrogate")
         done = (won if done is None else done.unionByName(won)).checkpoint(eager=True)
         waiting, attempt = waiting.join(done, ["kind", "entity"], "left_anti").checkpoint(eager=True), attempt + 1
         if waiting.isEmpty():
-            return done
+            return done.drop("_type")
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -197,9 +224,12 @@ def replace_personal_data(docs: DataFrame, key: bytes, doc_id: str = "doc_id", t
     scratch_root(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("_doc"), _entities(text).alias("found"))
     mentions = rows.select("_doc", F.explode("found").alias("m")).select("_doc", "m.*").distinct().checkpoint(eager=True)
-    chosen = assign_surrogates(mentions.select("kind", "entity").distinct(), key)
+    # A word is one entity wherever it stands. It has the gender of its titles if they agree; a family name can have both.
+    entities = mentions.groupBy("kind", "entity").agg(F.min("gender").alias("least"), F.max("gender").alias("most"))
+    shown = F.when(F.col("least") == F.col("most"), F.concat("kind", F.lit(" "), "least")).otherwise(F.col("kind"))
+    chosen = assign_surrogates(entities.select(shown.alias("kind"), "entity"), key).withColumn("kind", F.substring_index("kind", " ", 1))
     changes = mentions.join(chosen, ["kind", "entity"]).groupBy("_doc").agg(
-        F.array_sort(F.collect_list(F.struct("start", "length", "kind", "mention", "surrogate"))).alias("_changes"))
+        F.array_sort(F.collect_set(F.struct("start", "length", "kind", "mention", "surrogate"))).alias("_changes"))
 
     @F.arrow_udf("string")
     def replaced(texts: pa.Array, changes: pa.Array) -> pa.Array:
