@@ -10,7 +10,8 @@ failing that, a common given name show. Mentions of one entity that are written
 with and without brackets, are one entity and are each replaced in their own format.
 
 Surrogates are checked for collisions over the whole corpus: none equals another entity's
-surrogate or an entity that really occurs. Those that do are drawn again, until none is left.
+surrogate or an entity that really occurs. Those that do are drawn again, until none is left. When a format has too few surrogates, as initials
+do, later ones are longer.
 
 Defined results: a null text stays null and a text without personal data unchanged; where patterns
 overlap, the first and then the longest match counts; rows that repeat an id each get the
@@ -82,6 +83,8 @@ ENDINGS = {
     "m": [["ldo", "rius", "nder", "nius"], ["мир", "слав", "рий", "ний"], ["νος", "ρης", "λης", "μος"]],
     "": [["ller", "nsen", "rman", "ckley"], ["ренко", "нюк", "рук", "дзе"], ["ράκη", "τζή", "νίδη", "λλη"]],
 }
+# So many surrogates are drawn in the format of the entity; each one after them is a character longer.
+SAME_LENGTH = 4
 # Alphabets by script: letters are replaced within their own.
 ALPHABETS = ["abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщэюя", "αβγδεζηθικλμνξοπρστυφχψω"]
 FOUND = "array<struct<start: int, length: int, kind: string, entity: string, mention: string, gender: string>>"
@@ -145,10 +148,11 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int) -> str:
     if kind == "name" and len(entity) > 1:
         listed = "f" if entity.capitalize() in FEMALE else "m" if entity.capitalize() in MALE else ""
         return _name(entity, gender or listed, draws, attempt)
+    further = max(0, attempt + 1 - SAME_LENGTH)
     if kind == "ip" and ":" in entity:
-        # The first digits tell what the address is for; groups of zeros stay, as they are left out in writing.
+        # The first digits tell what the address is for; groups of zeros stay while others suffice, as they are left out in writing.
         kept = 4 if entity[0] == "f" else 1
-        groups = [g if g in ("", "0000") else f"{1 + (next(draws) * 256 + next(draws)) % 0xFFFF:04x}" for g in entity.split(":")]
+        groups = [g if not g or g == "0000" and not further else f"{1 + (next(draws) * 256 + next(draws)) % 0xFFFF:04x}" for g in entity.split(":")]
         return entity[:kept] + ":".join(groups)[kept:]
     if kind == "ip":
         return ".".join(str(1 + next(draws) % 254) for _ in range(4))
@@ -167,7 +171,8 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int) -> str:
         else:
             letter = alphabet[draw % len(alphabet)]
             out.append(letter.upper() if c.isupper() else letter)
-    return "".join(out)
+    more = "".join(str(next(draws) % 10) if entity[-1:].isdigit() else ALPHABETS[0][next(draws) % 26] for _ in range(further))
+    return more + "".join(out) if kind == "email" else "".join(out) + more
 
 
 def in_format(kind: str, mention: str, replacement: str) -> str:
@@ -175,7 +180,7 @@ def in_format(kind: str, mention: str, replacement: str) -> str:
     if kind in ("phone", "card"):
         digits = iter(replacement.lstrip("+"))
         undialled = f"{NOT_DIALLED}|" if kind == "phone" else ""
-        return re.sub(rf"{undialled}\d", lambda m: m[0] if len(m[0]) > 1 else next(digits), mention)
+        return re.sub(rf"{undialled}\d", lambda m: m[0] if len(m[0]) > 1 else next(digits), mention) + "".join(digits)
     if kind == "ip" and len(replacement) == 39:
         short = ipaddress.IPv6Address(replacement).compressed
         written = short if "::" in mention else re.sub(r"\b0{1,3}(?=\w)", "", replacement) if len(mention) < 39 else replacement
