@@ -7,6 +7,11 @@ many each holds. A Nyström approximation describes every text by its kernel val
 languages. Scoring is two matrix products per block of texts: n-gram presence by landmarks, then
 kernel values by languages.
 
+Kernel values shrink with the number of n-grams, so a low score can just mean a short text. Whether a
+text is in a learned language at all is told by the share of its letters' n-grams that landmarks
+hold. The least share is learned from short pieces of labelled texts that are no landmarks; longer
+texts vary less.
+
 Only the fit is bounded: at most ``per_language`` labelled texts of each language, none longer
 than ``longest`` characters, are brought to the driver. Whole texts are scored, in the tasks.
 
@@ -17,6 +22,7 @@ language that sorts first. Nothing but the text is looked at in a prediction.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,8 +38,13 @@ PER_LANGUAGE = 300
 LANDMARKS_PER_LANGUAGE = 60
 LONGEST = 20_000
 RIDGE = 1e-2
-# Texts scored below this resemble no learned language.
-LEAST_SCORE = 0.5
+# All but this share of the pieces, each of so many characters, count as written in their language.
+ODD_PIECES = 0.001
+PIECE = 30
+# Whatever the pieces say, texts with a smaller share of known n-grams resemble no learned language,
+LEAST_KNOWN = 0.5
+# and those with a greater one do: labelled texts can be more alike than the language is.
+SURELY_KNOWN = 0.85
 
 UNKNOWN = "und"
 # N-grams of one, two and three bytes are numbered one range after the other.
@@ -65,6 +76,7 @@ class LanguageModel:
     grams: np.ndarray
     landmarks: np.ndarray
     weights: np.ndarray
+    least_known: float = LEAST_KNOWN
 
     def lookup(self) -> np.ndarray:
         """The column of every n-gram; those that no landmark holds share one spare column."""
@@ -81,6 +93,22 @@ def _presence(texts: list[str], columns: np.ndarray, width: int) -> np.ndarray:
     return rows[:, :width]
 
 
+def _known_share(text: str, columns: np.ndarray, width: int) -> float:
+    """How much of a text's n-grams landmarks hold; marks and words with digits belong to no language."""
+    known = total = 0
+    words = filter(str.isalpha, re.findall(r"[^\W_]+", text))
+    for grams in _grams(f" {' '.join(words)} "):
+        known += np.count_nonzero(columns[grams] < width)
+        total += len(grams)
+    return known / total
+
+
+def _least_known(texts: list[str], columns: np.ndarray, width: int) -> float:
+    pieces = [text[at:at + PIECE] for text in texts for at in range(0, min(len(text), 10 * PIECE), PIECE)]
+    shares = [_known_share(piece, columns, width) for piece in pieces if has_letter(piece)]
+    return float(np.clip(np.quantile(shares, ODD_PIECES), LEAST_KNOWN, SURELY_KNOWN)) if shares else LEAST_KNOWN
+
+
 def _kernel(rows: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
     sizes = np.sqrt(np.maximum(rows.sum(axis=1), 1))[:, None] * np.sqrt(np.maximum(landmarks.sum(axis=1), 1))
     return rows @ landmarks.T / sizes
@@ -106,7 +134,9 @@ def fit(texts: list[str], labels: list[str], landmarks_per_language: int = LANDM
     targets = np.where(np.array(labels)[:, None] == np.array(languages), 1.0, -1.0)
     inner = features.T @ features + ridge * len(texts) * np.eye(features.shape[1])
     weights = whiten @ np.linalg.solve(inner, features.T @ targets)
-    return LanguageModel(languages, grams, landmarks.astype(bool), weights.astype(np.float32))
+    others = [texts[i] for i in sorted(set(range(len(texts))) - set(chosen))]
+    return LanguageModel(languages, grams, landmarks.astype(bool), weights.astype(np.float32),
+                         _least_known(others, model.lookup(), len(grams)))
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
@@ -123,14 +153,17 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
 
 def predicted_language(model: LanguageModel | None, text: str = "text") -> Column:
-    """``struct<lang, score>`` for a text column; the score runs from 0 to 1."""
+    """``struct<lang, score, known>`` for a text column.
+
+    The score runs from 0 to 1; ``known`` says whether the text is in a learned language at all.
+    """
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, known boolean")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         columns = model.lookup() if model else None
         landmarks = model.landmarks.astype(np.float32) if model else None
         for texts in batches:
-            out = pd.DataFrame({"lang": UNKNOWN, "score": np.zeros(len(texts))})
+            out = pd.DataFrame({"lang": UNKNOWN, "score": np.zeros(len(texts)), "known": False})
             known = np.flatnonzero([model is not None and has_letter(t) for t in texts])
             for at in range(0, len(known), ROWS_AT_ONCE):
                 rows = known[at:at + ROWS_AT_ONCE]
@@ -138,6 +171,7 @@ def predicted_language(model: LanguageModel | None, text: str = "text") -> Colum
                 scores = _kernel(present, landmarks) @ model.weights
                 out.iloc[rows, 0] = np.array(model.languages, dtype=object)[scores.argmax(axis=1)]
                 out.iloc[rows, 1] = np.clip((scores.max(axis=1) + 1) / 2, 0, 1).astype(float)
+                out.iloc[rows, 2] = [_known_share(texts.iloc[i], columns, len(model.grams)) >= model.least_known for i in rows]
             yield out
 
     return predict(F.col(text))
@@ -154,10 +188,9 @@ def with_language(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_language", predicted_language(model))
 
 
-def in_known_language(docs: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+def in_known_language(docs: DataFrame) -> DataFrame:
     """The documents that are written in a learned language, unchanged."""
-    accepted = (F.col("_language.lang") != UNKNOWN) & (F.col("_language.score") >= least_score)
-    return with_language(docs).where(accepted).select(*docs.columns)
+    return with_language(docs).where("_language.known").select(*docs.columns)
 
 
 def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:

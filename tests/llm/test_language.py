@@ -16,6 +16,18 @@ def test_held_out_accuracy(spark, data_root):
     assert language.in_known_language(docs).count() > 0.97 * docs.count()
 
 
+def test_short_clean_texts_stay_and_other_languages_go(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    # Made up for the test, in the manner of the documents.
+    short = ["Ereaea.", "The esingor.", "Re.", "A.", "A.\nAll rights reserved.", "Die tz.", "Avec."]
+    foreign = ["Съешь ещё этих мягких французских булок", "これは日本語の文章です。", "Η γλώσσα είναι ελληνική", "Привет", "今日"]
+    more = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(short + foreign)], docs.schema)
+    kept = {r.doc_id for r in language.in_known_language(docs.unionByName(more)).select("doc_id").collect()}
+    assert {i for i in kept if i < 0} == {-1 - i for i in range(len(short))}
+    clean = {r.doc_id for r in docs.where("lang is not null and length(text) < 100").collect()}
+    assert clean and clean <= kept
+
+
 def test_odd_texts(spark):
     rows = [(i, t, lang, "x") for i, (t, lang) in enumerate(
         [("the cat and the dog", "en"), ("der hund und die katze", "de")] * 20
