@@ -21,8 +21,9 @@ Only the texts of runs whose beginning another document has are compared, each d
 a block; what comes back to a block is one bit for each passage of such a run. Passages are compared
 by a 64-bit hash of all their bytes.
 
-Choose ``buckets`` so that a bucket fits a task: about one for every 100 MB of text the index will
-ever hold. Everything else is bounded by the blocks, of some megabytes of text each.
+A task reads a bucket whole, so their number follows from the bytes of text the index will hold: one
+for every ``BUCKET_BYTES``. Where most passages have copies, a bucket compares about as many of them
+as it has bytes of text. Everything else is bounded by the blocks, of some megabytes of text each.
 
 Defined results: a null text is empty; documents shorter than ``length`` stay whole; rows that
 repeat an id are no earlier than each other; columns other than the id and the text are not read.
@@ -47,7 +48,9 @@ from callcost.sources.tables import read_input
 
 LENGTH = 50
 BEGINNING = 24
+# The least number of buckets, and the text that one stands for in larger corpora.
 BUCKETS = 64
+BUCKET_BYTES = 16 << 20
 BATCHES = 2
 BLOCK_BYTES = 4 << 20
 BASE = 0x9E3779B97F4A7C15
@@ -410,12 +413,18 @@ def _without_repeats(block: _Texts, repeated: list[pa.RecordBatch]) -> pa.Table:
     return pa.table({name: pa.array([r[k] for r in rows], kind) for k, (name, kind) in enumerate(kinds.items())})
 
 
+def buckets_for(texts: DataFrame, text: str = "text") -> int:
+    """So many buckets that each fits a task."""
+    total = texts.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
+    return max(BUCKETS, -(-total // BUCKET_BYTES))
+
+
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", batches: int = BATCHES,
-                    length: int = LENGTH, buckets: int = BUCKETS) -> DataFrame:
+                    length: int = LENGTH, buckets: int | None = None) -> DataFrame:
     """Every document without what earlier ones have, indexed in ``batches`` of ascending ids."""
     spark = docs.sparkSession
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    index = RepeatIndex(spark, scratch_path(spark, unique_name("repeats")), length, buckets)
+    index = RepeatIndex(spark, scratch_path(spark, unique_name("repeats")), length, buckets or buckets_for(rows))
     bounds = rows.approxQuantile("doc_id", [k / batches for k in range(1, batches)], 0.01) if batches > 1 else []
     edges = [None, *sorted({int(b) for b in bounds}), None]
     parts = []

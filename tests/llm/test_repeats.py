@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from callcost.llm import repeats
 from callcost.llm.repeats import without_repeats
 
 
@@ -43,3 +44,14 @@ def test_repeats_match_a_direct_search(spark):
 
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_buckets_grow_with_the_text(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"{i % 50:04d} " * 40) for i in range(100)], "doc_id long, text string")
+    whole = {(r.doc_id, bytes(r.kept)) for r in repeats.without_repeats(docs).select("doc_id", "kept").collect()}
+    used = []
+    index = repeats.RepeatIndex
+    monkeypatch.setattr(repeats, "RepeatIndex", lambda *args: used.append(args[-1]) or index(*args))
+    monkeypatch.setattr(repeats, "BUCKET_BYTES", 200)
+    assert {(r.doc_id, bytes(r.kept)) for r in repeats.without_repeats(docs).select("doc_id", "kept").collect()} == whole
+    assert used == [100]
