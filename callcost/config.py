@@ -41,6 +41,18 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([scratch_root(spark), *parts])
 
 
+def files_under(spark: SparkSession, folder: str) -> list:
+    """Status of every file and folder directly under ``folder``; none when it does not exist."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return list(fs.listStatus(path)) if fs.exists(path) else []
+
+
+def has_stream_log(spark: SparkSession, folder: str) -> bool:
+    """True when a stream's commit log says which files of a table count."""
+    return any(f.getPath().getName() == "_spark_metadata" for f in files_under(spark, folder))
+
+
 def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
@@ -72,19 +84,43 @@ class Layers:
         layers.create(spark)
         return layers
 
+    @staticmethod
+    def named(prefix: str = "", location: str | None = None, fmt: str = "parquet") -> "Layers":
+        """Lasting databases ``<prefix>raw``, ``<prefix>silver`` and ``<prefix>gold``."""
+        return Layers(f"{prefix}raw", f"{prefix}silver", f"{prefix}gold", fmt, location and location.rstrip("/"))
+
     def create(self, spark: SparkSession) -> None:
-        """Create the three databases when they are missing."""
+        """Create the three databases when they are missing.
+
+        With a ``location``, tables that an earlier session wrote there are found again, so lasting
+        tables need no metastore that outlives the session.
+        """
         for db in (self.raw, self.silver, self.gold):
             if self.location:
-                spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.location}/{db}.db'")
+                folder = f"{self.location}/{db}.db"
+                spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{folder}'")
+                self._find_tables(spark, db, folder)
             else:
                 spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
 
+    def _find_tables(self, spark: SparkSession, db: str, folder: str) -> None:
+        for status in files_under(spark, folder):
+            name = f"{db}.{status.getPath().getName()}"
+            if status.isDirectory() and not spark.catalog.tableExists(name):
+                spark.catalog.createTable(name, path=status.getPath().toString(), source=self.fmt)
+                if any(c.isPartition for c in spark.catalog.listColumns(name)):
+                    spark.catalog.recoverPartitions(name)
+
     # Table names of the pipeline, one per layer table.
     @property
     def raw_webhooks(self) -> str:
         return f"{self.raw}.raw_webhooks"
 
+    @property
+    def erased_webhooks(self) -> str:
+        """Files whose rows were erased and must not land again."""
+        return f"{self.raw_webhooks}_erased"
+
     @property
     def raw_campaign_data(self) -> str:
         return f"{self.raw}.raw_campaign_data"
@@ -105,6 +141,11 @@ class Layers:
     def cost_per_booking_by_channel(self) -> str:
         return f"{self.gold}.cost_per_booking_by_channel"
 
+    @property
+    def published_cost_reports(self) -> str:
+        """The cost report as it was at each point-in-time refresh."""
+        return f"{self.gold}.published_cost_reports"
+
     def all_tables(self) -> list[str]:
         return [
             self.raw_webhooks,

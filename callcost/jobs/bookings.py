@@ -19,9 +19,9 @@ from callcost.plans import state as st
 from callcost.plans import webhooks as wh
 
 
-def webhook_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
+def webhook_flat(spark: SparkSession, tables_dir: str, layers: Layers | None = None) -> DataFrame:
     """Rebuild the silver booking table in full and return it."""
-    layers = Layers.isolated(spark, "bookings")
+    layers = layers or Layers.isolated(spark, "bookings")
     replace_table(bookings(spark, tables_dir), layers.webhook_flat, layers.fmt)
     return spark.table(layers.webhook_flat)
 
@@ -30,9 +30,9 @@ def bookings_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.bookings_by_channel(bookings(spark, tables_dir))
 
 
-def daily_calls_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_calls_by_source(spark: SparkSession, tables_dir: str, layers: Layers | None = None) -> DataFrame:
     """Rebuild the daily gold table in full and return it, newest day first."""
-    layers = Layers.isolated(spark, "daily")
+    layers = layers or Layers.isolated(spark, "daily")
     replace_table(gold.daily_calls_by_source(bookings(spark, tables_dir)), layers.daily_calls_by_source, layers.fmt)
     return spark.table(layers.daily_calls_by_source).orderBy(F.col("booking_date").desc(), F.col("source").asc())
 
@@ -128,9 +128,9 @@ def invitee_current_state(spark: SparkSession, tables_dir: str, batches: int = 2
     return st.invitee_current_state(spark.table(table))
 
 
-def webhook_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def webhook_quarantine(spark: SparkSession, tables_dir: str, layers: Layers | None = None) -> DataFrame:
     """Write the quarantined files to their own table and return it."""
-    layers = Layers.isolated(spark, "quarantine")
+    layers = layers or Layers.isolated(spark, "quarantine")
     table = f"{layers.raw}.webhook_quarantine"
     replace_table(wh.webhook_quarantine(inputs(spark, tables_dir).webhook_files), table, layers.fmt)
     return spark.table(table)

@@ -15,9 +15,9 @@ from callcost.plans import spend as sp
 COST_COLUMNS = ["marketing_channel", "total_booked_calls", "total_spend", "cost_per_booking"]
 
 
-def cost_per_booking_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cost_per_booking_by_channel(spark: SparkSession, tables_dir: str, layers: Layers | None = None) -> DataFrame:
     """Rebuild the flagship gold table and return it, most expensive channel first."""
-    layers = Layers.isolated(spark, "cost")
+    layers = layers or Layers.isolated(spark, "cost")
     report = gold.cost_per_booking_by_channel(bookings(spark, tables_dir), spend_rows(spark, tables_dir))
     replace_table(report, layers.cost_per_booking_by_channel, layers.fmt)
     return spark.table(layers.cost_per_booking_by_channel).orderBy(F.col("cost_per_booking").desc_nulls_last())

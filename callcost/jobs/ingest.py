@@ -31,10 +31,13 @@ def spend_index_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ig.spend_index_health(inputs(spark, tables_dir).spend_index)
 
 
-def spend_ingest_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest every index fetch into an empty raw spend table; return the appended rows."""
+def spend_ingest_run(spark: SparkSession, tables_dir: str, layers: Layers | None = None) -> DataFrame:
+    """Ingest every index fetch into the raw spend table (a new one without ``layers``) and return it.
+
+    Tables beside it keep each run's failures and the audit made after the write.
+    """
     t = inputs(spark, tables_dir)
-    layers = Layers.isolated(spark, "ingest")
+    layers = layers or Layers.isolated(spark, "ingest")
     result = ig.ingest_spend(spark, t.spend_index, t.spend_objects, layers.raw_campaign_data, layers.fmt)
     if not result.wrote:
         return result.appended.limit(0)

@@ -7,22 +7,22 @@ from pyspark.sql import functions as F
 
 from callcost.config import Layers
 from callcost.jobs.common import inputs, spend_rows
-from callcost.operators import append_table, ingest_audit, preview
+from callcost.operators import ingest_audit, preview
 from callcost.plans import ingest as ig
 from callcost.plans import spend as sp
 from callcost.plans.spend import load_campaign_spend_flat
 from callcost.sources import read_input
 
 
-def campaign_spend_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One incremental load into an empty silver spend table; returns the appended rows.
+def campaign_spend_flat(spark: SparkSession, tables_dir: str, layers: Layers | None = None) -> DataFrame:
+    """One incremental load into the silver spend table; returns the appended rows.
 
-    A second load right after finds nothing past the mark and appends nothing.
+    Without ``layers`` the table is a new one. A second load right after finds nothing past the mark and
+    appends nothing.
     """
-    layers = Layers.isolated(spark, "spend")
-    append_table(inputs(spark, tables_dir).spend_downloads, layers.raw_campaign_data, layers.fmt)
-    appended = load_campaign_spend_flat(spark, layers.raw_campaign_data, layers.campaign_spend_flat, layers.fmt)
-    return appended
+    layers = layers or Layers.isolated(spark, "spend")
+    return load_campaign_spend_flat(
+        spark, inputs(spark, tables_dir).spend_downloads, layers.campaign_spend_flat, layers.fmt)
 
 
 def spend_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:

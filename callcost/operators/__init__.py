@@ -13,6 +13,7 @@ from callcost.operators.tables import (
     read_mark,
     replace_table,
     table_exists,
+    table_location,
 )
 
 __all__ = [
@@ -36,5 +37,6 @@ __all__ = [
     "read_mark",
     "replace_table",
     "table_exists",
+    "table_location",
     "table_summary",
 ]

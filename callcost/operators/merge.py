@@ -15,13 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcost.config import scratch_root
-from callcost.operators.tables import append_table, replace_table, table_exists
-
-
-def table_location(spark: SparkSession, table: str) -> str:
-    """Storage location of a catalog table."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"]
+from callcost.operators.tables import append_table, replace_table, table_exists, table_location
 
 
 def merge_into(

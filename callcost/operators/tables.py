@@ -16,10 +16,18 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """Storage location of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"]
+
+
 def append_table(
     df: DataFrame, name: str, fmt: str = "parquet", partition_by: Sequence[str] = ()
 ) -> None:
-    """Append to a table, creating it (and nothing else) on first write."""
+    """Append to a table, creating it and its database on the first write."""
+    if "." in name and not table_exists(df.sparkSession, name):
+        df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
     writer = df.write.format(fmt).mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -31,9 +39,12 @@ def replace_table(
 ) -> None:
     """Replace a table in full with the rows of ``df``.
 
-    ``df`` must not read the table it replaces; cut its lineage first (see ``merge``).
+    ``df`` must not read the table it replaces; cut its lineage first (see ``merge``). A table that
+    keeps its files outside the database's folder stays where it is.
     """
     writer = df.write.format(fmt).mode("overwrite")
+    if table_exists(df.sparkSession, name) and df.sparkSession.catalog.getTable(name).tableType == "EXTERNAL":
+        writer = writer.option("path", table_location(df.sparkSession, name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)

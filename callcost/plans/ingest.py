@@ -1,9 +1,13 @@
 """Daily spend ingestion: list or fall back, download, append raw rows, audit.
 
-All runs (one per index fetch) are processed together as one distributed job: the manifests
-of every run are built with DataFrame operations, joined against the object listing, and the
-fetched files appended in one write. Nothing passes through the driver but the decision
-whether anything arrived at all.
+All runs (one per index fetch) are processed together as one distributed job: the manifests of every
+run are built with DataFrame operations and their files fetched, from an object listing
+(``ingest_spend``) or over the wire (``ingest_live_spend``). What arrived is appended in one write.
+Nothing passes through the driver but the decision whether anything arrived at all.
+
+Every ingestion leaves a record beside the raw table: ``<raw table>_failures`` has a row for each run
+with the files it listed, fetched and missed, and ``<raw table>_audits`` the raw table's totals after
+each write.
 """
 
 from __future__ import annotations
@@ -13,22 +17,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callcost.operators import append_table, ingest_audit, preview
+from callcost.config import scratch_root
+from callcost.operators import append_table, ingest_audit, preview, table_exists
+from callcost.sources.requests import Opener, http_get, request_all
 from callcost.sources.spend import (
     classify_fetches,
     fallback_manifest,
     fetch_from_listing,
+    fetch_urls,
     index_manifest,
     run_manifest,
 )
 
 
 def spend_index_manifest(spend_index: DataFrame) -> DataFrame:
-    return index_manifest(spend_index).drop("fetched_at")
+    return index_manifest(spend_index).drop("index_url", "fetched_at")
 
 
 def spend_fallback_manifest(spend_index: DataFrame) -> DataFrame:
-    return fallback_manifest(spend_index).drop("fetched_at")
+    return fallback_manifest(spend_index).drop("index_url", "fetched_at")
 
 
 def spend_file_fetch(spend_index: DataFrame, spend_objects: DataFrame) -> DataFrame:
@@ -61,8 +68,9 @@ def spend_fetch_failures(spend_index: DataFrame, spend_objects: DataFrame) -> Da
 
 @dataclass
 class IngestResult:
-    """Outcome of an ingestion: what was appended, what failed per run, and the table audit."""
+    """Outcome of an ingestion: every listed file, what was appended, what failed per run, the audit."""
 
+    fetched: DataFrame
     appended: DataFrame
     failures: DataFrame
     audit: DataFrame | None
@@ -77,23 +85,65 @@ def ingest_spend(
     raw_table: str,
     fmt: str = "parquet",
 ) -> IngestResult:
-    """Run ingestion for every index fetch and append the downloads to the raw spend table.
+    """Run ingestion for every index fetch against an object listing, and record it."""
+    return record_ingest(spark, fetch_from_listing(run_manifest(spend_index), spend_objects), raw_table, fmt)
 
-    The fetched rows are checkpointed once (the download is a side effect and is used for both
-    the append and the failure report). Runs with no download write nothing; when no run has
-    one, the table is not touched at all.
+
+def request_indexes(accounts: DataFrame, partitions: int, timeout: float = 30.0, opener: Opener = http_get) -> DataFrame:
+    """Request the file index of every account by its address; one index fetch each.
+
+    ``accounts`` has ``index_url`` and ``run_at``, the time that the run goes by. An address that does not
+    answer is a failed fetch with status 0.
+    """
+    answers = request_all(accounts.select(F.col("index_url").alias("url")), partitions, timeout, opener)
+    return accounts.join(answers, accounts["index_url"] == answers["url"], "left").select(
+        F.lit(None).cast("bigint").alias("fetch_id"),
+        F.lit(None).cast("bigint").alias("account_id"),
+        "index_url",
+        F.col("run_at").alias("fetched_at"),
+        F.coalesce("http_status", F.lit(0)).alias("http_status"),
+        "body",
+    )
+
+
+def ingest_live_spend(
+    spark: SparkSession,
+    accounts: DataFrame,
+    raw_table: str,
+    partitions: int,
+    timeout: float = 30.0,
+    opener: Opener = http_get,
+    fmt: str = "parquet",
+) -> IngestResult:
+    """Ingest spend over the wire: each account's index first, then the files it names.
+
+    An index that can't be had or read is replaced by the seven daily file names before the run. The
+    answers of the first step are stored before the second reads them, so no address is asked twice.
+    """
+    scratch_root(spark)
+    indexes = request_indexes(accounts, partitions, timeout, opener).checkpoint(eager=True)
+    return record_ingest(spark, fetch_urls(run_manifest(indexes), partitions, timeout, opener), raw_table, fmt)
+
+
+def record_ingest(spark: SparkSession, fetched: DataFrame, raw_table: str, fmt: str = "parquet") -> IngestResult:
+    """Append what arrived to the raw spend table, then record each run's failures and the table's audit.
+
+    The fetched rows are checkpointed first: fetching is a side effect, and several steps use them.
+    Runs with no download append nothing; when no run has one, the raw table is not touched at all.
     """
-    fetched = fetch_from_listing(run_manifest(spend_index), spend_objects).checkpoint(eager=True)
+    fetched = fetched.checkpoint(eager=True)
     rows = fetched_to_raw(fetched)
-    failures = spend_fetch_failures_from(fetched)
-    wrote = rows.limit(1).count() > 0
+    failures = fetch_report(fetched, ["index_url", F.col("fetched_at").alias("run_at")])
+    wrote = not rows.isEmpty()
     if wrote:
         append_table(rows, raw_table, fmt)
         spark.catalog.refreshTable(raw_table)
+    append_table(failures, f"{raw_table}_failures", fmt)
     audit = sample = None
-    if spark.catalog.tableExists(raw_table):
+    if table_exists(spark, raw_table):
         table = spark.table(raw_table)
         audit = ingest_audit(table)
+        append_table(audit.select(F.current_timestamp().alias("audited_at"), "*"), f"{raw_table}_audits", fmt)
         sample = preview(
             table.select(
                 "source_file",
@@ -103,29 +153,30 @@ def ingest_spend(
             ),
             5,
         )
-    return IngestResult(appended=rows, failures=failures, audit=audit, sample=sample, wrote=wrote)
+    return IngestResult(fetched, rows, failures, audit, sample, wrote)
 
 
-def spend_fetch_failures_from(fetched: DataFrame) -> DataFrame:
-    """Failure report of already fetched manifest rows; names sorted, NULLs first."""
+def fetch_report(fetched: DataFrame, run: list) -> DataFrame:
+    """Files listed, fetched and failed for each ``run``; failed names sorted, NULLs first."""
     failed_name = F.when(F.col("error").isNotNull(), F.struct(F.col("name").alias("n")))
-    per_run = fetched.groupBy("fetch_id", "account_id").agg(
+    per_run = fetched.groupBy(*run).agg(
         F.bool_or("used_fallback").alias("is_fallback"),
         F.count(F.lit(1)).alias("listed"),
         F.count(F.when(F.col("error").isNull(), F.lit(1))).alias("fetched"),
         F.collect_list(failed_name).alias("_failed"),
     )
     return per_run.select(
-        "fetch_id",
-        "account_id",
-        "is_fallback",
-        "listed",
-        "fetched",
+        *per_run.columns[:-1],
         (F.col("listed") - F.col("fetched")).alias("failed"),
         F.transform(F.array_sort("_failed"), lambda s: s["n"]).alias("failed_names"),
     )
 
 
+def spend_fetch_failures_from(fetched: DataFrame) -> DataFrame:
+    """Failure report of already fetched manifest rows, by index fetch."""
+    return fetch_report(fetched, ["fetch_id", "account_id"])
+
+
 def spend_index_health(spend_index: DataFrame) -> DataFrame:
     """Per account: fetches, failures, empty listings, last success and the latest status."""
     c = classify_fetches(spend_index)

@@ -591,6 +591,29 @@ WHERE regexp_full_match(raw_json, '[[:space:]]*') OR kind IS NULL OR kind <> 'OB
    OR COALESCE(json_type(j, '$.event'), 'NULL') <> 'VARCHAR'
 """
 
+MONTHLY_LAYER_REFRESH_SQL = _both("""
+, days AS (
+  SELECT modified_at AS t FROM webhook_files UNION ALL SELECT download_timestamp FROM spend_downloads
+),
+refreshes AS (
+  SELECT DISTINCT timezone('UTC', date_trunc('month', timezone('UTC', t)) + INTERVAL 1 MONTH) AS refreshed_at
+  FROM days WHERE t IS NOT NULL
+),
+booked AS (
+  SELECT refreshed_at, marketing_campaign AS marketing_channel, COUNT(*) AS total_booked_calls
+  FROM refreshes JOIN flat ON modified_at < refreshed_at GROUP BY ALL
+),
+spent AS (
+  SELECT refreshed_at, marketing_channel, SUM(daily_spend) AS total_spend
+  FROM (SELECT DISTINCT refreshed_at, spend_date, marketing_channel, daily_spend
+        FROM refreshes JOIN entries ON download_timestamp < refreshed_at)
+  WHERE marketing_channel IS NOT NULL GROUP BY ALL
+)
+SELECT refreshed_at, marketing_channel, CAST(total_booked_calls AS BIGINT) AS total_booked_calls, total_spend,
+  CASE WHEN total_booked_calls > 0 THEN total_spend / total_booked_calls END AS cost_per_booking
+FROM booked FULL OUTER JOIN spent USING (refreshed_at, marketing_channel)
+""")
+
 INVITEE_IDENTITY_CLUSTERS_SQL = "WITH RECURSIVE" + WEBHOOK_CTES.strip()[len("WITH"):] + """,
 people AS (
   SELECT DISTINCT invitee_uri,
@@ -621,6 +644,7 @@ FROM labelled
 """
 
 REFERENCE_SQL: dict[str, str] = {
+    "monthly_layer_refresh": MONTHLY_LAYER_REFRESH_SQL,
     "invitee_identity_clusters": INVITEE_IDENTITY_CLUSTERS_SQL,
     "spend_file_quarantine": SPEND_FILE_QUARANTINE_SQL,
     "spend_fetch_failures": SPEND_FETCH_FAILURES_SQL,

@@ -46,15 +46,20 @@ def campaign_spend_flat(raw_spend: DataFrame, mark: int | None = None) -> DataFr
     return spend_entries(newer_than_mark(raw_spend, "download_timestamp", mark))
 
 
-def load_campaign_spend_flat(spark: SparkSession, raw_table: str, target: str, fmt: str = "parquet") -> DataFrame:
-    """Incrementally append to silver spend: only raw rows past the target's current mark.
+def load_campaign_spend_flat(
+    spark: SparkSession, raw_spend: str | DataFrame, target: str, fmt: str = "parquet"
+) -> DataFrame:
+    """Incrementally append to silver spend: only raw rows (a table's name, or its rows) past the
+    target's current mark.
 
     The mark is read before the load; the first run creates the target; a rerun with no newer
     raw rows appends nothing. Returns the rows this run appended.
     """
     mark = read_mark(spark, target, "download_timestamp")
-    spark.catalog.refreshTable(raw_table)
-    append_table(campaign_spend_flat(spark.table(raw_table), mark), target, fmt)
+    if isinstance(raw_spend, str):
+        spark.catalog.refreshTable(raw_spend)
+        raw_spend = spark.table(raw_spend)
+    append_table(campaign_spend_flat(raw_spend, mark), target, fmt)
     spark.catalog.refreshTable(target)
     # Every row present before this run is at or below the old mark, so the rows past it are
     # exactly the ones just appended.

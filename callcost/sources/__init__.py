@@ -1,5 +1,6 @@
 """Readers for input tables, landed webhook files and spend downloads."""
 
+from callcost.sources.requests import http_get, request_all
 from callcost.sources.spend import (
     fallback_manifest,
     fetch_from_listing,
@@ -22,12 +23,14 @@ __all__ = [
     "fallback_manifest",
     "fetch_from_listing",
     "fetch_urls",
+    "http_get",
     "index_manifest",
     "landed_files_as_raw",
     "read_input",
     "read_json",
     "read_json_documents",
     "read_raw_files",
+    "request_all",
     "run_manifest",
     "stream_raw_files",
     "with_file_lineage",

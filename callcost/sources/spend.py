@@ -3,19 +3,16 @@
 An ingestion run starts from one fetch of an account's file index. A readable index lists the
 files to download; an unreadable one falls back to the seven daily file names before the run
 day. The download is a join against the object listing (a table of what sits in the
-accounts' folders) or, for live stores, an HTTP fetch on the executors.
+accounts' folders) or, for live stores, requests made on the executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from callcost.functions import folder_of, is_json_object, utc_date
+from callcost.sources.requests import Opener, http_get, request_all, request_succeeded
 
 # Elements are parsed one by one, so one that is no object can't spoil the listing.
 INDEX_DOCUMENT = "files array<string>"
@@ -50,7 +47,7 @@ def index_manifest(spend_index: DataFrame) -> DataFrame:
     """
     ok = classify_fetches(spend_index).where("ok")
     entries = ok.select(
-        "fetch_id", "account_id", "base_url", "fetched_at", F.explode("files").alias("entry")
+        "fetch_id", "account_id", "index_url", "base_url", "fetched_at", F.explode("files").alias("entry")
     ).withColumn("f", F.from_json("entry", INDEX_ENTRY))
     return entries.select(
         "fetch_id",
@@ -59,6 +56,7 @@ def index_manifest(spend_index: DataFrame) -> DataFrame:
         F.coalesce(F.col("f.url"), F.concat(F.col("base_url"), F.col("f.name"))).alias("url"),
         F.col("f.last_modified").alias("last_modified"),
         F.coalesce(F.col("f.fallback_generated"), F.lit(False)).alias("is_fallback_generated"),
+        "index_url",
         "fetched_at",
     )
 
@@ -69,6 +67,7 @@ def fallback_manifest(spend_index: DataFrame, days: int = FALLBACK_DAYS) -> Data
     per_day = failed.select(
         "fetch_id",
         "account_id",
+        "index_url",
         "base_url",
         "fetched_at",
         F.explode(F.sequence(F.lit(1), F.lit(days))).alias("days_back"),
@@ -85,6 +84,7 @@ def fallback_manifest(spend_index: DataFrame, days: int = FALLBACK_DAYS) -> Data
         name.alias("name"),
         F.concat(F.col("base_url"), name).alias("url"),
         F.lit(True).alias("is_fallback_generated"),
+        "index_url",
         "fetched_at",
     )
 
@@ -95,7 +95,7 @@ def run_manifest(spend_index: DataFrame) -> DataFrame:
     ``used_fallback`` says which of the two the run had; single index entries may be flagged as
     generated by a fallback all the same.
     """
-    cols = ["fetch_id", "account_id", "name", "url", "is_fallback_generated", "fetched_at"]
+    cols = ["fetch_id", "account_id", "index_url", "name", "url", "is_fallback_generated", "fetched_at"]
     listed = index_manifest(spend_index).select(*cols, F.lit(False).alias("used_fallback"))
     return listed.unionByName(fallback_manifest(spend_index).select(*cols, F.lit(True).alias("used_fallback")))
 
@@ -128,49 +128,21 @@ def fetch_from_listing(manifest: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
-FETCH_RESULT = StructType(
-    [
-        StructField("url", StringType()),
-        StructField("body", StringType()),
-        StructField("error", StringType()),
-    ]
-)
-
-
-def fetch_urls(manifest: DataFrame, partitions: int, timeout: float = 30.0) -> DataFrame:
-    """Download every distinct manifest URL on the executors, then join the texts back.
+def fetch_urls(
+    manifest: DataFrame, partitions: int, timeout: float = 30.0, opener: Opener = http_get
+) -> DataFrame:
+    """Request every distinct manifest URL on the executors, then join the texts back.
 
-    Distinct URLs are spread over ``partitions`` tasks, each downloading its share in an Arrow
-    batch loop with a timeout; a failed URL yields an ``error`` text and the rest continue.
-    The downloads are a side effect, so callers should checkpoint the result before using it
-    twice.
+    ``error`` is 'no_name' for an entry without a name, 'not_found' when its request failed, else NULL
+    with the text in ``body``; ``failure`` says what went wrong. One failure never affects other rows.
+    Requests are a side effect, so callers should checkpoint the result before using it twice.
     """
-
-    def download(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Defined here so that it is shipped to the executors by value.
-        import urllib.request
-
-        for batch in batches:
-            bodies, errors = [], []
-            for url in batch["url"]:
-                try:
-                    with urllib.request.urlopen(url, timeout=timeout) as resp:
-                        charset = resp.headers.get_content_charset() or "utf-8"
-                        bodies.append(resp.read().decode(charset, errors="replace"))
-                        errors.append(None)
-                except Exception as exc:
-                    bodies.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:500])
-            yield pd.DataFrame({"url": batch["url"], "body": bodies, "error": errors})
-
-    urls = manifest.select("url").where(F.col("url").isNotNull()).distinct().repartition(partitions, "url")
-    fetched = urls.mapInPandas(download, FETCH_RESULT)
-    joined = manifest.join(fetched, "url", "left")
-    error = F.when(F.col("name").isNull(), F.lit("no_name")).otherwise(
-        F.when(F.col("error").isNotNull() | F.col("body").isNull(), F.coalesce("error", F.lit("not_found")))
-    )
+    answers = request_all(manifest.where(F.col("name").isNotNull()).select("url"), partitions, timeout, opener)
+    joined = manifest.join(answers, "url", "left")
+    error = F.when(F.col("name").isNull(), F.lit("no_name")).when(~request_succeeded(), F.lit("not_found"))
     return joined.select(
         *manifest.columns,
         F.when(error.isNull(), F.col("body")).alias("body"),
         error.alias("error"),
+        F.when(error == "not_found", F.coalesce("failure", F.concat(F.lit("status "), "http_status"))).alias("failure"),
     )

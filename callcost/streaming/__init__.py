@@ -8,17 +8,20 @@ triggers every ``interval``.
 """
 
 from callcost.streaming.aggregates import daily_calls_stream, hourly_bookings_stream
+from callcost.streaming.cost import cost_per_booking_stream, run_until_stopped
 from callcost.streaming.dedup import redelivery_dedup_stream
 from callcost.streaming.flatten import spend_flat_stream, webhook_flat_stream
 from callcost.streaming.landing import land_webhooks, stream_to_table, trigger_options
 from callcost.streaming.state import invitee_state_stream
 
 __all__ = [
+    "cost_per_booking_stream",
     "daily_calls_stream",
     "hourly_bookings_stream",
     "invitee_state_stream",
     "land_webhooks",
     "redelivery_dedup_stream",
+    "run_until_stopped",
     "spend_flat_stream",
     "stream_to_table",
     "trigger_options",

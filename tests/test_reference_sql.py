@@ -7,11 +7,13 @@ import pytest
 from callcost.jobs import bookings as jb
 from callcost.jobs import gold as jg
 from callcost.jobs import ingest as ji
+from callcost.jobs import refresh as jr
 from callcost.jobs import spend as js
 from callcost.plans.reference_sql import REFERENCE_SQL
 from compare import diff, duckdb_rows, spark_rows
 
 JOBS = {
+    "monthly_layer_refresh": jr.monthly_layer_refresh,
     "bookings_by_channel": jb.bookings_by_channel,
     "daily_calls_by_source": jb.daily_calls_by_source,
     "campaign_spend_flat": js.campaign_spend_flat,
