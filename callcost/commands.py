@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcost.config import Layers
-from callcost.jobs.refresh import monthly_layer_refresh
+from callcost.jobs.refresh import monthly_layer_refresh, raw_webhooks_compaction
+from callcost.plans.erasure import erase_invitee
 from callcost.plans.ingest import ingest_live_spend
 from callcost.streaming.cost import cost_per_booking_stream, run_until_stopped
 from callcost.streaming.landing import land_webhooks
@@ -96,7 +97,27 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.table(layers.cost_per_booking_by_channel)
 
 
+def _erase_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("address", help="e-mail address of the person")
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Erase everything that mentions a person's address from all layers and show how many rows changed."""
+    return erase_invitee(spark, layers_of(spark, args), args.address)
+
+
+def _compact_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("tables_dir", help="folder holding the table of landed files")
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Pack landed webhook files into few archive files a day and check them against the originals."""
+    return raw_webhooks_compaction(spark, args.tables_dir, layers_of(spark, args))
+
+
 COMMANDS: dict[str, tuple[Callable, Callable]] = {
+    "compact": (_compact_arguments, compact),
+    "erase": (_erase_arguments, erase),
     "ingest": (_ingest_arguments, ingest),
     "land": (_land_arguments, land),
     "report": (_report_arguments, report),

@@ -141,6 +141,11 @@ class Layers:
     def cost_per_booking_by_channel(self) -> str:
         return f"{self.gold}.cost_per_booking_by_channel"
 
+    @property
+    def raw_webhooks_archive(self) -> str:
+        """Landed webhook files packed by day."""
+        return f"{self.raw}.raw_webhooks_archive"
+
     @property
     def published_cost_reports(self) -> str:
         """The cost report as it was at each point-in-time refresh."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callcost.config import Layers
 from callcost.jobs.common import as_uri
 from callcost.plans import refresh
+from callcost.plans.archive import archive_summary, archive_webhooks
 from callcost.sources import read_input
 
 
@@ -23,3 +24,10 @@ def monthly_layer_refresh(
     for moment in refresh.month_ends(files, spend) if as_of is None else [as_of]:
         refresh.refresh_as_of(spark, layers, files, types, spend, as_uri(tables_dir), moment)
     return spark.table(layers.published_cost_reports)
+
+
+def raw_webhooks_compaction(spark: SparkSession, tables_dir: str, layers: Layers | None = None) -> DataFrame:
+    """Pack the landed webhook files into the archive table, verify it, and describe each day of it."""
+    layers = layers or Layers.isolated(spark, "archive")
+    archive_webhooks(spark, read_input(spark, tables_dir, "webhook_files"), layers.raw_webhooks_archive, layers.fmt)
+    return archive_summary(spark.table(layers.raw_webhooks_archive))

@@ -614,6 +614,16 @@ SELECT refreshed_at, marketing_channel, CAST(total_booked_calls AS BIGINT) AS to
 FROM booked FULL OUTER JOIN spent USING (refreshed_at, marketing_channel)
 """)
 
+# Only DuckDB lacks a CRC-32 and the archive's data files, so these are left to hand-worked tests.
+RAW_WEBHOOKS_DAYS_SQL = """
+SELECT {day} AS landing_date, COUNT(*) AS files, CAST(SUM(file_size_bytes) AS BIGINT) AS total_bytes
+FROM webhook_files GROUP BY ALL
+""".format(day=_utc_date("modified_at"))
+
+COST_PER_BOOKING_STREAM_SQL = COST_PER_BOOKING_BY_CHANNEL_SQL.replace(
+    "SELECT DISTINCT spend_date, marketing_channel, daily_spend FROM entries\n",
+    "SELECT DISTINCT spend_date, marketing_channel, daily_spend FROM entries_all\n")
+
 INVITEE_IDENTITY_CLUSTERS_SQL = "WITH RECURSIVE" + WEBHOOK_CTES.strip()[len("WITH"):] + """,
 people AS (
   SELECT DISTINCT invitee_uri,
@@ -644,6 +654,7 @@ FROM labelled
 """
 
 REFERENCE_SQL: dict[str, str] = {
+    "cost_per_booking_stream": COST_PER_BOOKING_STREAM_SQL,
     "monthly_layer_refresh": MONTHLY_LAYER_REFRESH_SQL,
     "invitee_identity_clusters": INVITEE_IDENTITY_CLUSTERS_SQL,
     "spend_file_quarantine": SPEND_FILE_QUARANTINE_SQL,
