@@ -15,6 +15,8 @@ from callcost.operators import replace_table
 from callcost.plans import bookings as bk
 from callcost.plans import gold
 from callcost.plans import models
+from callcost.plans import people
+from callcost.plans import reconciliation
 from callcost.plans import state as st
 from callcost.plans import webhooks as wh
 
@@ -152,3 +154,17 @@ def webhook_field_completeness(spark: SparkSession, tables_dir: str) -> DataFram
 def webhook_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.webhook_arrival_lag(inputs(spark, tables_dir).webhook_files)
 
+
+def touch_attribution_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    booked = bookings(spark, tables_dir, with_landing_time=True)
+    return people.touch_attribution_by_channel(booked, bk.invitee_identity_clusters(booked))
+
+
+def booking_funnel_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = inputs(spark, tables_dir)
+    return people.booking_funnel_by_channel(t.webhook_files, t.event_types, t.no_show_files)
+
+
+def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = inputs(spark, tables_dir)
+    return reconciliation.layer_reconciliation(t.webhook_files, t.event_types, t.spend_downloads)

@@ -27,6 +27,11 @@ def spend_fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ig.spend_fetch_failures(t.spend_index, t.spend_objects)
 
 
+def spend_fetch_retry_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = inputs(spark, tables_dir)
+    return ig.spend_fetch_retry_report(t.spend_index, t.spend_objects)
+
+
 def spend_index_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ig.spend_index_health(inputs(spark, tables_dir).spend_index)
 

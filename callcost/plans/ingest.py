@@ -12,15 +12,19 @@ each write.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callcost.config import scratch_root
+from callcost.functions import hours_between, iso_date, utc_date
 from callcost.operators import append_table, ingest_audit, preview, table_exists
 from callcost.sources.requests import Opener, http_get, request_all
 from callcost.sources.spend import (
+    SPEND_FILE_PREFIX,
+    SPEND_FILE_SUFFIX,
     classify_fetches,
     fallback_manifest,
     fetch_from_listing,
@@ -206,3 +210,26 @@ def spend_objects_never_downloaded(spend_objects: DataFrame, raw_spend: DataFram
         "last_modified",
         F.when(F.col("_latest") >= F.col("last_modified"), days).alias("days_waiting"),
     )
+
+
+def spend_fetch_retry_report(spend_index: DataFrame, spend_objects: DataFrame) -> DataFrame:
+    """Files that one run could not find and a later run fetched, with the delay.
+
+    One row per URL: its first failure, the first success after it and the number of runs that failed in
+    between. A URL's runs meet in one shuffle, as one row each.
+    """
+    fetched = fetch_from_listing(run_manifest(spend_index), spend_objects)
+    runs = fetched.where(F.col("url").isNotNull()).groupBy("url", "fetch_id", "fetched_at").agg(
+        F.bool_or(F.coalesce(F.col("error") == "not_found", F.lit(False))).alias("missed"),
+        F.bool_or(F.col("error").isNull()).alias("arrived"))
+    of_url = Window.partitionBy("url")
+    failed = runs.withColumn("first_failed_at", F.min(F.when(F.col("missed"), F.col("fetched_at"))).over(of_url))
+    later = F.col("arrived") & (F.col("fetched_at") > F.col("first_failed_at"))
+    ended = failed.withColumn("arrived_at", F.min(F.when(later, F.col("fetched_at"))).over(of_url))
+    report = ended.where(F.col("missed") & (F.col("fetched_at") < F.col("arrived_at"))).groupBy(
+        "url", "first_failed_at", "arrived_at").agg(F.count_distinct("fetch_id").alias("failed_runs"))
+    day = F.regexp_extract("url", rf"(?:^|/){SPEND_FILE_PREFIX}(\d{{4}}-\d{{2}}-\d{{2}}){re.escape(SPEND_FILE_SUFFIX)}$", 1)
+    return report.select(
+        "url", "first_failed_at", "arrived_at", "failed_runs",
+        hours_between("first_failed_at", "arrived_at").alias("delay_hours"),
+        F.datediff(utc_date("arrived_at"), iso_date(day)).alias("lookback_days"))

@@ -653,7 +653,88 @@ SELECT node AS invitee_uri, cluster_id, COUNT(*) OVER (PARTITION BY cluster_id)
 FROM labelled
 """
 
+TOUCH_ATTRIBUTION_BY_CHANNEL_SQL = INVITEE_IDENTITY_CLUSTERS_SQL.rsplit("SELECT node AS invitee_uri", 1)[0] + """,
+kept AS (
+  SELECT invitee_uri, marketing_campaign, {created} AS made
+  FROM flat WHERE invitee_uri IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY invitee_uri ORDER BY modified_at, file_path) = 1
+),
+touches AS (
+  SELECT cluster_id, marketing_campaign AS marketing_channel,
+    row_number() OVER (PARTITION BY cluster_id ORDER BY made NULLS LAST, invitee_uri) AS place,
+    COUNT(*) OVER (PARTITION BY cluster_id) AS n
+  FROM kept JOIN labelled ON node = invitee_uri
+)
+SELECT marketing_channel, COUNT(DISTINCT cluster_id) AS persons, COUNT(*) FILTER (place = 1) AS first_touch,
+  COUNT(*) FILTER (place = n) AS last_touch, SUM(1.0::DOUBLE / n) AS linear_credit
+FROM touches GROUP BY ALL
+""".format(created=_instant("webhook_received_at"))
+
+BOOKING_FUNNEL_BY_CHANNEL_SQL = WEBHOOK_CTES + """
+, cohort AS (
+  SELECT invitee_uri, marketing_campaign, {day} AS day FROM flat WHERE invitee_uri IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY invitee_uri ORDER BY modified_at, file_path) = 1
+),
+moved AS (
+  SELECT json_extract_string(j, '$.payload.uri') AS uri FROM docs
+  WHERE json_extract_string(j, '$.event') IN ('invitee.created', 'invitee.canceled')
+    AND json_extract_string(j, '$.payload.rescheduled') = 'true'
+),
+absent AS (
+  SELECT json_extract_string(j, '$.payload.uri') AS uri
+  FROM (SELECT CASE WHEN json_valid(raw_json) THEN raw_json END AS j FROM no_show_files)
+  WHERE json_extract_string(j, '$.event') = 'invitee_no_show.created'
+)
+SELECT CAST(date_trunc('week', day) AS DATE) AS week_start, marketing_campaign AS marketing_channel, COUNT(*) AS bookings,
+  COUNT(*) FILTER (invitee_uri IN (SELECT invitee_uri FROM fields
+    WHERE webhook_event_type = 'invitee.canceled' AND invitee_uri IS NOT NULL)) AS canceled,
+  COUNT(*) FILTER (invitee_uri IN (SELECT uri FROM moved WHERE uri IS NOT NULL)) AS rescheduled,
+  COUNT(*) FILTER (invitee_uri IN (SELECT uri FROM absent WHERE uri IS NOT NULL)) AS no_shows
+FROM cohort GROUP BY ALL
+""".format(day=_date_prefix("event_start_time"))
+
+SPEND_FETCH_RETRY_REPORT_SQL = INDEX_CTES + """
+, failed AS (SELECT url, MIN(fetched_at) AS first_failed_at FROM fetched WHERE error = 'not_found' GROUP BY url),
+arrived AS (
+  SELECT url, first_failed_at, MIN(fetched_at) AS arrived_at FROM failed JOIN fetched USING (url)
+  WHERE error IS NULL AND fetched_at > first_failed_at GROUP BY ALL
+)
+SELECT a.url, first_failed_at, arrived_at, COUNT(DISTINCT fetch_id) AS failed_runs,
+  (epoch_us(arrived_at) - epoch_us(first_failed_at)) / 3600000000.0::DOUBLE AS delay_hours,
+  CAST({arrived} - CAST(try_strptime(regexp_extract(a.url, '(?:^|/)spend_data_(\\d{{4}}-\\d{{2}}-\\d{{2}})\\.json$', 1),
+    '%Y-%m-%d') AS DATE) AS INTEGER) AS lookback_days
+FROM arrived a JOIN fetched f ON f.url = a.url AND error = 'not_found' AND fetched_at < arrived_at GROUP BY ALL
+""".format(arrived=_utc_date("arrived_at"))
+
+# The reasons are those of the two quarantine statements.
+LAYER_RECONCILIATION_SQL = _both("""
+, held AS ({webhook_quarantine}),
+refused AS ({spend_quarantine}),
+fates AS (
+  SELECT 'webhook' AS feed, {landed} AS landed_on,
+    COALESCE(reason, CASE WHEN webhook_event_type IS DISTINCT FROM 'invitee.created' THEN 'other_event'
+                          WHEN uri IS NOT NULL THEN 'loaded' ELSE 'unmapped_type' END) AS fate,
+    COUNT(*) AS files
+  FROM fields LEFT JOIN (SELECT file_path, reason FROM held) USING (file_path) LEFT JOIN paid ON event_type_uri = uri GROUP BY ALL
+  UNION ALL
+  SELECT 'spend', {downloaded}, CASE WHEN download_timestamp > TIMESTAMPTZ '1900-01-01 00:00:00+00' THEN 'loaded' ELSE 'not_loaded' END,
+    COUNT(*)
+  FROM usable WHERE len(elems) > 0 GROUP BY ALL
+  UNION ALL
+  SELECT 'spend', {downloaded}, reason, COUNT(*) FROM refused GROUP BY ALL
+),
+entry_rows AS (SELECT {downloaded} AS landed_on, COUNT(*) AS n FROM entries GROUP BY ALL)
+SELECT feed, f.landed_on, fate, files,
+  CAST(CASE WHEN fate <> 'loaded' THEN 0 WHEN feed = 'webhook' THEN files ELSE n END AS BIGINT) AS silver_rows
+FROM fates f LEFT JOIN entry_rows e ON f.feed = 'spend' AND f.landed_on IS NOT DISTINCT FROM e.landed_on
+""".format(webhook_quarantine=WEBHOOK_QUARANTINE_SQL, spend_quarantine=SPEND_FILE_QUARANTINE_SQL,
+           landed=_utc_date("modified_at"), downloaded=_utc_date("download_timestamp")))
+
 REFERENCE_SQL: dict[str, str] = {
+    "touch_attribution_by_channel": TOUCH_ATTRIBUTION_BY_CHANNEL_SQL,
+    "booking_funnel_by_channel": BOOKING_FUNNEL_BY_CHANNEL_SQL,
+    "spend_fetch_retry_report": SPEND_FETCH_RETRY_REPORT_SQL,
+    "layer_reconciliation": LAYER_RECONCILIATION_SQL,
     "cost_per_booking_stream": COST_PER_BOOKING_STREAM_SQL,
     "monthly_layer_refresh": MONTHLY_LAYER_REFRESH_SQL,
     "invitee_identity_clusters": INVITEE_IDENTITY_CLUSTERS_SQL,

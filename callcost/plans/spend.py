@@ -7,7 +7,7 @@ reports undo that with a distinct on (day, channel, amount).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcost.functions import folder_of, is_blank, is_json, iso_date, normalized_label
@@ -170,8 +170,8 @@ def spend_entry_anomalies(spend_rows: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
-def spend_file_quarantine(raw_spend: DataFrame) -> DataFrame:
-    """Raw downloads whose text yields no entries, with the reason.
+def spend_quarantine_reason() -> Column:
+    """Why a raw download's text yields no entries; NULL when it yields some.
 
     'empty' (only white space), 'not_json' (not valid JSON), 'empty_array' ([]),
     'bad_element' (an array holding a non-object element), 'not_array' (valid JSON that is
@@ -187,12 +187,17 @@ def spend_file_quarantine(raw_spend: DataFrame) -> DataFrame:
         .when(valid, F.lit("bad_element"))
         .otherwise(F.lit("not_array"))
     )
+    return F.when(F.coalesce(n_entries, F.lit(-1)) <= 0, reason)
+
+
+def spend_file_quarantine(raw_spend: DataFrame) -> DataFrame:
+    """Raw downloads whose text yields no entries, with the reason."""
     return raw_spend.select(
         "source_file",
         "file_url",
         "download_timestamp",
         "is_fallback_generated",
-        F.when(F.coalesce(n_entries, F.lit(-1)) <= 0, reason).alias("reason"),
+        spend_quarantine_reason().alias("reason"),
     ).where(F.col("reason").isNotNull())
 
 

@@ -160,21 +160,25 @@ def has_string_field(col: str | Column, path: str) -> Column:
     )
 
 
-def webhook_quarantine(webhook_files: DataFrame) -> DataFrame:
-    """Landed files that cannot become bookings, with the first structural reason.
+def quarantine_reason() -> Column:
+    """The first structural reason for which a landed file cannot become a booking, else NULL.
 
     'empty' (only white space), 'not_json' (not one JSON value), 'not_object' (valid, but not
-    an object), 'no_event' (no string ``event`` field). Files passing every check are absent.
+    an object), 'no_event' (no string ``event`` field).
     """
     kind = json_kind("raw_json")
-    reason = (
+    return (
         F.when(is_blank("raw_json"), F.lit("empty"))
         .when(kind.isNull(), F.lit("not_json"))
         .when(kind != F.lit("object"), F.lit("not_object"))
         .when(~F.coalesce(has_string_field("raw_json", "$.event"), F.lit(False)), F.lit("no_event"))
     )
+
+
+def webhook_quarantine(webhook_files: DataFrame) -> DataFrame:
+    """Landed files that cannot become bookings, with the reason. Files passing every check are absent."""
     return (
-        webhook_files.select("file_path", reason.alias("reason"), "file_size_bytes", "modified_at")
+        webhook_files.select("file_path", quarantine_reason().alias("reason"), "file_size_bytes", "modified_at")
         .where(F.col("reason").isNotNull())
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 # Tables whose rows carry whole documents to parse: CPU-heavy per row, so worth spreading.
-DOCUMENT_TABLES = frozenset({"webhook_files", "spend_downloads"})
+DOCUMENT_TABLES = frozenset({"webhook_files", "no_show_files", "spend_downloads"})
 
 
 def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

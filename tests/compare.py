@@ -8,7 +8,8 @@ from decimal import Decimal
 
 import duckdb
 
-INPUT_TABLES = ["webhook_files", "event_types", "spend_index", "spend_objects", "spend_downloads"]
+INPUT_TABLES = ["webhook_files", "event_types", "spend_index", "spend_objects", "spend_downloads",
+                "no_show_files", "campaign_spend_objects"]
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

@@ -13,6 +13,10 @@ from callcost.plans.reference_sql import REFERENCE_SQL
 from compare import diff, duckdb_rows, spark_rows
 
 JOBS = {
+    "touch_attribution_by_channel": jb.touch_attribution_by_channel,
+    "booking_funnel_by_channel": jb.booking_funnel_by_channel,
+    "layer_reconciliation": jb.layer_reconciliation,
+    "spend_fetch_retry_report": ji.spend_fetch_retry_report,
     "monthly_layer_refresh": jr.monthly_layer_refresh,
     "bookings_by_channel": jb.bookings_by_channel,
     "daily_calls_by_source": jb.daily_calls_by_source,
