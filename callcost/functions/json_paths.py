@@ -8,11 +8,12 @@ other scalars, objects and arrays as compact JSON text, a repeated key resolves
 occurrence, and text that does not parse gives NULL. It re-parses the document for every
 path, though, so reading the twenty-five booking fields that way parses each file 25 times.
 
-The fast path parses each document once with ``from_json`` into a struct whose leaves are
-strings (non-string values come back as the same compact JSON text). ``from_json`` resolves a
-repeated key to its *last* occurrence, so each document is also checked with the strict
-parser ``try_parse_json``, which rejects repeated keys and malformed text: only documents
-that pass read from the struct, the rare others fall back to ``get_json_object``.
+The fast path parses each document with ``from_json`` into a struct whose leaves are strings
+(non-string values come back as the same compact JSON text). ``from_json`` resolves a repeated key to
+its *last* occurrence, so each document is also checked with the strict parser ``try_parse_json``,
+which rejects repeated keys. One parser reads the document inside an object, the other inside an array,
+so together they also tell that it is exactly one value. Only documents that pass both read from the
+struct; the rare others are examined further and fall back to ``get_json_object``.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from callcost.schemas import WEBHOOK_PATH
 
 # Column holding the parse of a webhook document: struct(valid boolean, strict boolean, doc struct).
 PARSED = "_parsed"
+_BROKEN = "_broken"
 
 # Path of the first answer; read from the answers array, not the struct.
 _FIRST_ANSWER = "$.payload.questions_and_answers[0].answer"
@@ -90,13 +92,16 @@ def json_path(col: str | Column, path: str) -> Column:
 
 
 def parse_webhook(col: str | Column = "raw_json") -> Column:
-    """One parse of a webhook document: ``struct(valid, strict, doc)``."""
+    """A webhook document read by two parsers: ``struct(strict, doc)``.
+
+    ``strict`` says that the text is one JSON value without repeated keys, which ``doc`` holds.
+    """
     raw = _c(col)
-    return F.struct(
-        is_json(raw).alias("valid"),
-        F.try_parse_json(raw).isNotNull().alias("strict"),
-        F.from_json(raw, WEBHOOK_DOCUMENT).alias("doc"),
-    )
+    inside = StructType([StructField("v", WEBHOOK_DOCUMENT), StructField(_BROKEN, StringType())])
+    member = F.from_json(F.concat(F.lit('{"v":'), raw, F.lit("}")), inside, STANDARD_JSON | {"columnNameOfCorruptRecord": _BROKEN})
+    element = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    return F.transform(F.array(member), lambda m: F.struct(
+        (m[_BROKEN].isNull() & element.isNotNull()).alias("strict"), m["v"].alias("doc")))
 
 
 def with_parsed_webhook(df: DataFrame, col: str = "raw_json") -> DataFrame:
@@ -106,7 +111,10 @@ def with_parsed_webhook(df: DataFrame, col: str = "raw_json") -> DataFrame:
     does not inline into filters above it, so a filter on a booking field does not parse the
     document a second time.
     """
-    return df.select("*", F.explode(F.array(parse_webhook(col))).alias(PARSED))
+    parsed = df.select("*", F.explode(parse_webhook(col)).alias("_read"))
+    valid = F.col("_read.strict") | F.coalesce(is_json(col), F.lit(False))
+    return parsed.select(*df.columns, F.struct(
+        valid.alias("valid"), F.col("_read.strict").alias("strict"), F.col("_read.doc").alias("doc")).alias(PARSED))
 
 
 def _from_struct(path: str, parsed: str) -> Column:
