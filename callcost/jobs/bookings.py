@@ -106,28 +106,13 @@ def cancellation_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.cancellation_propensity(kept, wh.canceled_invitees(raw_webhooks(spark, tables_dir)))
 
 
-def invitee_current_state(spark: SparkSession, tables_dir: str, batches: int = 2) -> DataFrame:
-    """Merge the landed files into the invitee state table in landing-time batches.
-
-    The files are split into ``batches`` consecutive ranges of landing time (bounds from an
-    approximate quantile, not a sort) and merged one range at a time.
-    """
-    layers = Layers.isolated(spark, "invitees")
-    table = f"{layers.silver}.invitee_current_state"
+def invitee_current_state(spark: SparkSession, tables_dir: str, layers: Layers | None = None) -> DataFrame:
+    """Merge the landed files into the invitee state table (a new one without ``layers``) and return it."""
+    layers = layers or Layers.isolated(spark, "invitees")
     t = inputs(spark, tables_dir)
-    files = t.webhook_files.select("file_path", "raw_json", "modified_at", F.unix_micros("modified_at").alias("_t"))
-    probs = [i / batches for i in range(1, batches)]
-    bounds = files.approxQuantile("_t", probs, 0.001) if probs else []
-    edges = [None, *bounds, None]
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("_t") > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("_t") <= F.lit(hi))
-        st.merge_invitee_state(spark, table, files.where(cond).drop("_t"), t.event_types, layers.fmt)
-    spark.catalog.refreshTable(table)
-    return st.invitee_current_state(spark.table(table))
+    state = st.merge_invitee_state(
+        spark, f"{layers.silver}.invitee_current_state", t.webhook_files, t.event_types, layers.fmt)
+    return st.invitee_current_state(state)
 
 
 def webhook_quarantine(spark: SparkSession, tables_dir: str, layers: Layers | None = None) -> DataFrame:

@@ -63,31 +63,14 @@ def spend_by_account_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.spend_by_account_channel(spend_rows(spark, tables_dir))
 
 
-def spend_latest_by_day(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
-    """Merge the downloads into the latest-spend table in download-time batches.
+def spend_latest_by_day(spark: SparkSession, tables_dir: str, layers: Layers | None = None) -> DataFrame:
+    """Merge the downloads into the latest-spend table (a new one without ``layers``) and return it.
 
-    Batches are consecutive ranges of download time (approximate-quantile bounds); rows without
-    a download time are never eligible. The last batch is merged twice to show idempotence.
+    Rows without a download time are never eligible.
     """
-    layers = Layers.isolated(spark, "latest")
+    layers = layers or Layers.isolated(spark, "latest")
     table = f"{layers.silver}.spend_latest_by_day"
-    rows = spend_rows(spark, tables_dir).withColumn("_t", F.unix_micros("download_timestamp"))
-    probs = [i / batches for i in range(1, batches)]
-    bounds = rows.approxQuantile("_t", probs, 0.001) if probs else []
-    edges = [None, *bounds, None]
-    last = None
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        cond = F.col("_t").isNotNull()
-        if lo is not None:
-            cond = cond & (F.col("_t") > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("_t") <= F.lit(hi))
-        last = rows.where(cond).drop("_t")
-        sp.merge_latest_spend(spark, table, last, layers.fmt)
-    if last is not None:
-        sp.merge_latest_spend(spark, table, last, layers.fmt)
-    spark.catalog.refreshTable(table)
-    return sp.spend_latest_view(spark.table(table))
+    return sp.spend_latest_view(sp.merge_latest_spend(spark, table, spend_rows(spark, tables_dir), layers.fmt))
 
 
 def daily_spend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

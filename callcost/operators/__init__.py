@@ -4,7 +4,7 @@ from callcost.operators.audit import ingest_audit, preview, table_summary
 from callcost.operators.export import export_csv, read_csv_as_text
 from callcost.operators.graph import connected_components, drop_hub_keys, linked_components
 from callcost.operators.joins import broadcast_if_bounded, full_outer_by_key, ratio_when_positive
-from callcost.operators.merge import merge_into
+from callcost.operators.merge import merge_into, replace_partitions
 from callcost.operators.parse import explode_records, finite_or_null, parse_json_array
 from callcost.operators.tables import (
     append_table,
@@ -35,6 +35,7 @@ __all__ = [
     "ratio_when_positive",
     "read_csv_as_text",
     "read_mark",
+    "replace_partitions",
     "replace_table",
     "table_exists",
     "table_location",

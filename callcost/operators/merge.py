@@ -18,6 +18,25 @@ from callcost.config import scratch_root
 from callcost.operators.tables import append_table, replace_table, table_exists, table_location
 
 
+def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, partition_by: str, fmt: str = "parquet") -> None:
+    """Replace just those partitions of ``table`` that ``rows`` has; the others stay untouched.
+
+    ``rows`` must not read the partitions it replaces. Missing tables are created.
+    """
+    if not table_exists(spark, table):
+        append_table(rows, table, fmt, partition_by=[partition_by])
+    else:
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_by)
+            .format(fmt)
+            .save(table_location(spark, table))
+        )
+        spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+
+
 def merge_into(
     spark: SparkSession,
     table: str,
@@ -55,14 +74,7 @@ def merge_into(
             current = current.join(touched, current[partition_by].eqNullSafe(touched["_touched"]), "left_semi")
         state = combine(current.unionByName(updates)).checkpoint(eager=True)
         if partition_by:
-            (
-                by_partition(state).write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(partition_by)
-                .format(fmt)
-                .save(table_location(spark, table))
-            )
-            spark.catalog.recoverPartitions(table)
+            replace_partitions(spark, table, by_partition(state), partition_by, fmt)
         else:
             replace_table(state, table, fmt)
     spark.catalog.refreshTable(table)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from callcost.config import scratch_root
 from callcost.functions import utc_date
-from callcost.operators import append_table, table_exists, table_location
+from callcost.operators import append_table, replace_partitions, table_exists
 
 DAY = "landing_date"
 FILE_COLUMNS = ["file_path", "raw_json", "file_size_bytes", "modified_at"]
@@ -64,11 +64,7 @@ def archive_webhooks(
             same_days = archived.join(days, F.col(DAY).eqNullSafe(F.col("_day")), "left_semi")
             # The rows are read from the partitions that they replace, so they are stored in between.
             whole = _in_few_files(same_days.unionByName(new).checkpoint(eager=True), file_bytes)
-            (
-                whole.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy(DAY).format(fmt).save(table_location(spark, table))
-            )
-            spark.catalog.recoverPartitions(table)
+            replace_partitions(spark, table, whole, DAY, fmt)
     spark.catalog.refreshTable(table)
     check_archive(landed, spark.table(table))
 

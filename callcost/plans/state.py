@@ -2,8 +2,12 @@
 
 The latest event wins: ordered by the creation instant (unreadable times first), then a
 cancellation above a creation, then the larger file path. That order is total, so the
-winner of a merge does not depend on how files are batched. Deliveries count every file once:
-a ledger of merged file paths turns a rerun of an already merged batch into a no-op.
+winner of a merge does not depend on how files are batched.
+
+Two tables are kept: ``<table>_events`` records every booking and cancellation with its file, and the
+state is computed from that record. A merge first records, then replaces the parts of the state that its
+files touch. Files count once however often they are recorded, so a merge that was cut short anywhere is
+completed by repeating it, and repeating a finished one changes nothing.
 """
 
 from __future__ import annotations
@@ -11,9 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callcost.functions import parse_instant, utc_date
+from callcost.config import scratch_root
+from callcost.functions import parse_instant
 from callcost.functions.json_paths import PARSED, webhook_field, with_parsed_webhook
-from callcost.operators import append_table, broadcast_if_bounded, merge_into, table_exists
+from callcost.operators import append_table, broadcast_if_bounded, replace_partitions, table_exists
 from callcost.schemas import BOOKING_CANCELED, BOOKING_CREATED, OTHER_CHANNEL
 
 STATE_COLUMNS = [
@@ -31,7 +36,7 @@ STATE_COLUMNS = [
 # Sort key for an unreadable creation time: before every real instant.
 _EARLIEST = -(2**63)
 
-# The state table is partitioned by a hash bucket of the invitee URI, so a merge rewrites only
+# Both tables are partitioned by a hash bucket of the invitee URI, so a merge reads and rewrites only
 # the buckets its files touch. Size it to the state: a few hundred MB per bucket.
 STATE_BUCKETS = 64
 BUCKET = "_bucket"
@@ -43,11 +48,9 @@ def invitee_events(webhook_files: DataFrame, event_types: DataFrame, buckets: in
     ``webhook_files`` needs ``file_path`` and ``raw_json``. The channel comes from the meeting
     type catalog ('other' when the type has no paid channel).
     """
-    landed = ["landed_on"] if "landed_on" in webhook_files.columns else []
-    parsed = with_parsed_webhook(webhook_files.select("file_path", "raw_json", *landed))
+    parsed = with_parsed_webhook(webhook_files.select("file_path", "raw_json"))
     events = parsed.select(
         "file_path",
-        *landed,
         webhook_field("webhook_event_type", parsed=PARSED),
         webhook_field("invitee_uri", parsed=PARSED),
         webhook_field("event_uri", parsed=PARSED),
@@ -79,7 +82,6 @@ def invitee_events(webhook_files: DataFrame, event_types: DataFrame, buckets: in
         F.when(F.col("webhook_event_type") == F.lit(BOOKING_CANCELED), 1).otherwise(0).alias("_order_cancel"),
         F.col("file_path").alias("_order_path"),
         F.pmod(F.xxhash64("invitee_uri"), F.lit(buckets)).cast("int").alias(BUCKET),
-        *landed,
     )
 
 
@@ -106,33 +108,31 @@ def merge_invitee_state(
     event_types: DataFrame,
     fmt: str = "parquet",
 ) -> DataFrame:
-    """Upsert a batch of landed files into the invitee state table.
+    """Upsert a batch of landed files (``file_path``, ``raw_json``) into the invitee state table.
 
-    ``webhook_files`` needs ``file_path``, ``raw_json`` and ``modified_at``. Files already
-    recorded in the ledger table ``<table>_files`` are skipped, so repeating a batch changes
-    nothing. The ledger is partitioned by the files' UTC landing date and only the dates
-    present in the batch are read (new files land recently), so the check does not grow with
-    the whole history. Returns the state table.
+    Returns the state table.
     """
-    ledger = f"{table}_files"
-    batch = webhook_files.select(
-        "file_path", "raw_json", utc_date("modified_at").alias("landed_on")
-    ).dropDuplicates(["file_path"])
-    if table_exists(spark, ledger):
-        spark.catalog.refreshTable(ledger)
-        dates = batch.select(F.col("landed_on").alias("_day")).distinct()
-        seen = spark.table(ledger).join(dates, F.col("landed_on").eqNullSafe(F.col("_day")), "left_semi")
-        batch = batch.join(seen.select("file_path"), "file_path", "left_anti")
-    # Only the extracted events are frozen (not the documents): files that yield no event
-    # cannot change the state, so the ledger records just the files that did.
-    updates = invitee_events(batch, event_types).checkpoint(eager=True)
-    if table_exists(spark, table) and updates.isEmpty():
-        # Nothing new (for example a rerun of a merged batch): the state stays as it is.
+    scratch_root(spark)
+    record = f"{table}_events"
+    # Only the extracted events are frozen, not the documents.
+    batch = invitee_events(webhook_files, event_types).checkpoint(eager=True)
+    if table_exists(spark, table) and batch.isEmpty():
         return spark.table(table)
-    state = merge_into(spark, table, updates.drop("landed_on"), combine_states, fmt, partition_by=BUCKET)
-    recorded = updates.select(F.col("_order_path").alias("file_path"), "landed_on")
-    append_table(recorded.repartition("landed_on"), ledger, fmt, partition_by=["landed_on"])
-    return state
+    touched = batch.select(F.col(BUCKET).alias("_touched")).distinct()
+
+    def of_touched(name: str) -> DataFrame:
+        spark.catalog.refreshTable(name)
+        return spark.table(name).join(touched, F.col(BUCKET) == F.col("_touched"), "left_semi")
+
+    new = batch
+    if table_exists(spark, record):
+        new = batch.join(of_touched(record).select("_order_path"), "_order_path", "left_anti").select(*batch.columns)
+    append_table(new.repartition(BUCKET), record, fmt, partition_by=[BUCKET])
+
+    # An append that was cut short may have left a file's event twice.
+    once = of_touched(record).select(*batch.columns).dropDuplicates(["_order_path"])
+    replace_partitions(spark, table, combine_states(once).hint("rebalance", F.col(BUCKET)), BUCKET, fmt)
+    return spark.table(table)
 
 
 def invitee_current_state(state: DataFrame) -> DataFrame:

@@ -24,12 +24,12 @@ def invitee_state_stream(
 ) -> StreamingQuery:
     """Merge each micro-batch of landed files into the invitee state table.
 
-    Each batch goes through the same upsert as a batch load, whose ledger of merged files makes
-    a replayed micro-batch (after a failure between the merge and the checkpoint commit)
-    change nothing, so the table is updated exactly once per file.
+    Each batch goes through the same upsert as a batch load. Its record of events counts every file
+    once, so a micro-batch that is repeated after a failure, wherever it was cut short, changes nothing
+    more.
     """
     files = stream_raw_files(spark, landing_root, max_files_per_trigger).select(
-        F.col("source_file").alias("file_path"), "raw_json", F.col("landed_at").alias("modified_at")
+        F.col("source_file").alias("file_path"), "raw_json"
     )
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import builders as b
+import pytest
 from pyspark.sql import functions as F
 
 from callcost.config import Layers
@@ -123,6 +124,28 @@ def test_invitee_state_merges_in_any_batches_and_ignores_reruns(spark):
     assert by_uri["https://example.test/invitees/1"].deliveries == 2
 
 
+def test_an_interrupted_invitee_merge_is_completed_by_repeating_it(spark, monkeypatch):
+    files, etypes = b.hand_worked_webhooks(spark), b.event_types(spark)
+    clean = f"{Layers.isolated(spark, 't_state_clean').silver}.invitees"
+    expected = sorted(st.invitee_current_state(st.merge_invitee_state(spark, clean, files, etypes)).collect())
+    for step in ("append_table", "replace_partitions"):
+        table = f"{Layers.isolated(spark, 't_state_cut').silver}.invitees"
+        st.merge_invitee_state(spark, table, files.limit(3), etypes)
+        write = getattr(st, step)
+
+        def cut_short(*args, **kwargs):
+            write(*args, **kwargs)
+            raise RuntimeError("cut short for the test")
+
+        with monkeypatch.context() as m:
+            m.setattr(st, step, cut_short)
+            with pytest.raises(RuntimeError):
+                st.merge_invitee_state(spark, table, files, etypes)
+        for _ in range(2):
+            merged = st.merge_invitee_state(spark, table, files, etypes)
+            assert sorted(st.invitee_current_state(merged).collect()) == expected, step
+
+
 def test_latest_spend_keeps_the_newest_download(spark):
     fb = "facebook_paid_ads"
     old = b.raw_spend(spark, [("d1.json", json.dumps([b.entry(1, fb, 10.0)]))], ts=dt.datetime(2024, 3, 2))
