@@ -8,7 +8,7 @@ what an end already has are kept. Rounds end when hardly any list changes.
 
 A search walks the graph for all queries at once. Each keeps the ``beam`` nearest vectors found so
 far and in each step looks at the neighbours of those not visited yet, until there are none.
-Queries start at their own vector if the index holds it, and at a few fixed vectors.
+Queries start at their own vector if the index holds it, else at a few fixed vectors.
 
 Equal vectors are one node, so a very common vector is no crowd; results list its smallest ids.
 Nearness is the Euclidean distance in double precision.
@@ -31,11 +31,13 @@ from pyspark.sql import functions as F
 from callcost.config import scratch_root
 from callcost.sources.tables import read_input
 
-NEIGHBOURS = 16
-BEAM = 64
-BLOCK_ROWS = 256
-FIRST_BLOCKINGS = 4
+NEIGHBOURS = 24
+BEAM = 192
+BLOCK_ROWS = 2048
+FIRST_BLOCKINGS = 8
 MOST_ROUNDS = 8
+# Share of fresh edges at which the graph is taken as finished.
+SETTLED = 0.05
 ENTRIES = 16
 EDGES = "id long, other long, distance double, fresh boolean"
 
@@ -79,15 +81,21 @@ def _edge_batch(ids: np.ndarray, others: np.ndarray, distances: np.ndarray) -> p
          pa.array(np.ones(len(ids), dtype=bool))], ["id", "other", "distance", "fresh"])
 
 
-def _within_blocks(nodes: DataFrame, seed: int, keep: int) -> DataFrame:
-    """The nearest others among vectors that lie next to each other along random directions."""
-    @F.arrow_udf("string")
-    def place(vectors: pa.Array) -> pa.Array:
+def _within_blocks(nodes: DataFrame, blockings: int, keep: int) -> DataFrame:
+    """The nearest others among vectors that lie next to each other along random directions.
+
+    Every vector has a place in each of the blockings, and all of them are dealt in one shuffle. Equal
+    places, as near copies have, are told apart by a hash, so that no task gets them all.
+    """
+    @F.arrow_udf("array<long>")
+    def places(vectors: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.int64())
         if not len(vectors):
-            return pa.array([], pa.string())
+            return pa.array([], kind)
         rows = _matrix(vectors, len(vectors))
-        sides = rows @ np.random.default_rng(seed).normal(size=(rows.shape[1], 24)) > 0
-        return pa.array(["".join("01"[b] for b in row) for row in sides.tolist()])
+        weights = 1 << np.arange(24)[::-1]
+        sides = [(rows @ np.random.default_rng(seed).normal(size=(rows.shape[1], 24)) > 0) @ weights for seed in range(blockings)]
+        return pa.array(list(np.stack(sides, axis=1)), kind)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,8 +103,13 @@ def _within_blocks(nodes: DataFrame, seed: int, keep: int) -> DataFrame:
                 block = batch.slice(max(0, min(at, len(batch) - BLOCK_ROWS)), BLOCK_ROWS)
                 yield _edge_batch(*_pairs(block.column(0).to_numpy(), _matrix(block.column(1), len(block)), keep))
 
-    placed = nodes.withColumn("place", place(F.col("vector")))
-    return placed.repartitionByRange("place").sortWithinPartitions("place").select("id", "vector").mapInArrow(compare, EDGES)
+    placed = nodes.select("id", "vector", F.posexplode(places(F.col("vector"))).alias("blocking", "place"))
+    order = ["blocking", "place", "mix"]
+    tasks = nodes.count() * blockings // (2 * BLOCK_ROWS) + 1
+    return (
+        placed.withColumn("mix", F.xxhash64("id")).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        .select("id", "vector").mapInArrow(compare, EDGES)
+    )
 
 
 def _nearest(edges: DataFrame, keep: int) -> DataFrame:
@@ -128,10 +141,7 @@ def _introductions(keep: int):
 
 def neighbour_graph(nodes: DataFrame, keep: int = NEIGHBOURS, most_rounds: int = MOST_ROUNDS) -> DataFrame:
     """``(id, other, distance)``: about the ``keep`` nearest others of every ``(id, vector)``."""
-    edges = _within_blocks(nodes, 0, keep)
-    for seed in range(1, FIRST_BLOCKINGS):
-        edges = edges.unionByName(_within_blocks(nodes, seed, keep))
-    graph = _nearest(edges, keep).checkpoint(eager=True)
+    graph = _nearest(_within_blocks(nodes, FIRST_BLOCKINGS, keep), keep).checkpoint(eager=True)
     for _ in range(most_rounds):
         worst = graph.groupBy("id").agg(F.max("distance").alias("worst"))
         back = W.partitionBy("other").orderBy("distance", "id")
@@ -148,7 +158,7 @@ def neighbour_graph(nodes: DataFrame, keep: int = NEIGHBOURS, most_rounds: int =
         settled = graph.select("id", "other", "distance", F.lit(False).alias("fresh"))
         graph = _nearest(settled.unionByName(met), keep).checkpoint(eager=True)
         changed, total = graph.agg(F.count_if("fresh"), F.count(F.lit(1))).first()
-        if changed <= 0.002 * total:
+        if changed <= SETTLED * total:
             break
     return graph.select("id", "other", "distance")
 
@@ -161,7 +171,7 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int = B
     order = W.partitionBy("query_id").orderBy("distance", "id")
     asked = queries.select("query_id", F.col("vector").alias("asked"))
     entries = [r.id for r in nodes.select("id").orderBy(F.xxhash64("id")).limit(ENTRIES).collect()]
-    starts = F.array_distinct(F.array_compact(F.array(F.col("own"), *[F.lit(i).cast("long") for i in entries])))
+    starts = F.when(F.col("own").isNotNull(), F.array("own")).otherwise(F.array(*[F.lit(i).cast("long") for i in entries]))
     links = graph.select("id", F.col("other").alias("next"))
 
     def measured(pairs: DataFrame) -> DataFrame:
