@@ -17,6 +17,7 @@ from callcost.config import Layers
 from callcost.jobs.refresh import monthly_layer_refresh, raw_webhooks_compaction
 from callcost.plans.erasure import erase_invitee
 from callcost.plans.ingest import ingest_live_spend
+from callcost.plans.spend import repair_campaign_spend_flat
 from callcost.streaming.cost import cost_per_booking_stream, run_until_stopped
 from callcost.streaming.landing import land_webhooks
 
@@ -115,11 +116,19 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return raw_webhooks_compaction(spark, args.tables_dir, layers_of(spark, args))
 
 
+def repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add raw spend that incremental loads skipped to silver spend and show how many entries were missing."""
+    layers = layers_of(spark, args)
+    added = repair_campaign_spend_flat(spark, spark.table(layers.raw_campaign_data), layers.campaign_spend_flat, layers.fmt)
+    return added.select(F.count("*").alias("added_entries"))
+
+
 COMMANDS: dict[str, tuple[Callable, Callable]] = {
     "compact": (_compact_arguments, compact),
     "erase": (_erase_arguments, erase),
     "ingest": (_ingest_arguments, ingest),
     "land": (_land_arguments, land),
+    "repair-spend": (lambda parser: None, repair),
     "report": (_report_arguments, report),
     "refresh": (_refresh_arguments, refresh),
 }

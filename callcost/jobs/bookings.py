@@ -115,6 +115,16 @@ def invitee_current_state(spark: SparkSession, tables_dir: str, layers: Layers |
     return st.invitee_current_state(state)
 
 
+def booking_answers(spark: SparkSession, tables_dir: str, layers: Layers | None = None) -> DataFrame:
+    """Replace the silver table of all booking-form answers and return it."""
+    layers = layers or Layers.isolated(spark, "answers")
+    table = f"{layers.silver}.booking_answers"
+    t = inputs(spark, tables_dir)
+    files = t.webhook_files.select("*", F.lit(None).cast("string").alias("s3_last_modified"), F.col("file_path").alias("source_file"))
+    replace_table(wh.booking_answers(files, t.event_types, carry=["file_path"]), table, layers.fmt)
+    return spark.table(table)
+
+
 def webhook_quarantine(spark: SparkSession, tables_dir: str, layers: Layers | None = None) -> DataFrame:
     """Write the quarantined files to their own table and return it."""
     layers = layers or Layers.isolated(spark, "quarantine")

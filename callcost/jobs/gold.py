@@ -11,6 +11,7 @@ from callcost.operators import export_csv, read_csv_as_text, replace_table
 from callcost.plans import bookings as bk
 from callcost.plans import gold
 from callcost.plans import spend as sp
+from callcost.sources import read_input
 
 COST_COLUMNS = ["marketing_channel", "total_booked_calls", "total_spend", "cost_per_booking"]
 
@@ -58,3 +59,8 @@ def cost_report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "exports", unique_name("cost_per_booking"))
     export_csv(cost_report(spark, tables_dir), path, single_file=True)
     return read_csv_as_text(spark, path, COST_COLUMNS)
+
+
+def cost_per_booking_by_utm_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    spend = sp.campaign_entries(read_input(spark, tables_dir, "campaign_spend_objects"))
+    return gold.cost_per_booking_by_utm_campaign(bookings(spark, tables_dir), spend)

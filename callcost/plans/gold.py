@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callcost.functions import date_prefix, week_start
+from callcost.functions import date_prefix, lower_stripped, week_start
 from callcost.operators import full_outer_by_key, ratio_when_positive
 from callcost.plans.spend import daily_spend, distinct_daily_spend, spend_by_channel
 from callcost.schemas import OTHER_CHANNEL
@@ -123,3 +123,16 @@ def cost_per_booking_latest_spend(deduped_bookings: DataFrame, latest_spend: Dat
         F.col("total_spend").cast("double"),
         ratio_when_positive("total_spend", "bookings").cast("double").alias("cost_per_booking"),
     )
+
+
+def cost_per_booking_by_utm_campaign(bookings: DataFrame, campaign_spend: DataFrame) -> DataFrame:
+    """What a booking costs per tracked ad campaign, by the tag that links and spend files share.
+
+    Tags are compared without case and surrounding spaces; rows without one are left out. Each side is
+    totalled per tag before they meet. Campaigns seen on one side only get NULL for the other, never 0.
+    """
+    tagged = lambda rows: rows.withColumn("utm_campaign", lower_stripped("utm_campaign")).where(F.col("utm_campaign") != "")
+    booked = count_bookings(tagged(bookings), ["utm_campaign"], "total_booked_calls")
+    spent = tagged(campaign_spend).groupBy("utm_campaign").agg(F.sum("daily_spend").alias("total_spend"))
+    return booked.join(spent, "utm_campaign", "full_outer").withColumn(
+        "cost_per_booking", ratio_when_positive("total_spend", "total_booked_calls"))

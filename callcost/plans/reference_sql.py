@@ -614,7 +614,7 @@ SELECT refreshed_at, marketing_channel, CAST(total_booked_calls AS BIGINT) AS to
 FROM booked FULL OUTER JOIN spent USING (refreshed_at, marketing_channel)
 """)
 
-# Only DuckDB lacks a CRC-32 and the archive's data files, so these are left to hand-worked tests.
+# The archive's checksums and data files are left to hand-worked tests: DuckDB has no CRC-32.
 RAW_WEBHOOKS_DAYS_SQL = """
 SELECT {day} AS landing_date, COUNT(*) AS files, CAST(SUM(file_size_bytes) AS BIGINT) AS total_bytes
 FROM webhook_files GROUP BY ALL
@@ -730,7 +730,40 @@ FROM fates f LEFT JOIN entry_rows e ON f.feed = 'spend' AND f.landed_on IS NOT D
 """.format(webhook_quarantine=WEBHOOK_QUARANTINE_SQL, spend_quarantine=SPEND_FILE_QUARANTINE_SQL,
            landed=_utc_date("modified_at"), downloaded=_utc_date("download_timestamp")))
 
+COST_PER_BOOKING_BY_UTM_CAMPAIGN_SQL = WEBHOOK_CTES + """
+, bodies AS (SELECT CASE WHEN json_valid(body) THEN body END AS j FROM campaign_spend_objects),
+arrays AS (
+  SELECT CASE json_type(j) WHEN 'ARRAY' THEN json_extract(j, '$[*]') WHEN 'OBJECT' THEN [CAST(j AS JSON)] END AS elems FROM bodies
+),
+campaign_entries AS (
+  SELECT unnest(elems) AS e FROM arrays
+  WHERE elems IS NOT NULL AND list_bool_and(list_transform(elems, lambda x: json_type(x) IN ('OBJECT', 'NULL')))
+),
+spent AS (
+  SELECT lower(trim(json_extract_string(e, '$.utm_campaign'))) AS utm_campaign,
+    SUM(CASE WHEN json_type(e, '$.spend') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+        THEN CAST(json_extract(e, '$.spend') AS DOUBLE) END) AS total_spend
+  FROM campaign_entries GROUP BY ALL
+),
+booked AS (SELECT lower(trim(utm_campaign)) AS utm_campaign, COUNT(*) AS total_booked_calls FROM flat GROUP BY ALL)
+SELECT utm_campaign, total_booked_calls, total_spend, total_spend / total_booked_calls AS cost_per_booking
+FROM (SELECT * FROM booked WHERE utm_campaign <> '') FULL OUTER JOIN (SELECT * FROM spent WHERE utm_campaign <> '') USING (utm_campaign)
+"""
+
+BOOKING_ANSWERS_SQL = WEBHOOK_CTES + """
+, answered AS (
+  SELECT file_path, invitee_uri, marketing_campaign, json_extract(j, '$.payload.questions_and_answers[*]') AS elems
+  FROM flat JOIN docs USING (file_path) WHERE json_type(j, '$.payload.questions_and_answers') = 'ARRAY'
+),
+numbered AS (SELECT *, unnest(range(len(elems))) AS i FROM answered)
+SELECT file_path, invitee_uri, marketing_campaign AS marketing_channel, CAST(i AS INTEGER) AS position,
+  json_extract_string(elems[i + 1], '$.question') AS question, json_extract_string(elems[i + 1], '$.answer') AS answer
+FROM numbered
+"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "cost_per_booking_by_utm_campaign": COST_PER_BOOKING_BY_UTM_CAMPAIGN_SQL,
+    "booking_answers": BOOKING_ANSWERS_SQL,
     "touch_attribution_by_channel": TOUCH_ATTRIBUTION_BY_CHANNEL_SQL,
     "booking_funnel_by_channel": BOOKING_FUNNEL_BY_CHANNEL_SQL,
     "spend_fetch_retry_report": SPEND_FETCH_RETRY_REPORT_SQL,

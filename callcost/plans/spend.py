@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callcost.config import scratch_root
 from callcost.functions import folder_of, is_blank, is_json, iso_date, normalized_label
 from callcost.operators import (
     append_table,
@@ -21,7 +22,7 @@ from callcost.operators import (
     parse_json_array,
     read_mark,
 )
-from callcost.schemas import SPEND_ENTRY
+from callcost.schemas import CAMPAIGN_SPEND_ENTRY, SPEND_ENTRY
 
 SPEND_LINEAGE = ["source_file", "file_url", "file_size_bytes", "download_timestamp"]
 ENTRY_FIELDS = {"date": "spend_date", "channel": "marketing_channel", "spend": "daily_spend"}
@@ -66,6 +67,29 @@ def load_campaign_spend_flat(
     return newer_than_mark(spark.table(target), "download_timestamp", mark)
 
 
+def repair_campaign_spend_flat(spark: SparkSession, raw_spend: DataFrame, target: str, fmt: str = "parquet") -> DataFrame:
+    """Append the entries of raw spend that silver spend lacks, whatever their download time; returns them.
+
+    Incremental loads skip raw rows whose time is missing or not past the mark. Both sides are compared as
+    they are, repeats included: where raw gives an entry three times and silver has it once, two are
+    added. A second repair adds nothing, and neither does an incremental load after it.
+    """
+    scratch_root(spark)
+    spark.catalog.refreshTable(target)
+    silver = spark.table(target)
+    missing = spend_entries(raw_spend).select(*silver.columns).exceptAll(silver).checkpoint(eager=True)
+    append_table(missing, target, fmt)
+    spark.catalog.refreshTable(target)
+    return missing
+
+
+def campaign_entries(spend_objects: DataFrame) -> DataFrame:
+    """``(utm_campaign, daily_spend)`` of every entry of campaign-level spend files."""
+    parsed = spend_objects.select(parse_json_array("body", CAMPAIGN_SPEND_ENTRY).alias("_entries"))
+    entries = explode_records(parsed, "_entries", {"utm_campaign": "utm_campaign", "spend": "daily_spend"}, [])
+    return entries.withColumn("daily_spend", finite_or_null("daily_spend").cast("double"))
+
+
 def spend_mark(spend_rows: DataFrame) -> DataFrame:
     """The mark after loading ``spend_rows``: latest download time among produced entries."""
     return spend_rows.agg(F.max("download_timestamp").alias("mark"))

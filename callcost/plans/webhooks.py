@@ -86,6 +86,24 @@ def webhook_flat(raw: DataFrame, event_types: DataFrame, carry: Sequence[str] =
     return joined.select(*cols, *carry)
 
 
+def booking_answers(raw: DataFrame, event_types: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Every answer of the booking forms: one row per element of a booking's answers array.
+
+    ``position`` is the element's place, from 0. Elements that are no objects have NULL for both texts.
+    """
+    joined = select_deliveries(raw, event_types, BOOKING_CREATED, carry)
+    path = "$.payload.questions_and_answers"
+    text = F.get_json_object("raw_json", path)
+    by_path = F.when(F.json_array_length(text).isNotNull(), F.from_json(text, "array<string>"))
+    answers = F.when(F.col(f"{PARSED}.strict"), F.col(f"{PARSED}.doc.payload.questions_and_answers")).otherwise(by_path)
+    listed = joined.select(
+        *carry, webhook_field("invitee_uri", parsed=PARSED), F.col("_channel").alias("marketing_channel"),
+        F.posexplode(answers).alias("position", "_element"))
+    return listed.select(
+        *carry, "invitee_uri", "marketing_channel", "position", F.get_json_object("_element", "$.question").alias("question"),
+        F.get_json_object("_element", "$.answer").alias("answer"))
+
+
 def cancellation_files(raw: DataFrame, event_types: DataFrame) -> DataFrame:
     """Cancellation deliveries on paid-channel meeting types, read like the booking table.
 

@@ -89,6 +89,9 @@ SPEND_ENTRY = StructType(
 )
 SPEND_FILE = ArrayType(SPEND_ENTRY)
 
+# The same of a campaign-level spend file, which also names the ads' tracking tag.
+CAMPAIGN_SPEND_ENTRY = StructType([*SPEND_ENTRY.fields, StructField("utm_campaign", StringType())])
+
 CAMPAIGN_SPEND_FLAT = StructType(
     [
         StructField("spend_date", StringType()),

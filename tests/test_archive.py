@@ -7,10 +7,13 @@ import zlib
 
 import builders as b
 import pytest
+from compare import diff, duckdb_rows, spark_rows
 from pyspark.sql import functions as F
 
 from callcost.config import Layers
+from callcost.jobs.refresh import raw_webhooks_compaction
 from callcost.plans.archive import ArchiveMismatch, archive_summary, archive_webhooks
+from callcost.plans.reference_sql import RAW_WEBHOOKS_DAYS_SQL
 
 
 def summary(spark, table):
@@ -48,3 +51,8 @@ def test_a_changed_byte_or_a_lost_file_fails(spark):
         archive_webhooks(spark, files.withColumn("raw_json", F.replace("raw_json", F.lit("two"), F.lit("twO"))), table)
     with pytest.raises(ArchiveMismatch):
         archive_webhooks(spark, files.limit(1), table)
+
+
+def test_days_of_the_landed_table_match_reference_sql(spark, sf_small):
+    days = raw_webhooks_compaction(spark, sf_small).select("landing_date", "files", "total_bytes")
+    assert diff(spark_rows(days), duckdb_rows(RAW_WEBHOOKS_DAYS_SQL, sf_small)) is None

@@ -9,6 +9,7 @@ import builders as b
 import pytest
 from pyspark.sql import functions as F
 
+from callcost.__main__ import main
 from callcost.config import Layers
 from callcost.operators import append_table, ingest_audit
 from callcost.plans import ingest as ig
@@ -124,6 +125,28 @@ def test_invitee_state_merges_in_any_batches_and_ignores_reruns(spark):
     assert by_uri["https://example.test/invitees/1"].deliveries == 2
 
 
+def test_repair_adds_what_incremental_loads_skipped_once(spark, tmp_path, capsys):
+    layers = Layers.named("t_repair_", str(tmp_path / "db"))
+    layers.create(spark)
+    body = json.dumps([b.entry(5, "facebook_paid_ads", 7.0), b.entry(5, None, None)])
+    loaded = b.raw_spend(spark, [("a.json", body)], dt.datetime(2024, 3, 9))
+    undated = b.raw_spend(spark, [("none.json", body)]).withColumn("download_timestamp", F.lit(None).cast("timestamp"))
+    old = b.raw_spend(spark, [("old.json", body), ("empty.json", "[]")], dt.datetime(1800, 1, 1))
+    append_table(loaded, layers.raw_campaign_data)
+    sp.load_campaign_spend_flat(spark, layers.raw_campaign_data, layers.campaign_spend_flat)
+    # The loaded file was downloaded twice more in the same run, which the mark hides.
+    for late in (loaded, loaded, undated, old):
+        append_table(late, layers.raw_campaign_data)
+    command = ["repair-spend", "--layers", "t_repair_", "--location", str(tmp_path / "db")]
+    assert main(command) == 0
+    files = [r.source_file for r in spark.table(layers.campaign_spend_flat).collect()]
+    assert {f: files.count(f) for f in files} == {"a.json": 6, "none.json": 2, "old.json": 2}
+    assert main(command) == 0
+    assert sp.load_campaign_spend_flat(spark, layers.raw_campaign_data, layers.campaign_spend_flat).count() == 0
+    assert spark.table(layers.campaign_spend_flat).count() == 10
+    assert "added_entries" in capsys.readouterr().out
+
+
 def test_an_interrupted_invitee_merge_is_completed_by_repeating_it(spark, monkeypatch):
     files, etypes = b.hand_worked_webhooks(spark), b.event_types(spark)
     clean = f"{Layers.isolated(spark, 't_state_clean').silver}.invitees"

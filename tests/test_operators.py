@@ -9,7 +9,7 @@ import builders as b
 from pyspark.sql import functions as F
 
 from callcost.functions import date_prefix, parse_instant
-from callcost.operators import connected_components
+from callcost.operators import connected_components, preview
 from callcost.plans.bookings import distinct_invitees_approx
 from callcost.plans.spend import spend_file_quarantine
 from callcost.plans.webhooks import webhook_quarantine
@@ -129,3 +129,11 @@ def test_a_long_chain_becomes_one_component_in_few_rounds(spark, monkeypatch):
     found = graph.linked_components(spark.createDataFrame(chain, "a long, b long"), "a", "b")
     assert {tuple(r) for r in found.collect()} == {(i, 0) for i in range(301)}
     assert len(rounds) <= 12
+
+
+def test_preview_shows_rows_of_the_table(spark):
+    table = spark.createDataFrame([(i, f"n{i}") for i in range(9)], "id int, name string")
+    shown = preview(table, 4).collect()
+    assert len(shown) == len(set(shown)) == 4 and set(shown) <= set(table.collect())
+    assert [tuple(r) for r in preview(table, 2, columns=["name"], order_by=["name"]).collect()] == [("n0",), ("n1",)]
+    assert preview(table, 20).count() == 9

@@ -1,4 +1,4 @@
-"""Attribution, funnel, retries and reconciliation against rows worked out by hand (all made up)."""
+"""Attribution, funnel, campaigns, answers, retries and reconciliation against rows worked out by hand (all made up)."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ import json
 import builders as b
 
 from callcost.plans import ingest, people
+from callcost.plans.gold import cost_per_booking_by_utm_campaign
 from callcost.plans.reconciliation import layer_reconciliation
-from callcost.plans.webhooks import webhook_flat
+from callcost.plans.spend import campaign_entries
+from callcost.plans.webhooks import booking_answers, webhook_flat
 from callcost.schemas import SPEND_OBJECTS
 from callcost.sources import landed_files_as_raw
 
@@ -81,3 +83,25 @@ def test_every_raw_file_has_one_fate(spark):
         ("webhook", day, "loaded", 5, 5), ("webhook", day, "other_event", 1, 0), ("webhook", day, "unmapped_type", 1, 0),
         ("webhook", day, "not_json", 1, 0), ("spend", spend_day, "loaded", 4, 9), ("spend", spend_day, "empty_array", 1, 0),
         ("spend", spend_day, "not_json", 1, 0), ("spend", None, "not_loaded", 1, 0)], key=repr)
+
+
+def test_campaigns_meet_by_tag_whatever_its_case(spark):
+    bookings = spark.createDataFrame([(" Spring ",), ("spring",), ("only%20booked",), ("",), (None,)], "utm_campaign string")
+    bodies = [json.dumps([{"utm_campaign": "SPRING", "spend": 10.0}, {"utm_campaign": "spring", "spend": 10.0}, {"spend": 5.0}]),
+              json.dumps({"utm_campaign": "only spent", "spend": -2.5}), json.dumps([{"utm_campaign": "unpriced", "spend": "3"}]), "<html>"]
+    spend = campaign_entries(spark.createDataFrame([(t,) for t in bodies], "body string"))
+    assert sorted(map(tuple, cost_per_booking_by_utm_campaign(bookings, spend).collect())) == [
+        ("only spent", None, -2.5, None), ("only%20booked", 1, None, None), ("spring", 2, 20.0, 10.0), ("unpriced", None, None, None)]
+
+
+def test_every_answer_is_a_row(spark):
+    answers = [{"question": "Phone?", "answer": "555\n01", "position": 7}, "bare", None, {"question": "Phone?", "answer": "555\n01"}, {"answer": 3}]
+    twice = created(2, "click", "x", answers=[{"answer": "a"}])[:-1] + ', "event": "invitee.created"}'
+    texts = [("a", created(1, "click", "x", answers=answers)), ("twice", twice), ("none", created(3, "click", "x", answers=[])),
+             ("object", created(4, "click", "x", answers={"answer": "a"})), ("unpaid", created(5, "organic", "x"))]
+    raw = landed_files_as_raw(b.files(spark, texts), "")
+    rows = booking_answers(raw, b.event_types(spark), carry=["source_file"]).collect()
+    found = [(r.source_file.rsplit("/", 1)[1], r.position, r.question, r.answer) for r in rows]
+    assert sorted(found, key=repr) == [
+        ("a.json", 0, "Phone?", "555\n01"), ("a.json", 1, None, None), ("a.json", 2, None, None), ("a.json", 3, "Phone?", "555\n01"),
+        ("a.json", 4, None, "3"), ("twice.json", 0, None, "a")]

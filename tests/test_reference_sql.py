@@ -13,6 +13,8 @@ from callcost.plans.reference_sql import REFERENCE_SQL
 from compare import diff, duckdb_rows, spark_rows
 
 JOBS = {
+    "cost_per_booking_by_utm_campaign": jg.cost_per_booking_by_utm_campaign,
+    "booking_answers": jb.booking_answers,
     "touch_attribution_by_channel": jb.touch_attribution_by_channel,
     "booking_funnel_by_channel": jb.booking_funnel_by_channel,
     "layer_reconciliation": jb.layer_reconciliation,
