@@ -99,16 +99,19 @@ def _within_blocks(nodes: DataFrame, blockings: int, keep: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), BLOCK_ROWS):
-                block = batch.slice(max(0, min(at, len(batch) - BLOCK_ROWS)), BLOCK_ROWS)
-                yield _edge_batch(*_pairs(block.column(0).to_numpy(), _matrix(block.column(1), len(block)), keep))
+            # A vector is in every blocking, so a block must not reach from one into the next.
+            starts = np.flatnonzero(np.diff(batch.column(2).to_numpy(), prepend=-1))
+            for start, rows in zip(starts.tolist(), np.diff(starts, append=len(batch)).tolist()):
+                for at in range(0, rows, BLOCK_ROWS):
+                    block = batch.slice(start + max(0, min(at, rows - BLOCK_ROWS)), min(BLOCK_ROWS, rows))
+                    yield _edge_batch(*_pairs(block.column(0).to_numpy(), _matrix(block.column(1), len(block)), keep))
 
     placed = nodes.select("id", "vector", F.posexplode(places(F.col("vector"))).alias("blocking", "place"))
     order = ["blocking", "place", "mix"]
     tasks = nodes.count() * blockings // (2 * BLOCK_ROWS) + 1
     return (
         placed.withColumn("mix", F.xxhash64("id")).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        .select("id", "vector").mapInArrow(compare, EDGES)
+        .select("id", "vector", "blocking").mapInArrow(compare, EDGES)
     )
 
 
