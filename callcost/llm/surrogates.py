@@ -13,9 +13,15 @@ Surrogates are checked for collisions over the whole corpus: none equals another
 surrogate or an entity that really occurs. Those that do are drawn again, until none is left. When a format has too few surrogates, as initials
 do, later ones are longer.
 
+A title tells who is a person; the person is then replaced without one as well. A full name, that is
+two words of a name after a title anywhere in the corpus, is looked for in every document. In a document that
+names someone in either way, every further capitalised mention of those words is replaced too. A single word
+is not looked for in other documents, where it is mostly another person's or none's. Initials are
+replaced after titles only.
+
 Defined results: a null text stays null and a text without personal data unchanged; where patterns
-overlap, the first and then the longest match counts; rows that repeat an id each get the
-replacements of that id; all columns of the documents come back.
+overlap, the first and then the longest match counts; every row is judged by its own text, also
+when its id is null or repeated; all columns of the documents come back.
 """
 
 from __future__ import annotations
@@ -32,6 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcost.config import scratch_root
+from callcost.llm.skew import join_hot
 from callcost.sources.tables import read_input
 
 # A label such as `api_key`, `"Password"` or `TOKEN`, what separates it from its value, and an opening quote.
@@ -44,6 +51,9 @@ TITLE = (r"(?<!\w)(?:(?P<female>(?i:mrs\.?|miss|madam|frau|fräulein|señor(?:it
          r"|(?P<male>(?i:mr\.?|mister|herrn?|señor|sr\.|monsieur)|(?<!\.)M\.)|(?i:dr\.?|prof\.?))[ \xa0]"
          r"(?:(?:(?:de|du|des|del|della|di|da|la|von|van|vom|zu|zum|der|den|ten)[ \xa0]|d['’])*(?![a-zß-öø-ÿа-яё-џα-ω])|(?<=\bM[rs]\.[ \xa0])|(?<=\bMrs\.[ \xa0]))")
 LETTERS = r"[^\W\d_]+(?:-[^\W\d_]+|['’][^\W\d_]{2,})*"
+# Words that may be names, and what stands between two of one name.
+CAPITALISED = re.compile(r"\b(?=[^\W\d_])(?![a-zß-öø-ÿа-яё-џα-ω])[^\W\d_]+\b")
+BETWEEN = (" ", "\xa0", ". ", ".\xa0", "-")
 # Found are the named groups; what stands before them only shows what they are.
 PATTERNS = {
     "email": r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
@@ -130,6 +140,19 @@ def find_entities(text: str | None) -> list[dict]:
     return found
 
 
+def find_full_names(text: str | None, found: list[dict]) -> list[dict]:
+    """Neighbouring capitalised words, each pair once: ``full name`` if a title shows that they are one, else ``pair``."""
+    named, last, kinds = {f["start"] for f in found if f["kind"] == "name"}, None, {}
+    for m in CAPITALISED.finditer(text or ""):
+        if last and text[last.end():m.start()] in BETWEEN:
+            pair = f"{last[0]} {m[0]}".lower()
+            if last.start() in named and m.start() in named:
+                kinds[pair] = "full name"
+            kinds.setdefault(pair, "pair")
+        last = m
+    return [{"start": 0, "length": 0, "kind": kind, "entity": pair, "mention": "", "gender": None} for pair, kind in kinds.items()]
+
+
 def _name(entity: str, gender: str, draws: Iterator[int], attempt: int) -> str:
     """A name of the gender; names grow with the attempts, so there are always more of them than are taken."""
     script = next((i for i, a in enumerate(ALPHABETS) if any(c in a for c in entity)), 0)
@@ -190,13 +213,14 @@ def in_format(kind: str, mention: str, replacement: str) -> str:
     return replacement.upper() if kind == "email" and mention.isupper() else replacement
 
 
-def _entities(text: str) -> Column:
+def _entities(text: Column) -> Column:
     @F.arrow_udf(FOUND)
     def entities(texts: pa.Array) -> pa.Array:
         fields = [("start", pa.int32()), ("length", pa.int32()), ("kind", pa.string()), ("entity", pa.string()), ("mention", pa.string()), ("gender", pa.string())]
-        return pa.array([find_entities(t.as_py()) for t in texts], pa.list_(pa.struct(fields)))
+        found = ((t.as_py(), find_entities(t.as_py())) for t in texts)
+        return pa.array([[*f, *find_full_names(t, f)] for t, f in found], pa.list_(pa.struct(fields)))
 
-    return entities(F.col(text))
+    return entities(text)
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
@@ -224,38 +248,63 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
             return done.drop("_type")
 
 
+def rewrite(text: str | None, spans: list[dict] | None, names: list[dict] | None) -> tuple[str | None, int]:
+    """A text with its changes made, and how many there are.
+
+    ``spans`` are mentions with their places; ``names`` are words to replace wherever they stand.
+    """
+    if text is None or not (spans or names):
+        return text, 0
+    known = {n["entity"]: n["surrogate"] for n in names or () if len(n["entity"]) > 1}
+    further = [{"start": m.start(), "length": len(m[0]), "kind": "name", "mention": m[0], "surrogate": known[m[0].lower()]}
+               for m in CAPITALISED.finditer(text) if m[0].lower() in known] if known else []
+    parts, at, count = [], 0, 0
+    for s in sorted([*(spans or ()), *further], key=lambda s: (s["start"], -s["length"])):
+        if s["start"] >= at:
+            parts += [text[at:s["start"]], in_format(s["kind"], s["mention"], s["surrogate"])]
+            at, count = s["start"] + s["length"], count + 1
+    return "".join([*parts, text[at:]]), count
+
+
+def _named_in(mentions: DataFrame) -> DataFrame:
+    """``(_row, entity)``: the words of names that each text mentions, with a title or as a full name known from one."""
+    full = mentions.where(F.col("kind") == "full name").select("entity").distinct()
+    pairs = mentions.where(F.col("kind") == "pair").select("_row", "entity")
+    untitled = join_hot(pairs, full, ["entity"], ["_row"]).select("_row", F.explode(F.split("entity", " ")).alias("entity"))
+    return mentions.where(F.col("kind") == "name").select("_row", "entity").unionByName(untitled).distinct()
+
+
 def replace_personal_data(docs: DataFrame, key: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with surrogates in place of personal data, and ``n_replaced``."""
     scratch_root(docs.sparkSession)
-    rows = docs.select(F.col(doc_id).alias("_doc"), _entities(text).alias("found"))
-    mentions = rows.select("_doc", F.explode("found").alias("m")).select("_doc", "m.*").distinct().checkpoint(eager=True)
+    # Rows that agree in id and text have the same changes, so both together tell rows apart, nulls included.
+    row = F.sha2(F.concat_ws("\n", docs[doc_id].cast("string"), docs[text]), 256)
+    rows = docs.select(row.alias("_row"), _entities(docs[text]).alias("found"))
+    mentions = rows.select("_row", F.explode("found").alias("m")).select("_row", "m.*").distinct().checkpoint(eager=True)
+    placed = mentions.where(F.col("length") > 0)
     # A word is one entity wherever it stands. It has the gender of its titles if they agree; a family name can have both.
-    entities = mentions.groupBy("kind", "entity").agg(F.min("gender").alias("least"), F.max("gender").alias("most"))
+    entities = placed.groupBy("kind", "entity").agg(F.min("gender").alias("least"), F.max("gender").alias("most"))
     shown = F.when(F.col("least") == F.col("most"), F.concat("kind", F.lit(" "), "least")).otherwise(F.col("kind"))
     chosen = assign_surrogates(entities.select(shown.alias("kind"), "entity"), key).withColumn("kind", F.substring_index("kind", " ", 1))
-    changes = mentions.join(chosen, ["kind", "entity"]).groupBy("_doc").agg(
-        F.array_sort(F.collect_set(F.struct("start", "length", "kind", "mention", "surrogate"))).alias("_changes"))
-
-    @F.arrow_udf("string")
-    def replaced(texts: pa.Array, changes: pa.Array) -> pa.Array:
-        def rewrite(whole: str | None, spans: list[dict] | None) -> str | None:
-            if whole is None or not spans:
-                return whole
-            parts, at = [], 0
-            for s in spans:
-                if s["start"] >= at and whole[s["start"]:s["start"] + s["length"]] == s["mention"]:
-                    parts += [whole[at:s["start"]], in_format(s["kind"], s["mention"], s["surrogate"])]
-                    at = s["start"] + s["length"]
-            return "".join([*parts, whole[at:]])
-
-        return pa.array([rewrite(t.as_py(), c.as_py()) for t, c in zip(texts, changes)], pa.string())
-
-    joined = docs.join(changes, docs[doc_id] == changes["_doc"], "left")
-    new_text = replaced(docs[text], F.col("_changes")).alias(text)
-    count = F.coalesce(F.size("_changes"), F.lit(0)).cast("long").alias("n_replaced")
-    return joined.select(*[new_text if c == text else docs[c] for c in docs.columns], count)
-
-
-def documents_with_surrogates(spark: SparkSession, tables_dir: str, key: bytes = b"change this key") -> DataFrame:
-    """Every document with surrogates in place of personal data."""
+    spans = join_hot(placed, chosen, ["kind", "entity"], ["_row"]).select(
+        "_row", F.struct("start", "length", "kind", "mention", "surrogate").alias("span"))
+    names = join_hot(_named_in(mentions), chosen.where(F.col("kind") == "name").drop("kind"), ["entity"], ["_row"]).select(
+        "_row", F.struct("entity", "surrogate").alias("name"))
+    changes = spans.unionByName(names, allowMissingColumns=True).groupBy("_row").agg(
+        F.collect_list("span").alias("_spans"), F.collect_list("name").alias("_names"))
+
+    @F.arrow_udf("struct<text: string, count: long>")
+    def replaced(texts: pa.Array, spans: pa.Array, names: pa.Array) -> pa.Array:
+        new = [rewrite(t.as_py(), s.as_py(), n.as_py()) for t, s, n in zip(texts, spans, names)]
+        return pa.StructArray.from_arrays([pa.array([t for t, _ in new], pa.string()), pa.array([c for _, c in new], pa.int64())], ["text", "count"])
+
+    # The columns of the documents travel in one struct, so that none can clash with those of the changes.
+    joined = docs.select(row.alias("_row"), F.struct(*[docs[c] for c in docs.columns]).alias("_doc")).join(changes, "_row", "left")
+    new = joined.select("_doc", replaced(F.col("_doc")[text], "_spans", "_names").alias("_new"))
+    return new.select(*[F.col("_new.text").alias(c) if c == text else F.col("_doc")[c].alias(c) for c in docs.columns],
+                      F.col("_new.count").alias("n_replaced"))
+
+
+def documents_with_surrogates(spark: SparkSession, tables_dir: str, key: bytes) -> DataFrame:
+    """Every document with surrogates in place of personal data, drawn with a key that only its owner knows."""
     return replace_personal_data(read_input(spark, tables_dir, "documents").select("doc_id", "text"), key)
