@@ -13,7 +13,8 @@ Lines are compared without surrounding blanks; blank lines are never boilerplate
 DataFrame functions.
 
 Defined results: a null text stays null, a text whose lines all go becomes empty; a null site is
-one site of its own; repeated rows of one document are one occurrence; all columns of the
+one site of its own; repeated rows of one document are one occurrence; rows that repeat an id with
+another text, or have none, are documents of their own, those without an id after all others; all columns of the
 documents come back unchanged, apart from the text.
 """
 
@@ -23,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callcost.config import scratch_root
+from callcost.llm.rows import row_key
+from callcost.llm.skew import join_hot
 from callcost.sources.tables import read_input
 
 MIN_SITES = 10
@@ -34,7 +37,7 @@ def _lines(docs: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
     """``(doc, site, pos, k1, k2)``: every line that is not blank, by two independent hashes."""
     line = F.btrim("line", F.lit(" \t\r\v\f"))
     return (
-        docs.select(F.col(doc_id).alias("doc"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
+        docs.select(row_key(doc_id, text).alias("doc"), F.coalesce(F.concat(F.lit("="), F.col(site).cast("string")), F.lit("")).alias("site"),
                     F.posexplode(F.split(F.col(text), "\n")).alias("pos", "line"))
         .withColumn("line", line).where(F.col("line") != "")
         .select("doc", "site", "pos", F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("k2"))
@@ -54,7 +57,7 @@ def shared_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     )
     far = F.col("sites") > min_sites * (1 + MARGIN)
     near = (
-        lines.join(spread.where(~far).select("k1", "k2"), ["k1", "k2"], "left_semi")
+        join_hot(lines, spread.where(~far).select("k1", "k2"), ["k1", "k2"], ["doc"], "left_semi")
         .groupBy("k1", "k2").agg(F.count_distinct("site").alias("exact"))
         .where(F.col("exact") >= min_sites).select("k1", "k2")
     )
@@ -80,12 +83,12 @@ def remove_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     lines = _lines(docs, doc_id, text, site)
     again = F.struct("doc", "pos") != F.col("first")
     removed = (
-        lines.join(shared_lines(lines, min_sites), ["k1", "k2"]).where(again)
+        join_hot(lines, shared_lines(lines, min_sites), ["k1", "k2"], ["doc"]).where(again)
         .groupBy("doc").agg(F.array_sort(F.collect_set("pos")).alias("_removed"))
     )
     kept = F.array_join(_kept_lines(F.split(F.col(text), "\n"), "_removed"), "\n")
     cleaned = F.when(F.col("_removed").isNull(), F.col(text)).otherwise(kept)
-    joined = docs.join(removed, docs[doc_id] == removed["doc"], "left")
+    joined = docs.join(removed, row_key(docs[doc_id], docs[text]) == removed["doc"], "left")
     columns = [cleaned.alias(c) if c == text else docs[c] for c in docs.columns]
     count = [F.coalesce(F.size("_removed"), F.lit(0)).cast("long").alias("n_lines_removed")] if report else []
     return joined.select(*columns, *count)

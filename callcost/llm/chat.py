@@ -98,7 +98,9 @@ def format_trees(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     leaf_id, rank, score, formatted, loss_spans)``; a loss span is ``(start, length)`` in
     characters of ``formatted``, from 0.
     """
-    unique = messages.groupBy("tree_id", "message_id").agg(
+    # Inside a struct, a missing id equals another one.
+    named = messages.withColumn("tree_id", F.struct("tree_id"))
+    unique = named.groupBy("tree_id", "message_id").agg(
         F.min(F.struct("parent_id", "role", "text", "score")).alias("m")).select("tree_id", "message_id", "m.*")
     paths = branches(unique).join(unique, ["tree_id", "message_id"])
     best = W.partitionBy("tree_id").orderBy(F.desc("branch_score"), "leaf_id")
@@ -118,7 +120,7 @@ def format_trees(messages: DataFrame, per_tree: int = 1) -> DataFrame:
             learned.alias("span")).alias("t"))
     whole = placed.groupBy("tree_id", "leaf_id").agg(F.array_sort(F.collect_list("t")).alias("t"))
     return whole.join(chosen, ["tree_id", "leaf_id"]).select(
-        "tree_id", "leaf_id", "rank", F.col("branch_score").alias("score"), F.array_join("t.turn", "").alias("formatted"),
+        "tree_id.tree_id", "leaf_id", "rank", F.col("branch_score").alias("score"), F.array_join("t.turn", "").alias("formatted"),
         F.filter("t.span", lambda s: s.isNotNull()).alias("loss_spans"))
 
 

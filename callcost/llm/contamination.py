@@ -16,6 +16,7 @@ DataFrame functions. Shingles are hashed after full lower-casing, which can only
 
 Defined results: a null or empty text has no words and no hits, a null or empty item no windows;
 equal windows of several items count for each of them; rows that repeat an item id are one item;
+every document row is judged by its own text, also when its id is null or repeated;
 items without an id mark words but are not listed. Further columns of either table are not read.
 """
 
@@ -28,6 +29,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from callcost.config import scratch_root
+from callcost.llm.rows import row_key
 from callcost.operators import broadcast_if_bounded
 from callcost.sources.tables import read_input
 
@@ -120,16 +122,11 @@ def window_matches(docs: DataFrame, phrases: DataFrame, doc_id: str = "doc_id",
     return reduce(DataFrame.unionByName, [_matches_of_size(documents, phrases.where(size == k), k) for k in sizes])
 
 
-def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                  item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """``(doc_id, n_words, n_hit, item_ids, contaminated)`` for every document.
-
-    ``n_hit`` counts the words inside any match, ``item_ids`` lists the items matched, as sorted
-    strings.
-    """
-    scratch_root(docs.sparkSession)
+def _judged(rows: DataFrame, items: DataFrame, item_id: str, item_text: str) -> DataFrame:
+    """``contamination`` for rows ``(doc_id, text)`` whose ids tell different texts apart."""
+    scratch_root(rows.sparkSession)
     windows = item_windows(items, item_id, item_text).checkpoint(eager=True)
-    found = window_matches(docs, windows.select("phrase", "length").distinct(), doc_id, text).checkpoint(eager=True)
+    found = window_matches(rows, windows.select("phrase", "length").distinct()).checkpoint(eager=True)
 
     # Matches overlap: each adds only the words after the furthest end so far.
     spans = found.groupBy("doc_id", "start").agg(F.max(F.col("start") + F.col("length")).alias("stop"))
@@ -141,7 +138,7 @@ def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
         found.select("doc_id", "phrase").distinct().join(windows.select("phrase", "item_id"), "phrase")
         .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
     )
-    counts = docs.select(F.col(doc_id).alias("doc_id"), F.size(words_of(F.col(text))).cast("long").alias("n_words"))
+    counts = rows.select("doc_id", F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return counts.join(hits.join(listed, "doc_id"), "doc_id", "left").select(
         "doc_id", "n_words", n_hit.alias("n_hit"),
@@ -150,10 +147,25 @@ def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     )
 
 
+def _keyed(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    return docs.select(row_key(doc_id, text).alias("doc_id"), F.col(text).alias("text"))
+
+
+def contamination(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                  item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """``(doc_id, n_words, n_hit, item_ids, contaminated)`` for every document.
+
+    ``n_hit`` counts the words inside any match, ``item_ids`` lists the items matched, as sorted
+    strings.
+    """
+    return _judged(_keyed(docs, doc_id, text), items, item_id, item_text).withColumn("doc_id", F.col("doc_id.id"))
+
+
 def without_contaminated(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that are not contaminated, unchanged."""
-    found = contamination(docs, items, doc_id, text).where("contaminated").select(F.col("doc_id").alias(doc_id))
-    return docs.join(found, doc_id, "left_anti").select(*docs.columns)
+    found = _judged(_keyed(docs, doc_id, text), items, "item_id", "text").where("contaminated").select(F.col("doc_id").alias("_row"))
+    rows = docs.select(row_key(docs[doc_id], docs[text]).alias("_row"), F.struct(*[docs[c] for c in docs.columns]).alias("_doc"))
+    return rows.join(found, "_row", "left_anti").select(*[F.col("_doc")[c].alias(c) for c in docs.columns])
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ text is in a learned language at all is told by the share of its letters' n-gram
 hold. The least share is learned from short pieces of labelled texts that are no landmarks; longer
 texts vary less.
 
-Only the fit is bounded: at most ``per_language`` labelled texts of each language, none longer
-than ``longest`` characters, are brought to the driver. Whole texts are scored, in the tasks.
+Only the fit is bounded: at most ``per_language`` different labelled texts of each language are brought to the
+driver. None is longer than ``longest`` characters, unless a language has fewer than ``LEAST_TEXTS`` such
+texts; it then teaches by its shortest ones. Whole texts are scored, in the tasks.
 
 Defined results: a null text or one without any letter is ``und`` with score 0, as is everything
 when no labelled text exists; texts with a null label teach nothing; equal scores go to the
@@ -37,6 +38,7 @@ from callcost.sources.tables import read_input
 PER_LANGUAGE = 300
 LANDMARKS_PER_LANGUAGE = 60
 LONGEST = 20_000
+LEAST_TEXTS = 10
 RIDGE = 1e-2
 # All but this share of the pieces, each of so many characters, count as written in their language.
 ODD_PIECES = 0.001
@@ -141,14 +143,19 @@ def fit(texts: list[str], labels: list[str], landmarks_per_language: int = LANDM
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                     per_language: int = PER_LANGUAGE, longest: int = LONGEST) -> LanguageModel | None:
-    """Fit on a bounded sample: the texts of each language whose hashes are smallest."""
-    order = W.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = (
-        labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-        .where(F.col("lang").isNotNull() & (F.length("text") <= longest) & F.col("text").rlike(r"\p{L}"))
+    """Fit on a bounded sample: the texts of each language whose hashes are smallest.
+
+    They are chosen by hash and length alone, so that no task has to sort the texts of a language.
+    """
+    texts = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(text).alias("hash")).where(
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    order = W.partitionBy("lang").orderBy("beyond", "hash")
+    chosen = (
+        texts.select("lang", "hash", F.greatest(F.length("text") - longest, F.lit(0)).alias("beyond")).distinct()
         .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
-        .orderBy("lang", "n").toPandas()
+        .where((F.col("beyond") == 0) | (F.col("n") <= LEAST_TEXTS)).select("lang", "hash", "n")
     )
+    sample = texts.join(chosen, ["lang", "hash"]).groupBy("lang", "n").agg(F.min("text").alias("text")).orderBy("lang", "n").toPandas()
     return fit(sample["text"].tolist(), sample["lang"].tolist())
 
 
@@ -178,8 +185,8 @@ def predicted_language(model: LanguageModel | None, text: str = "text") -> Colum
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
-    """A third of the documents, by a checksum of their id, never teaches the model."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
+    """A third of the documents, by a checksum of their id, never teaches the model. Those without an id may."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
 def with_language(docs: DataFrame) -> DataFrame:

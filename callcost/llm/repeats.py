@@ -26,7 +26,7 @@ for every ``BUCKET_BYTES``. Where most passages have copies, a bucket compares a
 as it has bytes of text. Everything else is bounded by the blocks, of some megabytes of text each.
 
 Defined results: a null text is empty; documents shorter than ``length`` stay whole; rows that
-repeat an id are no earlier than each other; columns other than the id and the text are not read.
+repeat an id are no earlier than each other; rows without an id come after all others; columns other than the id and the text are not read.
 """
 
 from __future__ import annotations
@@ -53,6 +53,8 @@ BUCKETS = 64
 BUCKET_BYTES = 16 << 20
 BATCHES = 2
 BLOCK_BYTES = 4 << 20
+# Stands for a missing id, as the last of all.
+NO_ID = (1 << 63) - 1
 BASE = 0x9E3779B97F4A7C15
 SLICE = 1 << 15
 BLOCK_SCHEMA = "block long, packed binary"
@@ -423,15 +425,16 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     length: int = LENGTH, buckets: int | None = None) -> DataFrame:
     """Every document without what earlier ones have, indexed in ``batches`` of ascending ids."""
     spark = docs.sparkSession
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    ids = F.col(doc_id).cast("long")
+    rows = docs.select(F.coalesce(ids, F.lit(NO_ID)).alias("doc_id"), F.col(text).alias("text"))
     index = RepeatIndex(spark, scratch_path(spark, unique_name("repeats")), length, buckets or buckets_for(rows))
-    bounds = rows.approxQuantile("doc_id", [k / batches for k in range(1, batches)], 0.01) if batches > 1 else []
+    bounds = docs.select(ids.alias("doc_id")).approxQuantile("doc_id", [k / batches for k in range(1, batches)], 0.01) if batches > 1 else []
     edges = [None, *sorted({int(b) for b in bounds}), None]
     parts = []
     for low, high in zip(edges, edges[1:]):
         part = rows if low is None else rows.where(F.col("doc_id") > low)
         parts.append(index.add(part if high is None else part.where(F.col("doc_id") <= high)))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

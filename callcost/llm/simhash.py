@@ -29,9 +29,11 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from callcost.config import scratch_root
+from callcost.llm.rows import row_key
 from callcost.operators import linked_components
 from callcost.sources.tables import read_input
 
@@ -216,10 +218,16 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 
 def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without those that are near copies of a document with a smaller id."""
-    groups = near_duplicate_groups(docs, doc_id, text)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(doc_id))
-    return docs.join(copies, doc_id, "left_anti").select(*docs.columns)
+    """One document of every group of near copies, unchanged: that with the smallest id.
+
+    One row stays also where rows repeat or have no id.
+    """
+    rows = docs.select(row_key(docs[doc_id], docs[text]).alias("_row"), docs[text].alias("_text"), F.struct(*[docs[c] for c in docs.columns]).alias("_doc"))
+    first = near_duplicate_groups(rows, "_row", "_text").select(F.col("component_id").alias("_row")).distinct()
+    # Only repeated rows share a key.
+    repeated = W.partitionBy("_row").orderBy("_row")
+    kept = rows.select("_row", "_doc").join(first, "_row", "left_semi").withColumn("_n", F.row_number().over(repeated)).where("_n = 1")
+    return kept.select(*[F.col("_doc")[c].alias(c) for c in docs.columns])
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ zero byte and stands for it, so an archive is exactly its members, one after the
 record keeps its own last byte and is followed by one byte of zero padding, which gzip allows.
 
 Defined results: a null payload is written as an empty one, a null address as the record's own
-name; rows that repeat a page id are written each. Further columns are not read.
+name; rows that repeat a page id are written each, and each is a revisit only if its own payload is
+another page's too. A page without an id is written without one and never referred to. Further
+columns are not read.
 """
 
 from __future__ import annotations
@@ -50,10 +52,10 @@ def _digest(data: bytes) -> str:
     return "sha256:" + base64.b32encode(hashlib.sha256(data).digest()).decode()
 
 
-def gzip_record(record_id: str, uri: str | None, date: str, payload: bytes, refers_to: str | None) -> bytes:
+def gzip_record(record_id: str | None, uri: str | None, date: str, payload: bytes, refers_to: str | None) -> bytes:
     """One record as a gzip member; with ``refers_to`` it is a revisit and leaves the payload out."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    block = http if refers_to else http + payload
+    block, record_id = http if refers_to else http + payload, record_id or ""
     fields = {
         "WARC-Type": "revisit" if refers_to else "response",
         "WARC-Record-ID": f"<{NAME}{record_id}>",
@@ -72,29 +74,31 @@ def gzip_record(record_id: str, uri: str | None, date: str, payload: bytes, refe
 
 
 def revisited(pages: DataFrame, least_shared: int = LEAST_SHARED_BYTES) -> DataFrame:
-    """``(page_id, refers_to)``: pages whose payload a page with a smaller id has too."""
-    digests = pages.where(F.octet_length("payload") >= least_shared).select("page_id", F.sha2("payload", 256).alias("digest"))
+    """``(page_id, digest, refers_to)``: pages whose payload a page with a smaller id has too, or any with an id if they have none."""
+    digests = pages.where(F.octet_length("payload") >= least_shared).select("page_id", "digest")
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
-    return digests.join(first.where(F.col("n") > 1), "digest").where(
-        F.col("page_id") != F.col("refers_to")).select("page_id", "refers_to").distinct()
+    return digests.join(first.where((F.col("n") > 1) & F.col("refers_to").isNotNull()), "digest").where(
+        ~F.col("page_id").eqNullSafe(F.col("refers_to"))).select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", payload: str = "html",
                    least_shared: int = LEAST_SHARED_BYTES, date: datetime | None = None) -> None:
     """Write every page as a record of the gzipped archives under ``path``."""
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"),
-                        F.coalesce(F.col(payload).cast("binary"), F.lit(b"")).alias("payload"))
+                        F.coalesce(F.col(payload).cast("binary"), F.lit(b"")).alias("payload")).withColumn("digest", F.sha2("payload", 256))
+    shared = revisited(rows, least_shared).select(F.col("page_id").alias("id"), F.col("digest").alias("of"), "refers_to")
     stamp = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = (gzip_record(str(r["page_id"]), r["url"], stamp, r["payload"],
+            made = (gzip_record(None if r["page_id"] is None else str(r["page_id"]), r["url"], stamp, r["payload"],
                                 None if r["refers_to"] is None else str(r["refers_to"])) for r in batch.to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [pa.array([m[:-1] if m[-1] == 0 else m for m in made], pa.binary())], ["member"])
 
     (
-        rows.join(revisited(rows, least_shared), "page_id", "left").mapInArrow(members, "member binary")
+        rows.join(shared, F.col("page_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of")), "left")
+        .select("page_id", "url", "payload", "refers_to").mapInArrow(members, "member binary")
         .select(F.col("member").cast("string"))
         .write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path)
     )
@@ -126,7 +130,7 @@ def _parse(record: bytes, with_payload: bool) -> dict:
     head, _, rest = record.partition(b"\r\n\r\n")
     version, *lines = head.decode("utf-8", "replace").split("\r\n")
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-    name = lambda key: fields[key].strip("<>").removeprefix(NAME) if key in fields else None
+    name = lambda key: fields[key].strip("<>").removeprefix(NAME) or None if key in fields else None
     out = {"record_id": name("warc-record-id"), "record_type": fields.get("warc-type"),
            "target_uri": fields.get("warc-target-uri"), "refers_to": name("warc-refers-to")}
     length = fields.get("content-length", "")
