@@ -12,8 +12,8 @@ So what is shuffled are distinct words of blocks rather than every word of every
 compressed Arrow batches. If a lost executor makes Spark cut a block anew, its word list may
 differ from what it asked for; it then encodes the words it has no answer for itself.
 
-Decoding looks every id up in the table of pieces, whose size is that of the vocabulary, and joins
-the pieces of a text.
+Decoding joins the ids, one row each, with the table of pieces, whose size is that of the vocabulary,
+and puts the pieces of a text together as they come.
 
 Tokenizer files are those of the ``tokenizers`` library with a byte-level BPE model. Strings of
 added tokens, such as ``<|endoftext|>``, are recognised inside texts, as the library does.
@@ -36,7 +36,7 @@ import pyarrow.compute as pc
 import re
 import regex
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -202,33 +202,56 @@ def encode(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: s
     return blocks.groupBy("block").cogroup(dealt_by(answers, "block").groupBy("block")).applyInArrow(place, result)
 
 
-@lru_cache(maxsize=2)
-def _pieces(definition: str) -> pa.Array:
-    """The bytes that every id stands for."""
+def piece_table(spark: SparkSession, tokenizer_file: str) -> DataFrame:
+    """``(id, piece)``: the bytes that every id of the vocabulary stands for."""
     letters = ByteLevel.alphabet()
     plain = [b for b in range(256) if chr(b) in letters and (33 <= b <= 126 or 161 <= b)]
     byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in plain)}
-    parts = json.loads(definition)
+    parts = json.loads(read_tokenizer(tokenizer_file))
     pieces = {i: bytes(byte[c] for c in piece) for piece, i in parts["model"]["vocab"].items()}
     pieces |= {t["id"]: t["content"].encode() for t in parts["added_tokens"]}
-    return pa.array([pieces.get(i) for i in range(max(pieces) + 1)], pa.large_binary())
+    return spark.createDataFrame(pa.table({"id": pa.array(pieces.keys(), pa.int32()), "piece": pa.array(pieces.values(), pa.binary())}))
 
 
-def decoded(ids: str, tokenizer_file: str) -> Column:
-    """The text that a column of id lists stands for; bytes that aren't UTF-8 become U+FFFD."""
-    definition = read_tokenizer(tokenizer_file)
+def _joined_pieces(schema: pa.Schema):
+    """Reads ``(first, piece)`` in order; ``first`` holds the other columns at the start of each list, and is null elsewhere."""
+    def rows(firsts: pa.StructArray, texts: list[bytes]) -> pa.RecordBatch:
+        whole = pa.array([t.decode("utf-8", "replace") for t in texts], schema.field(len(schema) - 1).type)
+        return pa.RecordBatch.from_arrays([*firsts.flatten(), whole], schema=schema)
 
-    @F.arrow_udf("string")
-    def texts(lists: pa.Array) -> pa.Array:
-        lists = lists.fill_null([])
-        pieces = pa.LargeListArray.from_arrays(lists.offsets.cast(pa.int64()), _pieces(definition).take(lists.values))
-        joined = pc.binary_join(pieces, pa.scalar(b"", pa.large_binary()))
-        try:
-            return joined.cast(pa.large_string()).cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array([t.decode("utf-8", "replace") for t in joined.to_pylist()], pa.string())
+    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_first, held = None, []
+        for batch in batches:
+            firsts, pieces = batch.column(0), batch.column(1).fill_null(b"")
+            starts = np.flatnonzero(firsts.is_valid().to_numpy(zero_copy_only=False))
+            cuts = pa.array(np.concatenate(([0], starts, [len(batch)])), pa.int32())
+            # What stands before the first start belongs to the list that the last batch left open.
+            before, *texts = pc.binary_join(pa.ListArray.from_arrays(cuts, pieces), b"").to_pylist()
+            held.append(before)
+            if len(starts):
+                done = [open_first] if open_first is not None else []
+                complete = pa.concat_arrays([*done, firsts.take(pa.array(starts[:-1]))])
+                if len(complete):
+                    yield rows(complete, [b"".join(held)] * len(done) + texts[:-1])
+                open_first, held = firsts.take(pa.array(starts[-1:])), texts[-1:]
+        if open_first is not None:
+            yield rows(open_first, [b"".join(held)])
+
+    return joined
+
+
+def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "text") -> DataFrame:
+    """The texts that lists of ids stand for, after the other columns; bytes that aren't UTF-8 become U+FFFD."""
+    from pyspark.sql.pandas.types import to_arrow_schema
 
-    return texts(F.col(ids))
+    others = [c for c in encoded.columns if c != ids]
+    result = encoded.select(*others, F.lit("").alias(text)).schema
+    tokens = encoded.select(F.struct(*others).alias("row"), F.posexplode_outer(ids).alias("pos", "id"))
+    first = F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("row"))
+    # The vocabulary bounds the table of pieces. A broadcast join keeps the tokens in order, so none is shuffled.
+    pieces = F.broadcast(piece_table(encoded.sparkSession, tokenizer_file))
+    return tokens.select(first.alias("first"), "id").join(pieces, "id", "left").select("first", "piece").mapInArrow(
+        _joined_pieces(to_arrow_schema(result)), result)
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
@@ -242,7 +265,6 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_file: str |
 
 def token_digests(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``(doc_id, n_tokens, ids_sha256, decoded_sha256)`` of encoded documents."""
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(decoded("ids", tokenizer_file), 256).alias("decoded_sha256"))
+    digests = encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), "ids")
+    return decode(digests, tokenizer_file).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))

@@ -8,6 +8,7 @@ import sys
 import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from callcost.llm import bpe
@@ -42,7 +43,7 @@ def test_ids_and_texts_match_the_library(spark, monkeypatch):
     tokenizer = Tokenizer.from_file(PATH)
     expected = {i: tokenizer.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
     encoded = bpe.encode(docs, PATH)
-    got = {r.doc_id: (r.ids, r.text) for r in encoded.withColumn("text", bpe.decoded("ids", PATH)).collect()}
+    got = {r.doc_id: (r.ids, r.text) for r in bpe.decode(encoded.withColumn("id", F.col("ids")), PATH).withColumnRenamed("id", "ids").collect()}
     assert {i: ids for i, (ids, _) in got.items()} == expected
     assert {i: text for i, (_, text) in got.items()} == {
         i: tokenizer.decode(ids, skip_special_tokens=False) for i, ids in expected.items()}
@@ -53,11 +54,17 @@ def test_ids_that_cut_characters_decode_as_in_the_library(spark):
     rng = random.Random(3)
     lists = [[rng.randrange(50257) for _ in range(20)] for _ in range(100)] + [[], None]
     rows = spark.createDataFrame([(i, ids) for i, ids in enumerate(lists)], "i long, ids array<int>")
-    got = {r.i: r.text for r in rows.withColumn("text", bpe.decoded("ids", PATH)).collect()}
+    # Small batches cut the lists anywhere.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {r.i: r.text for r in bpe.decode(rows, PATH).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert got == {i: tokenizer.decode(ids or [], skip_special_tokens=False) for i, ids in enumerate(lists)}
 
 
 def test_empty_table_and_other_tokenizers(spark):
-    assert bpe.encode(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
+    nothing = bpe.encode(spark.createDataFrame([], "doc_id long, text string"), PATH)
+    assert nothing.count() == bpe.decode(nothing, PATH).count() == 0
     with pytest.raises(ValueError):
         bpe.read_tokenizer(PATH.replace("byte_bpe_50k", "word_bpe_49k"))
