@@ -12,8 +12,8 @@ So what is shuffled are distinct words of blocks rather than every word of every
 compressed Arrow batches. If a lost executor makes Spark cut a block anew, its word list may
 differ from what it asked for; it then encodes the words it has no answer for itself.
 
-Decoding joins the ids, one row each, with the table of pieces, whose size is that of the vocabulary,
-and puts the pieces of a text together as they come.
+Decoding works the same way: the distinct ids of a block are joined with the table of pieces, whose
+size is that of the vocabulary, and the pieces take the places of the ids.
 
 Tokenizer files are those of the ``tokenizers`` library with a byte-level BPE model. Strings of
 added tokens, such as ``<|endoftext|>``, are recognised inside texts, as the library does.
@@ -51,6 +51,7 @@ WORDS = regex.compile(
 ASCII_WORDS = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 BLOCK_BYTES = 32 << 20
+DECODED_BYTES = 8 << 20
 WORDS_AT_ONCE = 200_000
 WORD_SCHEMA = "block long, word string"
 PACKED_SCHEMA = "block long, packed binary"
@@ -213,45 +214,73 @@ def piece_table(spark: SparkSession, tokenizer_file: str) -> DataFrame:
     return spark.createDataFrame(pa.table({"id": pa.array(pieces.keys(), pa.int32()), "piece": pa.array(pieces.values(), pa.binary())}))
 
 
-def _joined_pieces(schema: pa.Schema):
-    """Reads ``(first, piece)`` in order; ``first`` holds the other columns at the start of each list, and is null elsewhere."""
-    def rows(firsts: pa.StructArray, texts: list[bytes]) -> pa.RecordBatch:
-        whole = pa.array([t.decode("utf-8", "replace") for t in texts], schema.field(len(schema) - 1).type)
-        return pa.RecordBatch.from_arrays([*firsts.flatten(), whole], schema=schema)
+def _asked_ids(ids: str):
+    """Turns rows into ``(id, packed)``: the distinct ids of a block, one each, and after them the packed block."""
+    def block(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        asked = pc.unique(pc.list_flatten(rows[ids]))
+        packed = pa.array([pack(rows, compressed=False)], pa.binary())
+        return pa.RecordBatch.from_arrays(
+            [pa.concat_arrays([asked, pa.nulls(1, pa.int32())]), pa.concat_arrays([pa.nulls(len(asked), pa.binary()), packed])], ["id", "packed"])
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.nbytes for b in held) > DECODED_BYTES:
+                yield block(held)
+                held = []
+        if held:
+            yield block(held)
+
+    return asked
+
+
+def _joined_pieces(ids: str, schema: pa.Schema):
+    """Reads ``(id, piece, packed)`` in order and puts the pieces of each block in the places of its ids."""
+    def texts(lists: pa.ListArray, known: pa.Array, pieces: pa.Array) -> pa.Array:
+        lists = lists.fill_null([])
+        at = pc.index_in(lists.flatten(), known)
+        if at.null_count:
+            raise ValueError("a block came before the pieces of its ids")
+        offsets = np.concatenate(([0], np.cumsum(pc.list_value_length(lists).to_numpy(), dtype=np.int64)))
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(offsets, pieces.take(at)), pa.scalar(b"", pa.large_binary()))
+        try:
+            return joined.cast(pa.large_string())
+        except pa.ArrowInvalid:
+            return pa.array([t.decode("utf-8", "replace") for t in joined.to_pylist()], pa.large_string())
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_first, held = None, []
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            firsts, pieces = batch.column(0), batch.column(1).fill_null(b"")
-            starts = np.flatnonzero(firsts.is_valid().to_numpy(zero_copy_only=False))
-            cuts = pa.array(np.concatenate(([0], starts, [len(batch)])), pa.int32())
-            # What stands before the first start belongs to the list that the last batch left open.
-            before, *texts = pc.binary_join(pa.ListArray.from_arrays(cuts, pieces), b"").to_pylist()
-            held.append(before)
-            if len(starts):
-                done = [open_first] if open_first is not None else []
-                complete = pa.concat_arrays([*done, firsts.take(pa.array(starts[:-1]))])
-                if len(complete):
-                    yield rows(complete, [b"".join(held)] * len(done) + texts[:-1])
-                open_first, held = firsts.take(pa.array(starts[-1:])), texts[-1:]
-        if open_first is not None:
-            yield rows(open_first, [b"".join(held)])
+            at = 0
+            for end in np.flatnonzero(batch.column(2).is_valid().to_numpy(zero_copy_only=False)).tolist():
+                answers = pa.Table.from_batches([*held, batch.slice(at, end - at)]).combine_chunks()
+                known = pa.concat_arrays(answers["id"].chunks or [pa.array([], pa.int32())])
+                pieces = pa.concat_arrays(answers["piece"].chunks or [pa.array([], pa.binary())]).cast(pa.large_binary()).fill_null(b"")
+                for rows in unpack(batch.column(2).slice(end, 1)):
+                    text = texts(rows.column(ids), known, pieces).cast(schema.field(len(schema) - 1).type)
+                    yield pa.RecordBatch.from_arrays([*(rows.column(n) for n in rows.schema.names if n != ids), text], schema=schema)
+                held, at = [], end + 1
+            held.append(batch.slice(at))
 
     return joined
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "text") -> DataFrame:
-    """The texts that lists of ids stand for, after the other columns; bytes that aren't UTF-8 become U+FFFD."""
+    """The texts that lists of ids stand for, after the other columns; bytes that aren't UTF-8 become U+FFFD.
+
+    A column that is called as the texts are to be is left out.
+    """
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    others = [c for c in encoded.columns if c != ids]
-    result = encoded.select(*others, F.lit("").alias(text)).schema
-    tokens = encoded.select(F.struct(*others).alias("row"), F.posexplode_outer(ids).alias("pos", "id"))
-    first = F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("row"))
-    # The vocabulary bounds the table of pieces. A broadcast join keeps the tokens in order, so none is shuffled.
+    encoded = encoded.drop(text)
+    result = encoded.drop(ids).withColumn(text, F.lit("")).schema
+    # The vocabulary bounds the table of pieces. A broadcast join keeps the order of the rows, so a
+    # block meets the pieces of its ids without a shuffle.
     pieces = F.broadcast(piece_table(encoded.sparkSession, tokenizer_file))
-    return tokens.select(first.alias("first"), "id").join(pieces, "id", "left").select("first", "piece").mapInArrow(
-        _joined_pieces(to_arrow_schema(result)), result)
+    return encoded.mapInArrow(_asked_ids(ids), "id int, packed binary").join(pieces, "id", "left").select("id", "piece", "packed").mapInArrow(
+        _joined_pieces(ids, to_arrow_schema(result)), result)
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:

@@ -8,9 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def pack(batch: pa.RecordBatch | pa.Table) -> bytes:
+def pack(batch: pa.RecordBatch | pa.Table, compressed: bool = True) -> bytes:
+    """Rows as one value; compression only pays for those that are shuffled or stored."""
     out = pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as stream:
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6) if compressed else None)
+    with pa.ipc.new_stream(out, batch.schema, options=options) as stream:
         stream.write(batch)
     return out.getvalue().to_pybytes()
 

@@ -49,12 +49,13 @@ def test_ids_and_texts_match_the_library(spark, monkeypatch):
         i: tokenizer.decode(ids, skip_special_tokens=False) for i, ids in expected.items()}
 
 
-def test_ids_that_cut_characters_decode_as_in_the_library(spark):
+def test_ids_that_cut_characters_decode_as_in_the_library(spark, monkeypatch):
     tokenizer = Tokenizer.from_file(PATH)
     rng = random.Random(3)
     lists = [[rng.randrange(50257) for _ in range(20)] for _ in range(100)] + [[], None]
     rows = spark.createDataFrame([(i, ids) for i, ids in enumerate(lists)], "i long, ids array<int>")
-    # Small batches cut the lists anywhere.
+    # Small batches and blocks, so that several share a task.
+    monkeypatch.setattr(bpe, "DECODED_BYTES", 300)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
         got = {r.i: r.text for r in bpe.decode(rows, PATH).collect()}
