@@ -51,7 +51,7 @@ WORDS = regex.compile(
 ASCII_WORDS = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
 BLOCK_BYTES = 32 << 20
-DECODED_BYTES = 8 << 20
+DECODED_BYTES = 1 << 20
 WORDS_AT_ONCE = 200_000
 WORD_SCHEMA = "block long, word string"
 PACKED_SCHEMA = "block long, packed binary"
@@ -216,22 +216,18 @@ def piece_table(spark: SparkSession, tokenizer_file: str) -> DataFrame:
 
 def _asked_ids(ids: str):
     """Turns rows into ``(id, packed)``: the distinct ids of a block, one each, and after them the packed block."""
-    def block(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows = pa.Table.from_batches(held).combine_chunks()
-        asked = pc.unique(pc.list_flatten(rows[ids]))
+    def block(rows: pa.RecordBatch) -> pa.RecordBatch:
+        asked = pc.unique(rows.column(ids).flatten())
         packed = pa.array([pack(rows, compressed=False)], pa.binary())
         return pa.RecordBatch.from_arrays(
             [pa.concat_arrays([asked, pa.nulls(1, pa.int32())]), pa.concat_arrays([pa.nulls(len(asked), pa.binary()), packed])], ["id", "packed"])
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
         for batch in batches:
-            held.append(batch)
-            if sum(b.nbytes for b in held) > DECODED_BYTES:
-                yield block(held)
-                held = []
-        if held:
-            yield block(held)
+            # Several processes and Spark hold a block at once, so it is kept small.
+            count = max(1, len(batch) * DECODED_BYTES // max(1, batch.nbytes))
+            for at in range(0, len(batch), count):
+                yield block(batch.slice(at, count))
 
     return asked
 
