@@ -5,7 +5,7 @@ each distinct word is encoded once, and the ids are joined back:
 
 1. documents are cut into *blocks* of some megabytes. A text becomes the numbers of its words in
    the block's list of distinct words;
-2. the lists are shuffled by word, and every word is encoded once for all blocks;
+2. the lists are shuffled in buckets of words, and every word is encoded once for all blocks;
 3. the ids return to the blocks that asked and take the places of the numbers.
 
 So what is shuffled are distinct words of blocks rather than every word of every text, as
@@ -26,14 +26,16 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from hashlib import blake2b
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import re
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -44,36 +46,44 @@ from tokenizers.pre_tokenizers import ByteLevel
 from callcost.llm.packing import dealt_by, pack, unpack
 from callcost.sources.tables import read_input
 
-# How byte-level BPE splits a text into words, for any text and, faster, for ASCII.
-WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-ASCII_WORDS = re.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
-BLOCK_BYTES = 32 << 20
-DECODED_BYTES = 1 << 20
-WORDS_AT_ONCE = 200_000
-WORD_SCHEMA = "block long, word string"
+# Kinds of characters. Byte-level BPE splits a text where the kind changes.
+LETTER, NUMBER, SPACE, OTHER = range(4)
+ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
+# Packed rows of over half a megabyte are costly for the JVM's memory: it keeps each in regions of its own.
+PART_BYTES = 1 << 19
+BLOCK_BYTES = 10 << 20
+DECODED_BYTES = 1 << 18
+WORD_BUCKETS = 512
+WORDS_AT_ONCE = 500_000
+ENCODED_AT_ONCE = 5_000
+WORD_SCHEMA = "bucket int, block long, packed binary"
 PACKED_SCHEMA = "block long, packed binary"
 
 
-class _Numbers(dict):
-    """Numbers new words in the order in which they are asked for."""
-
-    def __missing__(self, word: str) -> int:
-        self[word] = number = len(self)
-        return number
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """The kind of every character."""
+    characters = "".join(map(chr, range(sys.maxunicode + 1)))
+    kinds = np.full(len(characters), OTHER, np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
+        for run in regex.finditer(pattern, characters):
+            kinds[run.start():run.end()] = kind
+    return kinds
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> tuple[Tokenizer, re.Pattern | None]:
-    """The tokenizer, and a pattern of its added tokens."""
+def _tokenizer(definition: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    return tokenizer
+
+
+def _added_tokens(definition: str) -> re.Pattern | None:
+    """A pattern of the added tokens."""
     added = sorted((t["content"] for t in json.loads(definition)["added_tokens"]), key=len, reverse=True)
-    return tokenizer, re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
+    return re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
 
 
 def read_tokenizer(path: str) -> str:
@@ -89,17 +99,70 @@ def read_tokenizer(path: str) -> str:
     return definition
 
 
+def _word_starts(chars: np.ndarray, breaks: np.ndarray) -> np.ndarray:
+    """Where words start in characters of several texts; ``breaks`` is true where a text starts and at the end."""
+    kinds = _kinds()[chars]
+    changes = kinds[1:] != kinds[:-1]
+    starts = breaks.copy()
+    starts[1:-1] |= changes
+    # The last blank before a word is its own word, or part of the next one if it is a plain space.
+    after = np.flatnonzero(changes & (kinds[:-1] == SPACE) & ~breaks[1:-1]) + 1
+    starts[after - 1] = True
+    starts[after] = chars[after - 1] != ord(" ")
+    # English endings such as 'll are words of their own, unless the apostrophe already belongs to a word.
+    quotes = np.flatnonzero(chars == ord("'"))
+    quotes = quotes[starts[quotes]]
+    for ending in ENDINGS:
+        found = quotes[quotes + len(ending) < len(chars)]
+        for k, letter in enumerate(ending, 1):
+            found = found[(chars[found + k] == ord(letter)) & ~breaks[found + k]]
+        starts[found + 1] = False
+        starts[found + len(ending) + 1] = True
+    return starts
+
+
+def words_of(texts: list[str | None], added: re.Pattern | None = None) -> pa.ListArray:
+    """The words of each text, blanks included, so that they join to the text again."""
+    parts, whole, first = [], [], []
+    for text in texts:
+        first.append(len(parts))
+        if text and added is not None and added.search(text):
+            split = added.split(text)
+            whole += range(len(parts) + 1, len(parts) + len(split), 2)
+            parts += split
+        else:
+            parts.append(text or "")
+    joined = "".join(parts)
+    chars = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    ends = np.cumsum([0, *map(len, parts)])
+    if not len(chars):
+        return pa.ListArray.from_arrays(pa.array(np.zeros(len(texts) + 1), pa.int32()), pa.array([], pa.string()))
+    breaks = np.zeros(len(chars) + 1, bool)
+    breaks[ends] = True
+    starts = _word_starts(chars, breaks)
+    for k in whole:
+        starts[ends[k] + 1:ends[k + 1]] = False
+    data = joined.encode()
+    at = np.flatnonzero(starts)
+    offsets = at
+    if len(data) > len(chars):
+        widths = 1 + (chars > 0x7F).astype(np.uint8) + (chars > 0x7FF) + (chars > 0xFFFF)
+        offsets = np.concatenate(([0], np.cumsum(widths, dtype=np.int64)))[at]
+    words = pa.Array.from_buffers(
+        pa.string(), len(at) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(at, ends[[*first, len(parts)]]), pa.int32()), words)
+
+
 def split_words(text: str, added: re.Pattern | None = None) -> list[str]:
-    """The words of a text, blanks included, so that they join to the text again."""
-    if added is not None and added.search(text):
-        parts = added.split(text)
-        return [w for k, part in enumerate(parts) for w in ([part] if k % 2 else split_words(part))]
-    return (ASCII_WORDS if text.isascii() else WORDS).findall(text)
+    """The words of one text."""
+    return words_of([text], added)[0].as_py()
 
 
-def _encode(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
-    ids = [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)]
-    return pa.array(ids, pa.list_(pa.int32()))
+def _encode(tokenizer: Tokenizer, words: pa.StringArray) -> pa.ListArray:
+    # An encoding takes a hundred times the memory of its ids, so few are held at once.
+    parts = [words.slice(at, ENCODED_AT_ONCE).to_pylist() for at in range(0, len(words), ENCODED_AT_ONCE)]
+    return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(
+        pa.array([e.ids for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)], pa.list_(pa.int32())) for part in parts)])
 
 
 def _packed_row(block: int, batch: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
@@ -108,75 +171,115 @@ def _packed_row(block: int, batch: pa.RecordBatch | pa.Table) -> pa.RecordBatch:
 
 def _numbered_words(definition: str):
     """Turns ``(doc_id, text)`` into packed ``(doc_id, low, high)`` and a packed ``(word)`` per block."""
+    added = _added_tokens(definition)
+
+    def numbered(block: int, parts: list[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.RecordBatch]:
+        """Numbers the words of a block's parts by one list of distinct words."""
+        words = pa.chunked_array([p[2] for p in parts], pa.dictionary(pa.int32(), pa.string())).unify_dictionaries()
+        for (ids, offsets, _), coded in zip(parts, words.chunks):
+            numbers = coded.indices.to_numpy()
+            # Halves of numbers compress better: the upper ones hardly vary.
+            halves = [pa.ListArray.from_arrays(offsets, pa.array(half.astype(np.uint16))) for half in (numbers & 0xFFFF, numbers >> 16)]
+            yield _packed_row(block, pa.RecordBatch.from_arrays([ids, *halves], ["doc_id", "low", "high"]))
+        distinct = words.chunk(0).dictionary if parts else pa.array([], pa.string())
+        yield _packed_row(block, pa.table({"word": distinct}))
+
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        added = _tokenizer(definition)[1]
-        block, held, numbers = TaskContext.get().partitionId() << 32, 0, _Numbers()
+        block, held, parts = TaskContext.get().partitionId() << 32, 0, []
         for batch in batches:
-            lists = [split_words(t.as_py(), added) if t.is_valid else [] for t in batch.column(1)]
-            flat = np.fromiter(map(numbers.__getitem__, chain.from_iterable(lists)), dtype=np.int32)
-            offsets = pa.array(np.cumsum([0, *map(len, lists)]), pa.int32())
-            # Halves of numbers compress better: the upper ones hardly vary.
-            halves = [pa.ListArray.from_arrays(offsets, pa.array(half.astype(np.uint16))) for half in (flat & 0xFFFF, flat >> 16)]
-            yield _packed_row(block, pa.RecordBatch.from_arrays([batch.column(0), *halves], ["doc_id", "low", "high"]))
-            held += batch.nbytes
-            if held > BLOCK_BYTES:
-                yield _packed_row(block, pa.table({"word": pa.array(numbers, pa.string())}))
-                block, held, numbers = block + 1, 0, _Numbers()
-        yield _packed_row(block, pa.table({"word": pa.array(numbers, pa.string())}))
+            # A batch may hold many long texts, and splitting takes several times their size.
+            count = max(1, len(batch) * PART_BYTES // max(1, batch.nbytes))
+            for at in range(0, len(batch), count):
+                part = batch.slice(at, count)
+                lists = words_of(part.column(1).to_pylist(), added)
+                parts.append((part.column(0), lists.offsets, lists.values.dictionary_encode()))
+                held += part.nbytes
+                if held > BLOCK_BYTES:
+                    yield from numbered(block, parts)
+                    block, held, parts = block + 1, 0, []
+        yield from numbered(block, parts)
+        parts = []
+        pa.default_memory_pool().release_unused()
 
     return number
 
 
+def _in_buckets(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, list[pa.RecordBatch]]:
+    """Deals distinct words into buckets by hash: their order, the buckets that have any, and the list of each."""
+    buckets = np.array([crc32(w) % WORD_BUCKETS for w in words.cast(pa.binary()).to_pylist()], np.int32)
+    order = np.argsort(buckets, kind="stable")
+    found, cuts = np.unique(buckets[order], return_index=True)
+    dealt = pa.RecordBatch.from_arrays([words.take(pa.array(order))], ["word"])
+    return order, found, [dealt.slice(a, b - a) for a, b in zip(cuts, [*cuts[1:], len(words)])]
+
+
 def _asked_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each block in buckets, so that equal words of all blocks meet."""
     for batch in batches:
         for block, packed in zip(batch.column(0), batch.column(1)):
             for words in unpack([packed]):
                 if words.schema.names == ["word"]:
-                    blocks = pa.array(np.full(len(words), block.as_py()))
-                    yield pa.RecordBatch.from_arrays([blocks, words.column(0)], ["block", "word"])
+                    _, found, lists = _in_buckets(words.column(0))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(found, pa.int32()), pa.array([block.as_py()] * len(lists), pa.int64()),
+                         pa.array([pack(part) for part in lists], pa.binary())], ["bucket", "block", "packed"])
+
+
+def _name(words: pa.Array) -> bytes:
+    """Tells lists of words apart."""
+    return blake2b("\0".join(f"{len(w)} {w}" for w in words.to_pylist()).encode(), digest_size=16).digest()
 
 
 def _answers(definition: str):
-    """Reads ``(block, word)`` sorted by word; encodes each word once and packs the ids by block."""
-    def answer(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        coded = rows["word"].combine_chunks().dictionary_encode()
-        ids = _encode(_tokenizer(definition)[0], coded.dictionary.to_pylist())
-        order = pc.sort_indices(rows["block"])
-        blocks = rows["block"].take(order).to_numpy()
-        answers = pa.table({"word": coded.dictionary.take(coded.indices).take(order), "ids": ids.take(coded.indices).take(order)})
-        cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
-        packed = [pack(answers.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])]
-        yield pa.RecordBatch.from_arrays([pa.array(blocks[cuts[:-1]]), pa.array(packed, pa.binary())], ["block", "packed"])
+    """Reads ``(bucket, block, packed)`` by bucket, encodes equal words once and packs the ids of each list under its name."""
+    def answer(blocks: list[int], lists: list[pa.Array]) -> pa.RecordBatch:
+        coded = pa.concat_arrays(lists).dictionary_encode()
+        ids = _encode(_tokenizer(definition), coded.dictionary)
+        cuts = np.cumsum([0, *map(len, lists)]).tolist()
+        packed = [
+            pack(pa.table({"name": pa.array([_name(words)]), "ids": pa.ListArray.from_arrays(
+                pa.array([0, len(words)], pa.int32()), ids.take(coded.indices.slice(at, len(words))))}))
+            for at, words in zip(cuts, lists)]
+        return pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.array(packed, pa.binary())], ["block", "packed"])
 
     def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
+        blocks, lists, held = [], [], 0
         for batch in batches:
-            if sum(map(len, held)) > WORDS_AT_ONCE and held[-1].column(1)[-1] != batch.column(1)[0]:
-                yield from answer(pa.Table.from_batches(held))
-                held = []
-            held.append(batch)
-        if sum(map(len, held)):
-            yield from answer(pa.Table.from_batches(held))
+            for block, packed in zip(batch.column(1).to_pylist(), batch.column(2)):
+                blocks.append(block)
+                lists += [words.column(0) for words in unpack([packed])]
+                held += len(lists[-1])
+                if held > WORDS_AT_ONCE:
+                    yield answer(blocks, lists)
+                    blocks, lists, held = [], [], 0
+        if lists:
+            yield answer(blocks, lists)
+        blocks, lists = [], []
+        # The process stays, idle, while other tasks of the machine need the memory.
+        pa.default_memory_pool().release_unused()
 
     return answers
 
 
 def _placed_ids(definition: str, schema: pa.Schema):
     """Puts the ids of a block's words in the places of their numbers."""
+    def ids_of(words: pa.Array, answers: pa.Table) -> pa.ListArray:
+        known = {a.column(0)[0].as_py(): a.column(1).flatten() for a in unpack(answers["packed"])}
+        order, _, lists = _in_buckets(words)
+        ids = [pa.array([], pa.list_(pa.int32()))]
+        for part in lists:
+            found = known.get(_name(part.column(0)))
+            ids.append(_encode(_tokenizer(definition), part.column(0)) if found is None else found)
+        places = np.empty(len(order), np.int64)
+        places[order] = np.arange(len(order))
+        return pa.concat_arrays(ids).take(pa.array(places))
+
     def place(block: pa.Table, answers: pa.Table) -> pa.Table:
-        batches = list(unpack(block["packed"]))
-        words = pa.concat_arrays([b.column(0) for b in batches if b.schema.names == ["word"]] or [pa.array([], pa.string())])
-        known = pa.Table.from_batches(list(unpack(answers["packed"])), pa.schema({"word": pa.string(), "ids": pa.list_(pa.int32())}))
-        at = pc.index_in(words, known["word"])
-        ids = known["ids"].combine_chunks()
-        if at.null_count:
-            missing = words.filter(at.is_null())
-            more = pa.array(np.arange(len(known), len(known) + len(missing)), pa.int32())
-            at = pc.replace_with_mask(at, at.is_null(), more)
-            ids = pa.concat_arrays([ids, _encode(_tokenizer(definition)[0], missing.to_pylist())])
-        ids = ids.take(at)
+        words = [b.column(0) for b in unpack(block["packed"]) if b.schema.names == ["word"]]
+        ids = ids_of(pa.concat_arrays(words or [pa.array([], pa.string())]), answers)
+        pa.default_memory_pool().release_unused()
         out = []
-        for batch in batches:
+        for batch in unpack(block["packed"]):
             if batch.schema.names != ["word"]:
                 low, high = (batch.column(k).flatten().to_numpy().astype(np.int32) for k in (1, 2))
                 taken = ids.take(pa.array(low + (high << 16)))
@@ -198,7 +301,7 @@ def encode(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: s
     # Both uses of the blocks read the same shuffle, so every text is split once.
     blocks = dealt_by(rows.mapInArrow(_numbered_words(definition), PACKED_SCHEMA), "block")
     asked = blocks.mapInArrow(_asked_words, WORD_SCHEMA)
-    answers = dealt_by(asked, "word").sortWithinPartitions("word").mapInArrow(_answers(definition), PACKED_SCHEMA)
+    answers = dealt_by(asked, "bucket").sortWithinPartitions("bucket").mapInArrow(_answers(definition), PACKED_SCHEMA)
     place = _placed_ids(definition, to_arrow_schema(result))
     return blocks.groupBy("block").cogroup(dealt_by(answers, "block").groupBy("block")).applyInArrow(place, result)
 

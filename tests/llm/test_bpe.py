@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 import sys
+import tracemalloc
 import unicodedata
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -64,6 +66,38 @@ def test_ids_that_cut_characters_decode_as_in_the_library(spark, monkeypatch):
     assert got == {i: tokenizer.decode(ids or [], skip_special_tokens=False) for i, ids in enumerate(lists)}
 
 
+def test_large_batches_are_split_in_little_memory(monkeypatch):
+    class Task:
+        @staticmethod
+        def get():
+            return Task
+
+        @staticmethod
+        def partitionId():
+            return 0
+
+    monkeypatch.setattr(bpe, "TaskContext", Task)
+    number = bpe._numbered_words(bpe.read_tokenizer(PATH))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(16)), "text": ["a word of 'em " * 50_000] * 16})
+    list(number(iter([batch.slice(0, 1)])))
+    tracemalloc.start()
+    try:
+        list(number(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # Words as Python strings would take over ten times the text.
+    assert peak < 4 * batch.nbytes
+
+
+def test_words_of_several_texts_stay_apart():
+    texts = ["it's", None, "'s  x", "", " ", "'", "s<|endoftext|>'ll  <|endoftext|>", "l\n's '"]
+    added = bpe._added_tokens(bpe.read_tokenizer(PATH))
+    assert bpe.words_of(texts, added).to_pylist() == [
+        ["it", "'s"], [], ["'s", " ", " x"], [], [" "], ["'"],
+        ["s", "<|endoftext|>", "'ll", "  ", "<|endoftext|>"], ["l", "\n", "'s", " '"]]
+
+
 def test_empty_table_and_other_tokenizers(spark):
     nothing = bpe.encode(spark.createDataFrame([], "doc_id long, text string"), PATH)
     assert nothing.count() == bpe.decode(nothing, PATH).count() == 0
