@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 
+from callcost.config import unique_name
 from callcost.sources import read_json, read_raw_files
+from callcost.streaming import land_webhooks
 
 
 def _land(tmp_path):
@@ -29,3 +31,18 @@ def test_json_read_with_a_declared_schema(spark, tmp_path):
     root, _, _ = _land(tmp_path)
     df = read_json(spark, str(root), schema="event string, n bigint")
     assert sorted((r.event, r.n) for r in df.collect()) == [("invitee.created", 1), ("x", 2)]
+
+
+def test_streams_do_not_list_each_file_in_a_task_of_its_own(spark, tmp_path):
+    folder, table = tmp_path / "landing", unique_name("listed")
+    folder.mkdir()
+    # Spark lists over 32 files in a job.
+    count = 40 + 2 * spark.sparkContext.defaultParallelism
+    for k in range(count):
+        (folder / f"{k}.json").write_text(f'{{"event": "{k}"}}', encoding="utf-8")
+    query = land_webhooks(spark, str(folder), table, str(tmp_path / "checkpoint"), bounded=True)
+    query.awaitTermination()
+    assert spark.table(table).count() == count
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) < count
