@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 from callcost.config import unique_name
 from callcost.sources import read_json, read_raw_files
@@ -46,3 +47,33 @@ def test_streams_do_not_list_each_file_in_a_task_of_its_own(spark, tmp_path):
     tracker = spark.sparkContext.statusTracker()
     stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
     assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) < count
+
+
+def test_landing_reads_the_list_of_new_files_and_keeps_up_until_stopped(spark, tmp_path):
+    folder, table, progress = tmp_path / "landing", unique_name("followed"), tmp_path / "checkpoint"
+    deep = folder / "2024 03" / "é%"
+    deep.mkdir(parents=True)
+    # Made up for the test: odd names, an empty file and a hidden one.
+    for name, text in (("a b#.json", '{"n":\n 1}\n'), ("empty.json", ""), ("_part.json", "{}")):
+        (deep / name).write_text(text, encoding="utf-8")
+    expected = {(r.raw_json, r.source_file) for r in read_raw_files(spark, str(folder)).collect()}
+
+    def landed():
+        spark.catalog.refreshTable(table)
+        return [(r.raw_json, r.source_file) for r in spark.table(table).collect()]
+
+    land_webhooks(spark, str(folder), table, str(progress), bounded=True).awaitTermination()
+    assert len(landed()) == 1 and set(landed()) == expected
+    # The driver's own record of seen files names the list, not the landed files.
+    seen = "".join(p.read_text() for p in (progress / "sources" / "0").iterdir() if not p.name.startswith("."))
+    assert "taken_files" in seen and "a%20b" not in seen
+
+    query = land_webhooks(spark, str(folder), table, str(progress), interval="1 second")
+    try:
+        (folder / "later.json").write_text("{}", encoding="utf-8")
+        waited = time.monotonic() + 60
+        while len(landed()) < 2 and time.monotonic() < waited:
+            assert not query.awaitTermination(1)
+    finally:
+        query.stop()
+    assert len(landed()) == 2
