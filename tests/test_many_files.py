@@ -8,9 +8,11 @@ import builders as b
 import pytest
 
 from callcost.config import Layers
-from callcost.streaming import webhook_flat_stream
+from callcost.streaming import daily_calls_stream, webhook_flat_stream
 
 STREAMS = {
+    "daily_calls": lambda spark, root, types, layers, progress: daily_calls_stream(
+        spark, root, types, layers.daily_calls_by_source, progress, bounded=True),
     "webhook_flat": lambda spark, root, types, layers, progress: webhook_flat_stream(
         spark, root, types, layers.webhook_flat, progress, bounded=True),
 }
