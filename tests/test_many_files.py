@@ -8,6 +8,7 @@ import builders as b
 import pytest
 
 from callcost.config import Layers
+from callcost.sources import read_json_documents
 from callcost.streaming import daily_calls_stream, webhook_flat_stream
 
 STREAMS = {
@@ -32,3 +33,9 @@ def test_progress_of_a_stream_names_no_landed_file(spark, tmp_path, name):
     STREAMS[name](spark, root, b.event_types(spark), Layers.isolated(spark, "many"), str(progress)).awaitTermination()
     seen = [p.read_text() for p in progress.glob("sources/*/*") if not p.name.startswith(".")]
     assert seen and not any("first.json" in text for text in seen)
+
+
+def test_a_scan_of_documents_plans_no_landed_file(spark, tmp_path):
+    documents = read_json_documents(spark, land(tmp_path / "landing"), str(tmp_path / "staging"))
+    assert {r.event for r in documents.collect()} == {"first", "second"}
+    assert not documents.inputFiles()
