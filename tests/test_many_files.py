@@ -9,9 +9,15 @@ import pytest
 
 from callcost.config import Layers
 from callcost.sources import read_json_documents
-from callcost.streaming import daily_calls_stream, webhook_flat_stream
+from callcost.streaming import (
+    daily_calls_stream,
+    redelivery_dedup_stream,
+    webhook_flat_stream,
+)
 
 STREAMS = {
+    "first_bookings": lambda spark, root, types, layers, progress: redelivery_dedup_stream(
+        spark, root, types, f"{layers.silver}.first_bookings", progress, bounded=True),
     "daily_calls": lambda spark, root, types, layers, progress: daily_calls_stream(
         spark, root, types, layers.daily_calls_by_source, progress, bounded=True),
     "webhook_flat": lambda spark, root, types, layers, progress: webhook_flat_stream(
