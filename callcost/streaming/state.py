@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callcost.plans.state import merge_invitee_state
-from callcost.sources.webhooks import stream_raw_files
-from callcost.streaming.landing import DEFAULT_INTERVAL, trigger_options
+from callcost.sources.webhooks import stream_new_files
+from callcost.streaming.landing import DEFAULT_INTERVAL, run_or_repeat, trigger_options
 
 
 def invitee_state_stream(
@@ -28,16 +28,18 @@ def invitee_state_stream(
     once, so a micro-batch that is repeated after a failure, wherever it was cut short, changes nothing
     more.
     """
-    files = stream_raw_files(spark, landing_root, max_files_per_trigger).select(
-        F.col("source_file").alias("file_path"), "raw_json"
-    )
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         merge_invitee_state(spark, table, batch, event_types, fmt)
 
-    return (
-        files.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
-        .trigger(**trigger_options(bounded, interval))
-        .start()
-    )
+    def run() -> StreamingQuery:
+        files = stream_new_files(spark, landing_root, checkpoint, max_files_per_trigger)
+        return (
+            files.select(F.col("source_file").alias("file_path"), "raw_json")
+            .writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(upsert)
+            .trigger(**trigger_options(bounded=True))
+            .start()
+        )
+
+    return run_or_repeat(spark, run, checkpoint, bounded, interval)

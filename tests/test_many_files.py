@@ -11,6 +11,7 @@ from callcost.config import Layers
 from callcost.sources import read_json_documents
 from callcost.streaming import (
     daily_calls_stream,
+    invitee_state_stream,
     redelivery_dedup_stream,
     webhook_flat_stream,
 )
@@ -18,6 +19,8 @@ from callcost.streaming import (
 STREAMS = {
     "first_bookings": lambda spark, root, types, layers, progress: redelivery_dedup_stream(
         spark, root, types, f"{layers.silver}.first_bookings", progress, bounded=True),
+    "invitee_state": lambda spark, root, types, layers, progress: invitee_state_stream(
+        spark, root, types, f"{layers.silver}.invitees", progress, bounded=True),
     "daily_calls": lambda spark, root, types, layers, progress: daily_calls_stream(
         spark, root, types, layers.daily_calls_by_source, progress, bounded=True),
     "webhook_flat": lambda spark, root, types, layers, progress: webhook_flat_stream(
