@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from callcost.config import Layers
 from callcost.operators import ratio_when_positive, replace_table
 from callcost.streaming.flatten import streaming_bookings, streaming_spend
-from callcost.streaming.landing import DEFAULT_INTERVAL, land_webhooks, trigger_options
+from callcost.streaming.landing import DEFAULT_INTERVAL, land_webhooks, run_or_repeat, trigger_options
 
 DISTINCT_SPEND = ["spend_date", "marketing_channel", "daily_spend"]
 
@@ -50,21 +50,23 @@ def cost_per_booking_stream(
     """
     landing = land_webhooks(
         spark, landing_root, layers.raw_webhooks, f"{checkpoint}/landing", bounded, interval, layers.fmt, max_files_per_trigger)
-    report = running_cost(
-        streaming_bookings(spark, landing_root, event_types, max_files_per_trigger),
-        streaming_spend(spark, spend_folder, max_files_per_trigger))
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         replace_table(batch, layers.cost_per_booking_by_channel, layers.fmt)
 
-    publishing = (
-        report.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{checkpoint}/report")
-        .foreachBatch(publish)
-        .trigger(**trigger_options(bounded, interval))
-        .start()
-    )
-    return [landing, publishing]
+    def run() -> StreamingQuery:
+        report = running_cost(
+            streaming_bookings(spark, landing_root, event_types, max_files_per_trigger, f"{checkpoint}/report"),
+            streaming_spend(spark, spend_folder, max_files_per_trigger))
+        return (
+            report.writeStream.outputMode("complete")
+            .option("checkpointLocation", f"{checkpoint}/report")
+            .foreachBatch(publish)
+            .trigger(**trigger_options(bounded=True))
+            .start()
+        )
+
+    return [landing, run_or_repeat(spark, run, f"{checkpoint}/report", bounded, interval)]
 
 
 def run_until_stopped(spark: SparkSession, queries: list[StreamingQuery]) -> None:
