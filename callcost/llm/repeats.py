@@ -215,10 +215,25 @@ def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
 
 
+def _pack(rows: pa.Table) -> bytes:
+    """Rows as one value. Hashes in order take less room as the steps between them: first the lowest byte
+    of every step, then the next ones, which are mostly alike."""
+    if rows.column_names[0] == "hash":
+        steps = np.diff(rows["hash"].to_numpy(), prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4)
+        rows = rows.set_column(0, "hash", pa.array(steps.T.reshape(-1).view(np.uint32)))
+    return pack(rows)
+
+
+def _hashes(rows: pa.RecordBatch) -> np.ndarray:
+    """The hashes of packed rows."""
+    steps = rows.column(0).to_numpy().view(np.uint8).reshape(4, -1)
+    return np.cumsum(steps.T.reshape(-1).view(np.uint32), dtype=np.uint32)
+
+
 def _packed_by(key: str, keys: np.ndarray, table: pa.Table, **same: int) -> pa.Table:
     """Rows packed for each key; ``keys`` are in order. ``same`` are further columns with one value."""
     cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)] if len(keys) else [0]
-    rows = [pack(table.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])]
+    rows = [_pack(table.slice(a, b - a)) for a, b in zip(cuts, cuts[1:])]
     further = {name: np.full(len(rows), value, dtype=np.int64) for name, value in same.items()}
     return pa.table({key: keys[cuts[:-1]], **further, "packed": pa.array(rows, pa.binary())})
 
@@ -233,14 +248,16 @@ def _suffix_array(block: int, runs: _Runs, buckets: int) -> pa.Table:
     third = np.zeros(len(hashes), dtype=bool)
     third[2:] = hashes[2:] == hashes[:-2]
     hashes = hashes[~third]
-    rows = pa.table({"hash": hashes.astype(np.uint32), "block": np.full(len(hashes), block)})
-    return _packed_by("bucket", _bucket_of(hashes, buckets), rows)
+    # In order within a bucket by the part of the hash that is kept.
+    code = np.sort(_code(_bucket_of(hashes, buckets), hashes.astype(np.uint32)))
+    rows = pa.table({"hash": code.astype(np.uint32), "block": np.full(len(code), block)})
+    return _packed_by("bucket", (code >> np.uint64(32)).astype(np.int32), rows)
 
 
 def _in_order(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes and blocks of some suffix arrays, merged."""
     batches = list(unpack(packed))
-    hashes, blocks = (np.concatenate([b.column(k).to_numpy() for b in batches]) for k in (0, 1))
+    hashes, blocks = np.concatenate([_hashes(b) for b in batches]), np.concatenate([b.column(1).to_numpy() for b in batches])
     order = np.argsort(hashes, kind="stable")
     return hashes[order], blocks[order]
 
@@ -306,7 +323,7 @@ class RepeatIndex:
     def _merged(self, arrays: DataFrame) -> DataFrame:
         def merge(key: tuple, rows: pa.Table) -> pa.Table:
             hashes, blocks = _in_order(rows["packed"])
-            whole = pack(pa.table({"hash": hashes, "block": blocks}))
+            whole = _pack(pa.table({"hash": hashes, "block": blocks}))
             return pa.table({"bucket": pa.array([key[0].as_py()], pa.int32()), "packed": pa.array([whole], pa.binary())})
 
         return dealt_by(arrays, "bucket").groupBy("bucket").applyInArrow(merge, BUCKET_SCHEMA)
@@ -330,7 +347,7 @@ class RepeatIndex:
         length, buckets = self.length, self.buckets
 
         def run_texts(key: tuple, texts: pa.Table, asked: pa.Table) -> pa.Table:
-            wanted = [_code(b.column(1).to_numpy(), b.column(0).to_numpy()) for b in unpack(asked["packed"])]
+            wanted = [_code(b.column(1).to_numpy(), _hashes(b)) for b in unpack(asked["packed"])]
             if not wanted or not len(texts):
                 return pa.table({"bucket": pa.array([], pa.int32()), "block": pa.array([], pa.int64()), "packed": pa.array([], pa.binary())})
             block = _texts(texts["packed"], length)

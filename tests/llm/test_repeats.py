@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 from callcost.llm import repeats
 from callcost.llm.repeats import without_repeats
@@ -55,3 +56,12 @@ def test_buckets_grow_with_the_text(spark, monkeypatch):
     monkeypatch.setattr(repeats, "BUCKET_BYTES", 200)
     assert {(r.doc_id, bytes(r.kept)) for r in repeats.without_repeats(docs).select("doc_id", "kept").collect()} == whole
     assert used == [100]
+
+
+def test_the_index_is_small_beside_its_texts(spark, tmp_path):
+    rng = random.Random(5)
+    texts = [bytes(rng.choices(range(32, 127), k=400_000)).decode() for _ in range(4)]
+    index = repeats.RepeatIndex(spark, f"file://{tmp_path}", buckets=8)
+    index.add(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1))
+    stored = sum(p.stat().st_size for _, level in index.levels for p in Path(level.removeprefix("file://")).glob("*.parquet"))
+    assert stored < sum(map(len, texts)) / 4
